@@ -90,3 +90,83 @@ def reconcile_periods(bronze: DataFrame, silver: DataFrame, quarantine: DataFram
         (F.col("bronze_rows") == F.col("silver_rows") + F.col("quarantine_rows") + F.col("duplicate_rows"))
         .alias("passed"),
     )
+
+
+def unique_key_violations(models: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """(model, key_value, occurrences) for repeated non-null keys of each model.
+
+    Keys are compared as written text (dates as yyyy-MM-dd).
+    """
+    out = None
+    for model, (df, key) in models.items():
+        part = (check_unique(df.select(F.col(key).cast("string").alias("key_value")), "key_value")
+                .select(F.lit(model).alias("model"), "key_value", "occurrences"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def null_key_violations(models: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """(model, null_rows) for each model whose key has nulls."""
+    out = None
+    for model, (df, key) in models.items():
+        part = df.agg(F.count_if(F.col(key).isNull()).alias("null_rows")).select(
+            F.lit(model).alias("model"), "null_rows")
+        out = part if out is None else out.unionByName(part)
+    return out.where(F.col("null_rows") > 0)
+
+
+def relationship_violations(fact: DataFrame, links: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """(fk_column, value, rows) for non-null fact keys missing from their dimension.
+
+    The fact is scanned once: every dimension key set is broadcast (after a
+    size check) and each link gets a marker column, then the orphans are
+    counted per column and value.
+    """
+    marked = fact.select(*[F.col(fk) for fk, _, _ in links])
+    for i, (fk, dim, pk) in enumerate(links):
+        keys = bounded_broadcast(dim.select(F.col(pk).alias(f"__pk{i}")).where(F.col(f"__pk{i}").isNotNull())
+                                 .distinct())
+        marked = marked.join(keys, marked[fk] == keys[f"__pk{i}"], "left")
+    orphans = marked.select(F.explode(F.array(*[
+        F.when(F.col(fk).isNotNull() & F.col(f"__pk{i}").isNull(),
+               F.struct(F.lit(fk).alias("fk_column"), F.col(fk).cast("long").alias("value")))
+        for i, (fk, _, _) in enumerate(links)])).alias("o")).where(F.col("o").isNotNull())
+    return orphans.groupBy("o.fk_column", "o.value").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def fare_violations(fact: DataFrame) -> DataFrame:
+    """Fact rows whose fare is negative (null passes)."""
+    return check_expression(fact, F.col("fare_amount") >= 0).select("trip_id", "year", "month", "fare_amount")
+
+
+def star_schema_tests(fact: DataFrame, dim_location: DataFrame, dim_date: DataFrame,
+                      dim_payment: DataFrame) -> DataFrame:
+    """The ten star-schema data tests: (test_name, failures, passed), one job."""
+    models = {"dim_location": (dim_location, "location_id"), "dim_date": (dim_date, "date_day"),
+              "fact_trips": (fact, "trip_id")}
+    key_of = {"dim_location": "location_id", "dim_date": "date_day", "fact_trips": "trip_id"}
+    unique = (unique_key_violations(models).groupBy("model").agg(F.count(F.lit(1)).alias("failures"))
+              .select(F.concat(F.lit("unique_"), F.col("model"), F.lit("_"),
+                               F.element_at(F.create_map(*[x for m, k in key_of.items() for x in (F.lit(m), F.lit(k))]),
+                                            F.col("model"))).alias("test_name"), "failures"))
+    nulls = null_key_violations(models).select(
+        F.concat(F.lit("not_null_"), F.col("model"), F.lit("_"),
+                 F.element_at(F.create_map(*[x for m, k in key_of.items() for x in (F.lit(m), F.lit(k))]),
+                              F.col("model"))).alias("test_name"),
+        F.col("null_rows").alias("failures"))
+    links = [("pickup_location_id", dim_location, "location_id"),
+             ("dropoff_location_id", dim_location, "location_id"),
+             ("payment_type_id", dim_payment, "payment_type_id")]
+    rel = (relationship_violations(fact, links).groupBy("fk_column").agg(F.sum("rows").cast("long").alias("failures"))
+           .select(F.concat(F.lit("relationships_fact_trips_"), F.col("fk_column")).alias("test_name"), "failures"))
+    expr = fare_violations(fact).agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit("expression_fact_trips_fare_amount_nonnegative").alias("test_name"), "failures")
+    found = unique.unionByName(nulls).unionByName(rel).unionByName(expr)
+    names = ([f"unique_{m}_{k}" for m, k in key_of.items()] + [f"not_null_{m}_{k}" for m, k in key_of.items()]
+             + [f"relationships_fact_trips_{fk}" for fk, _, _ in links]
+             + ["expression_fact_trips_fare_amount_nonnegative"])
+    spark = fact.sparkSession
+    all_tests = spark.createDataFrame([(n,) for n in names], "test_name string")
+    out = all_tests.join(found.groupBy("test_name").agg(F.sum("failures").alias("failures")), "test_name", "left")
+    failures = F.coalesce(F.col("failures"), F.lit(0)).cast("long")
+    return out.select("test_name", failures.alias("failures"), (failures == 0).alias("passed"))
