@@ -41,15 +41,18 @@ LINEAGE = ("ingestion_timestamp", "source_file")
 def dedupe_business(df: DataFrame, ignore: tuple[str, ...] = LINEAGE, copies: str | None = None) -> DataFrame:
     """One row per distinct combination of all columns except ``ignore``.
 
-    Null equals null and NaN equals NaN. Which copy survives is not defined.
-    With ``copies`` the number of rows each survivor stands for is added
-    under that name, from the same aggregate.
+    Null equals null and NaN equals NaN. Which copy's ``ignore`` values
+    survive is not defined. With ``copies`` the number of rows each survivor
+    stands for is added under that name, from the same aggregate.
+
+    Written as an explicit grouped aggregate rather than ``dropDuplicates``:
+    the physical plan is the same (partial and final hash aggregate), and the
+    explicit form keeps later set operations such as ``exceptAll`` plannable.
     """
     keys = [c for c in df.columns if c not in ignore]
-    if copies is None:
-        return df.dropDuplicates(keys)
     kept = [F.first(c).alias(c) for c in df.columns if c in ignore]
-    return df.groupBy(*keys).agg(*kept, F.count(F.lit(1)).alias(copies)).select(*df.columns, copies)
+    counted = [F.count(F.lit(1)).alias(copies)] if copies else []
+    return df.groupBy(*keys).agg(*kept, *counted).select(*df.columns, *([copies] if copies else []))
 
 
 def cast_columns(df: DataFrame, columns: list[str] = S.INT_CAST_COLUMNS, to: str = "int") -> DataFrame:
