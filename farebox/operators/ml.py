@@ -150,13 +150,13 @@ def trend(df: DataFrame, y: str = "fare_amount", x: str = "trip_distance", disti
     pts = df.select(x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull())
     if distinct_points:
         pts = pts.distinct()
-    agg = pts.agg(F.count(F.lit(1)).alias("n"), F.regr_slope(y, x).alias("slope"),
-                  F.regr_intercept(y, x).alias("intercept"), F.corr(y, x).alias("r"),
-                  F.var_pop(x).alias("vx"))
+    agg = pts.agg(F.count(F.lit(1)).alias("n"), F.covar_pop(y, x).alias("cxy"), F.var_pop(x).alias("vx"),
+                  F.var_pop(y).alias("vy"), F.avg(x).alias("mx"), F.avg(y).alias("my"))
     ok = F.col("vx") > 0
+    slope = F.try_divide(F.col("cxy"), F.col("vx"))
     return agg.select(
         F.col("n").cast("long").alias("n"),
-        F.when(ok, F.col("slope")).alias("slope"),
-        F.when(ok, F.col("intercept")).alias("intercept"),
-        F.when(ok, F.col("r") * F.col("r")).alias("r2"),
+        F.when(ok, slope).alias("slope"),
+        F.when(ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
+        F.when(ok, F.try_divide(F.col("cxy") * F.col("cxy"), F.col("vx") * F.col("vy"))).alias("r2"),
     )
