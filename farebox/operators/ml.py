@@ -1,10 +1,11 @@
 """Sampling, standardization, k-means clustering and the fare-distance trend.
 
-Clustering runs on Spark: MLlib k-means (k-means|| seeding) for each seeded
-restart over cached features, keeping the run with the lowest cost, then
-Lloyd steps written as DataFrame expressions until the labelling is a fixed
+Clustering runs on Spark as global aggregates over cached standardized
+features: k-means++ seeding and Lloyd steps for all seeded restarts advance
+together, one pass per step, and the cheapest run is iterated to a fixed
 point (every row at its nearest centroid, every centroid the mean of its
-rows). Only scalars and the k centroids ever reach the driver.
+rows). Rows never move between executors; only per-cluster sums, scalars and
+the centroids reach the driver.
 """
 
 from __future__ import annotations
@@ -12,8 +13,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,16 +57,23 @@ def fit_scaling(df: DataFrame, features: list[str] = FEATURES) -> Scaling:
     return Scaling(means, sds)
 
 
+def nearest_with_distance(z_cols: list[str], centroids: list[list[float]]) -> Column:
+    """Struct (d, c) of the nearest centroid ``c`` and its squared distance ``d``.
+
+    ``least`` over (distance, index) structs compares distances first, so an
+    exact tie goes to the lower index; the expression grows linearly with k.
+    Centroids enter as literals: each step compiles once, then runs at
+    generated-code speed over every row.
+    """
+    if len(centroids) == 1:
+        return F.struct(_sq_dist(z_cols, centroids[0]).alias("d"), F.lit(0).alias("c"))
+    return F.least(*[F.struct(_sq_dist(z_cols, p).alias("d"), F.lit(j).alias("c"))
+                     for j, p in enumerate(centroids)])
+
+
 def nearest(z_cols: list[str], centroids: list[list[float]]) -> Column:
     """Index of the nearest centroid by squared distance; an exact tie goes to the lower index."""
-    dists = [sum(((F.col(c) - F.lit(float(p[i]))) ** 2 for i, c in enumerate(z_cols)), F.lit(0.0))
-             for p in centroids]
-    best, best_d = F.lit(0), dists[0]
-    for j in range(1, len(dists)):
-        closer = dists[j] < best_d
-        best = F.when(closer, F.lit(j)).otherwise(best)
-        best_d = F.when(closer, dists[j]).otherwise(best_d)
-    return best.cast("int")
+    return nearest_with_distance(z_cols, centroids).getField("c").cast("int")
 
 
 @dataclass
@@ -83,40 +89,105 @@ class Clustering:
         return scaled.withColumn(out, nearest(self.z_cols, self.centroids)).drop(*self.z_cols)
 
 
+def _sq_dist(z_cols: list[str], point: list[float]) -> Column:
+    return sum(((F.col(c) - F.lit(float(point[i]))) ** 2 for i, c in enumerate(z_cols)), F.lit(0.0))
+
+
+def lloyd_step(scaled: DataFrame, z_cols: list[str], sets: list[list[list[float]]]) \
+        -> tuple[list[list[list[float]]], list[float]]:
+    """One Lloyd step for several centroid sets at once.
+
+    Each row yields one (set, cluster, coordinates, squared distance) entry
+    per set; a grouped aggregate on (set, cluster) sums them. Partial sums
+    are built per task, so the shuffle carries at most one row per set and
+    cluster from each task. Returns the new centroid sets (an empty cluster
+    keeps its centroid) and each set's cost before the update.
+    """
+    entries = F.array(*[
+        F.struct(F.lit(r).alias("run"), nearest_with_distance(z_cols, cents).alias("near"))
+        for r, cents in enumerate(sets)])
+    per_row = scaled.select(*z_cols, F.explode(entries).alias("e"))
+    stats = (per_row.groupBy(F.col("e.run").alias("run"), F.col("e.near.c").alias("cluster"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("e.near.d").alias("cost"),
+                  *[F.sum(z).alias(f"s{i}") for i, z in enumerate(z_cols)])
+             .collect())
+    found = {(r["run"], r["cluster"]): r for r in stats}
+    new_sets, costs = [], []
+    for r, cents in enumerate(sets):
+        new, cost = [], 0.0
+        for c, point in enumerate(cents):
+            got = found.get((r, c))
+            new.append([got[f"s{i}"] / got["n"] for i in range(len(z_cols))] if got else list(point))
+            cost += got["cost"] if got else 0.0
+        new_sets.append(new)
+        costs.append(cost)
+    return new_sets, costs
+
+
+def seed_plus_plus(scaled: DataFrame, z_cols: list[str], k: int, seeds: list[int]) -> list[list[list[float]]]:
+    """k-means++ seeding for every seed at once, in ``k`` passes over the data.
+
+    Each pass draws, per seed, one row with probability proportional to its
+    squared distance to the centres chosen so far (uniformly for the first),
+    using the exponential-key form of weighted sampling: the row with the
+    largest log(u) / weight wins, found with ``max_by`` in one aggregate.
+    """
+    chosen: list[list[list[float]]] = [[] for _ in seeds]
+    point = F.array(*[F.col(c) for c in z_cols])
+    for step in range(k):
+        keys = {}
+        for r, seed in enumerate(seeds):
+            u = F.rand(seed * 1009 + step)
+            if not chosen[r]:
+                keys[f"__k{r}"] = u
+            else:
+                w = F.least(*[_sq_dist(z_cols, p) for p in chosen[r]]) if len(chosen[r]) > 1 \
+                    else _sq_dist(z_cols, chosen[r][0])
+                keys[f"__k{r}"] = F.when(w > 0, F.log(u) / w)
+        keyed = scaled.select(point.alias("__p"), *[v.alias(n) for n, v in keys.items()])
+        row = keyed.agg(*[F.max_by("__p", F.col(f"__k{r}")).alias(f"p{r}") for r in range(len(seeds))]).first()
+        for r in range(len(seeds)):
+            drawn = row[f"p{r}"]
+            chosen[r].append([float(v) for v in drawn] if drawn is not None else list(chosen[r][-1]))
+    return chosen
+
+
+def _converged(old: list[list[float]], new: list[list[float]], tol: float = 1e-12) -> bool:
+    return all(abs(a - b) <= tol * max(1.0, abs(a)) for p, q in zip(old, new) for a, b in zip(p, q))
+
+
+def _by_distance(cents: list[list[float]]) -> list[list[float]]:
+    """Clusters in ascending order of mean (standardized) distance, which orders the unscaled means too."""
+    return [cents[j] for j in sorted(range(len(cents)), key=lambda j: (cents[j][0], j))]
+
+
 def _lloyd_fixed_point(scaled: DataFrame, z_cols: list[str], centroids: list[list[float]],
-                       max_steps: int = 200) -> tuple[list[list[float]], float]:
-    """Lloyd steps until no centroid moves; clusters renumbered by ascending mean distance.
+                       max_steps: int = 300) -> tuple[list[list[float]], float]:
+    """Lloyd steps until the labelling is a fixed point; clusters numbered by ascending mean distance.
 
-    Each step is one aggregate over the cached features. An emptied cluster
-    keeps its previous centroid.
+    Stops when a step leaves every centroid where it was (every row at its
+    nearest centroid and every centroid the mean of its rows); the cost is
+    that of the final labelling.
     """
-    k = len(centroids)
-    dist_col = z_cols[0]
+    centroids = _by_distance(centroids)
     cost = float("nan")
     for _ in range(max_steps):
-        labelled = scaled.withColumn("__c", nearest(z_cols, centroids))
-        sq = sum(((F.col(c) - F.element_at(F.col("__cent"), i + 1)) ** 2 for i, c in enumerate(z_cols)), F.lit(0.0))
-        stats = (labelled.groupBy("__c")
-                 .agg(*[F.avg(c).alias(c) for c in z_cols], F.count(F.lit(1)).alias("__n"))
-                 .collect())
-        new = [list(p) for p in centroids]
-        for r in stats:
-            new[r["__c"]] = [float(r[c]) for c in z_cols]
-        # Order by the mean (standardized) distance, which orders the unscaled mean too.
-        order = sorted(range(k), key=lambda j: (new[j][z_cols.index(dist_col)], j))
-        new = [new[j] for j in order]
+        (new,), (cost,) = lloyd_step(scaled, z_cols, [centroids])
+        new = _by_distance(new)
         if new == centroids:
-            cent_arr = F.array(*[F.array(*[F.lit(v) for v in p]) for p in centroids])
-            cost = (labelled.withColumn("__cent", F.element_at(cent_arr, F.col("__c") + 1))
-                    .agg(F.sum(sq).alias("cost")).first()["cost"])
-            return centroids, float(cost or 0.0)
+            return centroids, cost
         centroids = new
     return centroids, cost
 
 
 def kmeans(df: DataFrame, k: int = 4, seeds: list[int] | None = None, features: list[str] = FEATURES,
-           scaling: Scaling | None = None, max_iter: int = 50, cut_lineage: bool = False) -> Clustering:
-    """Best of seeded MLlib k-means runs on standardized features, polished to a fixed point.
+           scaling: Scaling | None = None, max_iter: int = 100, cut_lineage: bool = False) -> Clustering:
+    """Best of seeded k-means runs on standardized features, ending at a Lloyd fixed point.
+
+    All seeded runs advance together: k-means++ seeding for every seed takes
+    ``k`` passes, and each Lloyd step for every run is one more pass, so ten
+    restarts cost about as many jobs as one. The run with the lowest cost is
+    then iterated to an exact fixed point.
 
     ``cut_lineage`` checkpoints the features to the shared checkpoint folder
     first, so the many passes of a large run restart from there after an
@@ -129,16 +200,21 @@ def kmeans(df: DataFrame, k: int = 4, seeds: list[int] | None = None, features:
     scaled = scaling.apply(usable, features).select(*z_cols)
     scaled = scaled.checkpoint() if cut_lineage else scaled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vectors = VectorAssembler(inputCols=z_cols, outputCol="features").transform(scaled).select("features")
-        vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-        best = None
-        for seed in seeds:
-            model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="features").fit(vectors)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
-        vectors.unpersist()
-        centroids, cost = _lloyd_fixed_point(scaled, z_cols, best[1])
+        sets = seed_plus_plus(scaled, z_cols, k, seeds)
+        costs = [float("inf")] * len(sets)
+        active = set(range(len(sets)))
+        for _ in range(max_iter):
+            if not active:
+                break
+            order = sorted(active)
+            moved, step_costs = lloyd_step(scaled, z_cols, [sets[r] for r in order])
+            for r, new, cost in zip(order, moved, step_costs):
+                costs[r] = cost
+                if _converged(sets[r], new):
+                    active.discard(r)
+                sets[r] = new
+        best = min(range(len(sets)), key=lambda r: (costs[r], r))
+        centroids, cost = _lloyd_fixed_point(scaled, z_cols, sets[best])
     finally:
         if not cut_lineage:
             scaled.unpersist()
