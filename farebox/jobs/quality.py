@@ -137,7 +137,7 @@ def star_schema_data_tests(spark: SparkSession, feed: str) -> DataFrame:
     return Q.star_schema_tests(layers.fact, layers.dim_location, layers.dim_date, layers.dim_payment_type)
 
 
-def rule_false_counts(spark: SparkSession, feed: str) -> DataFrame:
+def rule_failure_counts(spark: SparkSession, feed: str) -> DataFrame:
     """Repeat-free rows of every period for which each standard rule is false."""
     from farebox.operators.clean import rule_false_counts as counts
     layers = _layers(spark, feed)

@@ -141,32 +141,49 @@ def fare_violations(fact: DataFrame) -> DataFrame:
 
 def star_schema_tests(fact: DataFrame, dim_location: DataFrame, dim_date: DataFrame,
                       dim_payment: DataFrame) -> DataFrame:
-    """The ten star-schema data tests: (test_name, failures, passed), one job."""
-    models = {"dim_location": (dim_location, "location_id"), "dim_date": (dim_date, "date_day"),
-              "fact_trips": (fact, "trip_id")}
-    key_of = {"dim_location": "location_id", "dim_date": "date_day", "fact_trips": "trip_id"}
-    unique = (unique_key_violations(models).groupBy("model").agg(F.count(F.lit(1)).alias("failures"))
-              .select(F.concat(F.lit("unique_"), F.col("model"), F.lit("_"),
-                               F.element_at(F.create_map(*[x for m, k in key_of.items() for x in (F.lit(m), F.lit(k))]),
-                                            F.col("model"))).alias("test_name"), "failures"))
-    nulls = null_key_violations(models).select(
-        F.concat(F.lit("not_null_"), F.col("model"), F.lit("_"),
-                 F.element_at(F.create_map(*[x for m, k in key_of.items() for x in (F.lit(m), F.lit(k))]),
-                              F.col("model"))).alias("test_name"),
-        F.col("null_rows").alias("failures"))
+    """The ten star-schema data tests: (test_name, failures, passed).
+
+    The fact is read twice: one pass joins the three dimension key sets
+    (broadcast after a size check) and counts null keys, orphaned foreign
+    keys and negative fares together; the uniqueness test groups trip_id
+    (partial counts per task, then one shuffle). The dimensions are small.
+    """
     links = [("pickup_location_id", dim_location, "location_id"),
              ("dropoff_location_id", dim_location, "location_id"),
              ("payment_type_id", dim_payment, "payment_type_id")]
-    rel = (relationship_violations(fact, links).groupBy("fk_column").agg(F.sum("rows").cast("long").alias("failures"))
-           .select(F.concat(F.lit("relationships_fact_trips_"), F.col("fk_column")).alias("test_name"), "failures"))
-    expr = fare_violations(fact).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("expression_fact_trips_fare_amount_nonnegative").alias("test_name"), "failures")
-    found = unique.unionByName(nulls).unionByName(rel).unionByName(expr)
-    names = ([f"unique_{m}_{k}" for m, k in key_of.items()] + [f"not_null_{m}_{k}" for m, k in key_of.items()]
+    marked = fact.select("trip_id", "fare_amount", *[fk for fk, _, _ in links])
+    for i, (fk, dim, pk) in enumerate(links):
+        keys = bounded_broadcast(dim.select(F.col(pk).alias(f"__pk{i}")).where(F.col(f"__pk{i}").isNotNull())
+                                 .distinct())
+        marked = marked.join(keys, marked[fk] == keys[f"__pk{i}"], "left")
+    row_tests = marked.agg(
+        F.count_if(F.col("trip_id").isNull()).alias("not_null_fact_trips_trip_id"),
+        *[F.count_if(F.col(fk).isNotNull() & F.col(f"__pk{i}").isNull()).alias(f"relationships_fact_trips_{fk}")
+          for i, (fk, _, _) in enumerate(links)],
+        F.count_if(~F.coalesce(F.col("fare_amount") >= 0, F.lit(True)))
+        .alias("expression_fact_trips_fare_amount_nonnegative"))
+    models = {"dim_location": (dim_location, "location_id"), "dim_date": (dim_date, "date_day"),
+              "fact_trips": (fact, "trip_id")}
+    repeated = unique_key_violations(models).groupBy("model").agg(F.count(F.lit(1)).alias("failures"))
+    dims_null = null_key_violations({k: v for k, v in models.items() if k != "fact_trips"})
+    names = row_tests.columns
+    stacked = row_tests.selectExpr(
+        f"stack({len(names)}, " + ", ".join(f"'{n}', `{n}`" for n in names) + ") as (test_name, failures)")
+    key_of = {m: k for m, (_, k) in models.items()}
+    found = (stacked
+             .unionByName(repeated.select(F.concat(F.lit("unique_"), "model", F.lit("_"),
+                                                   _key_name(key_of)).alias("test_name"), "failures"))
+             .unionByName(dims_null.select(F.concat(F.lit("not_null_"), "model", F.lit("_"),
+                                                    _key_name(key_of)).alias("test_name"),
+                                           F.col("null_rows").alias("failures"))))
+    order = ([f"unique_{m}_{k}" for m, k in key_of.items()] + [f"not_null_{m}_{k}" for m, k in key_of.items()]
              + [f"relationships_fact_trips_{fk}" for fk, _, _ in links]
              + ["expression_fact_trips_fare_amount_nonnegative"])
-    spark = fact.sparkSession
-    all_tests = spark.createDataFrame([(n,) for n in names], "test_name string")
+    all_tests = fact.sparkSession.createDataFrame([(n, i) for i, n in enumerate(order)], "test_name string, pos int")
     out = all_tests.join(found.groupBy("test_name").agg(F.sum("failures").alias("failures")), "test_name", "left")
     failures = F.coalesce(F.col("failures"), F.lit(0)).cast("long")
-    return out.select("test_name", failures.alias("failures"), (failures == 0).alias("passed"))
+    return out.orderBy("pos").select("test_name", failures.alias("failures"), (failures == 0).alias("passed"))
+
+
+def _key_name(key_of: dict[str, str]):
+    return F.element_at(F.create_map(*[x for m, k in key_of.items() for x in (F.lit(m), F.lit(k))]), F.col("model"))

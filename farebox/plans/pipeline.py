@@ -10,9 +10,10 @@ left behind.
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.rules import Rule, standard_rules
@@ -49,9 +50,10 @@ def build_marts(wh: Warehouse, spark: SparkSession, inputs: Inputs) -> int:
     wh.overwrite(star.dim_location(inputs.zones), "dim_location")
     wh.overwrite(star.dim_payment_type(inputs.payment_types), "dim_payment_type")
     wh.overwrite(star.dim_date(star.date_spine(spark), inputs.holidays), "dim_date")
-    daily = M.daily_trip_metrics(wh.read("fact"))
+    seen = Observation(f"daily-{uuid.uuid4().hex[:8]}")
+    daily = M.daily_trip_metrics(wh.read("fact")).observe(seen, F.count(F.lit(1)).alias("rows"))
     wh.overwrite(daily, "daily_trip_metrics")
-    return wh.spark.read.parquet(wh.path("daily_trip_metrics")).count()
+    return int(seen.get["rows"])
 
 
 def data_tests(wh: Warehouse) -> DataFrame:
