@@ -181,13 +181,17 @@ def _lloyd_fixed_point(scaled: DataFrame, z_cols: list[str], centroids: list[lis
 
 
 def kmeans(df: DataFrame, k: int = 4, seeds: list[int] | None = None, features: list[str] = FEATURES,
-           scaling: Scaling | None = None, max_iter: int = 100, cut_lineage: bool = False) -> Clustering:
+           scaling: Scaling | None = None, max_iter: int = 100, rel_tol: float = 1e-4,
+           prune_after: int = 3, prune_factor: float = 1.05, cut_lineage: bool = False) -> Clustering:
     """Best of seeded k-means runs on standardized features, ending at a Lloyd fixed point.
 
     All seeded runs advance together: k-means++ seeding for every seed takes
     ``k`` passes, and each Lloyd step for every run is one more pass, so ten
-    restarts cost about as many jobs as one. The run with the lowest cost is
-    then iterated to an exact fixed point.
+    restarts cost about as many jobs as one. A run stops once a step improves
+    its cost by less than ``rel_tol`` (relative), and from step
+    ``prune_after`` on, runs costing more than ``prune_factor`` times the
+    current best are dropped. The run with the lowest cost is then iterated
+    alone to an exact fixed point.
 
     ``cut_lineage`` checkpoints the features to the shared checkpoint folder
     first, so the many passes of a large run restart from there after an
@@ -203,16 +207,20 @@ def kmeans(df: DataFrame, k: int = 4, seeds: list[int] | None = None, features:
         sets = seed_plus_plus(scaled, z_cols, k, seeds)
         costs = [float("inf")] * len(sets)
         active = set(range(len(sets)))
-        for _ in range(max_iter):
+        for step in range(max_iter):
             if not active:
                 break
             order = sorted(active)
             moved, step_costs = lloyd_step(scaled, z_cols, [sets[r] for r in order])
             for r, new, cost in zip(order, moved, step_costs):
+                settled = _converged(sets[r], new) or cost >= costs[r] * (1.0 - rel_tol)
                 costs[r] = cost
-                if _converged(sets[r], new):
+                if settled:
                     active.discard(r)
                 sets[r] = new
+            if step + 1 >= prune_after:
+                leader = min(costs)
+                active = {r for r in active if costs[r] <= leader * prune_factor}
         best = min(range(len(sets)), key=lambda r: (costs[r], r))
         centroids, cost = _lloyd_fixed_point(scaled, z_cols, sets[best])
     finally:
