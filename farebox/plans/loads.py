@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox import schemas as S
@@ -90,12 +90,18 @@ def upsert_by_key(target: DataFrame, source: DataFrame, key: str = "trip_id") ->
 
     Source rows whose key repeats in the source are rejected (second frame)
     and change nothing. Every other source row replaces all target rows with
-    its key or is inserted. The result is a full-table plan; write it with a
-    staged replace because it reads the target.
+    its key or is inserted. Repeated keys are found with a grouped count, so
+    copies of a hot key are combined per task before the shuffle; the
+    anti-joins that follow are shuffle joins that AQE splits when one key is
+    skewed, or broadcasts when the repeated keys are few. The result is a
+    full-table plan; write it with a staged replace because it reads the
+    target.
     """
-    counted = source.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    accepted = counted.where(F.col("__n") == 1).drop("__n")
-    rejected = counted.where(F.col("__n") > 1).drop("__n")
+    repeated = (source.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") > 1).select(key))
+    repeated = bounded_broadcast(repeated)
+    accepted = source.join(repeated, key, "left_anti")
+    rejected = source.join(repeated, key, "left_semi")
     keep = target.join(accepted.select(key), key, "left_anti")
     return keep.unionByName(accepted.select(*target.columns)), rejected
 
