@@ -138,7 +138,7 @@ class Cleaned:
 
 def classify(bronze: DataFrame, zones: DataFrame, rules: list[Rule] | None = None,
              on_null: str = "quarantine") -> Cleaned:
-    """Dedupe, type, key, enrich and judge Bronze rows; see the module notes."""
+    """Dedupe, type, key, enrich and validate Bronze rows; see the module notes."""
     rules = rules if rules is not None else standard_rules()
     typed = with_trip_key(cast_columns(dedupe_business(bronze.select(*S.BRONZE_COLUMNS))))
     enriched = derive_trip_features(enrich_zones(typed, zones))
