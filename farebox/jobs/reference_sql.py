@@ -411,6 +411,27 @@ FROM (SELECT DISTINCT trip_distance, fare_amount
       WHERE trip_distance IS NOT NULL AND fare_amount IS NOT NULL)
 """
 
+RULE_FAILURE_COUNTS = LAYERS + """
+SELECT reason, CAST(rows AS BIGINT) AS rows FROM (
+  SELECT 1 AS pos, 'trip_distance_not_positive' AS reason, count(*) FILTER (WHERE NOT r1) AS rows FROM verdicts
+  UNION ALL SELECT 2, 'fare_amount_negative', count(*) FILTER (WHERE NOT r2) FROM verdicts
+  UNION ALL SELECT 3, 'pickup_not_before_dropoff', count(*) FILTER (WHERE NOT r3) FROM verdicts
+  UNION ALL SELECT 4, 'pickup_year_implausible', count(*) FILTER (WHERE NOT r4) FROM verdicts
+  UNION ALL SELECT 5, 'invalid_pickup_location_id', count(*) FILTER (WHERE NOT r5) FROM verdicts
+  UNION ALL SELECT 6, 'invalid_dropoff_location_id', count(*) FILTER (WHERE NOT r6) FROM verdicts
+  UNION ALL SELECT 7, 'pickup_month_mismatch', count(*) FILTER (WHERE NOT r7) FROM verdicts
+) ORDER BY pos
+"""
+
+CHECK_NOT_NULL_KEYS = LAYERS + """
+SELECT model, null_rows FROM (
+  SELECT 'dim_location' AS model, CAST(count(*) FILTER (WHERE location_id IS NULL) AS BIGINT) AS null_rows
+  FROM dim_location
+  UNION ALL SELECT 'dim_date', CAST(count(*) FILTER (WHERE date_day IS NULL) AS BIGINT) FROM dim_date
+  UNION ALL SELECT 'fact_trips', CAST(count(*) FILTER (WHERE trip_id IS NULL) AS BIGINT) FROM fact
+) WHERE null_rows > 0
+"""
+
 # Query name -> reference statement.
 BY_QUERY = {
     "kpi_total_revenue": KPI_TOTAL_REVENUE,
@@ -443,6 +464,8 @@ BY_QUERY = {
     "check_unique_keys": CHECK_UNIQUE_KEYS,
     "check_relationships": CHECK_RELATIONSHIPS,
     "check_fare_expression": CHECK_FARE_EXPRESSION,
+    "check_not_null_keys": CHECK_NOT_NULL_KEYS,
+    "rule_failure_counts": RULE_FAILURE_COUNTS,
     "trip_key_collisions": TRIP_KEY_COLLISIONS,
     "dim_date_build": DIM_DATE,
     "dim_location_build": DIM_LOCATION,

@@ -21,6 +21,7 @@ from farebox.functions.rules import Rule, standard_rules
 from farebox.operators import bronze as B
 from farebox.operators import clean as C
 from farebox.operators import star
+from farebox.plans.warehouse import Warehouse
 from farebox.sources import feeds
 
 
@@ -75,3 +76,55 @@ class FeedLayers:
     @cached_property
     def dim_payment_type(self) -> DataFrame:
         return star.dim_payment_type(feeds.payment_types(self.spark, self.folder))
+
+
+@dataclass
+class StoredLayers:
+    """The same layers read from a warehouse, for reports over stored tables.
+
+    Reads are pruned to the partitions a query filters on and skip the
+    cleaning entirely; lookups still come from the feed folder.
+    """
+
+    warehouse: Warehouse
+    folder: str
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.warehouse.spark
+
+    @property
+    def bronze(self) -> DataFrame:
+        return self.warehouse.read("bronze")
+
+    @property
+    def silver(self) -> DataFrame:
+        return self.warehouse.read("silver")
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self.warehouse.read("quarantine")
+
+    @property
+    def staging(self) -> DataFrame:
+        return star.stage_trips(self.silver)
+
+    @property
+    def fact(self) -> DataFrame:
+        return self.warehouse.read("fact")
+
+    @cached_property
+    def zones(self) -> DataFrame:
+        return feeds.zones(self.spark, self.folder)
+
+    @cached_property
+    def dim_location(self) -> DataFrame:
+        return star.dim_location(self.zones)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return star.dim_date(star.date_spine(self.spark), feeds.holidays(self.spark, self.folder))
+
+    @cached_property
+    def dim_payment_type(self) -> DataFrame:
+        return star.dim_payment_type(feeds.payment_types(self.spark, self.folder))
