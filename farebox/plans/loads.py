@@ -106,6 +106,28 @@ def upsert_by_key(target: DataFrame, source: DataFrame, key: str = "trip_id") ->
     return keep.unionByName(accepted.select(*target.columns)), rejected
 
 
+def merge_actions(target: DataFrame, source: DataFrame, key: str, period: Period) -> DataFrame:
+    """What a period-scoped merge of ``source`` into ``target`` does, per key.
+
+    Within the period, a full outer join on ``key`` labels each key
+    ``insert`` (only in the source), ``update`` (in both) or ``delete`` (only
+    in the target). After the merge the period holds exactly the source rows,
+    which is what ``Warehouse.replace_period`` writes; this frame reports the
+    change.
+    """
+    inside = (F.col("year") == int(period[0])) & (F.col("month") == int(period[1]))
+    old = target.where(inside).select(key).distinct().withColumn("__old", F.lit(True))
+    new = source.where(inside).select(key).distinct().withColumn("__new", F.lit(True))
+    both = old.join(new, key, "full_outer")
+    return both.select(key, F.when(F.col("__old").isNull(), "insert").when(F.col("__new").isNull(), "delete")
+                       .otherwise("update").alias("action"))
+
+
+def append_new_columns(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Target and source rows together; columns only the source has read null in older rows."""
+    return target.unionByName(source, allowMissingColumns=True)
+
+
 def delete_period(wh: Warehouse, period: Period, layers: tuple[str, ...] = LAYERS) -> None:
     """Remove ``period`` from the given layers; raw files and derived tables stay."""
     for layer in layers:

@@ -118,3 +118,28 @@ def test_duration_bins_floor(spark):
     df = spark.createDataFrame([(4.99,), (5.0,), (-0.1,), (None,)], "trip_duration_minutes double")
     got = {r["duration_bin"]: r["trips"] for r in M.duration_bins(df).collect()}
     assert got == {0: 1, 5: 1, -5: 1, None: 1}
+
+
+def test_landing_reader_skips_partial_uploads(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from farebox.sources.landing import scan_raw_period
+    table = pa.table({"VendorID": pa.array([1, 2], pa.int32()),
+                      "trip_distance": pa.array([1.5, 2.5], pa.float64())})
+    folder = tmp_path / "year=2026" / "month=01"
+    folder.mkdir(parents=True)
+    pq.write_table(table, str(folder / "export.parquet"))
+    pq.write_table(table, str(folder / "export.parquet.part"))
+    got = scan_raw_period(spark, str(tmp_path), (2026, 1)).collect()
+    assert len(got) == 2
+    assert {(r["file_year"], r["file_month"]) for r in got} == {(2026, 1)}
+    assert all(r["source_file"].endswith("export.parquet") for r in got)
+    assert all(r["fare_amount"] is None for r in got)
+
+
+def test_merge_actions_label_every_key(spark):
+    from farebox.plans.loads import merge_actions
+    target = spark.createDataFrame([("a", 2026, 1), ("b", 2026, 1), ("z", 2026, 2)], "k string, year int, month int")
+    source = spark.createDataFrame([("b", 2026, 1), ("c", 2026, 1)], "k string, year int, month int")
+    got = {r["k"]: r["action"] for r in merge_actions(target, source, "k", (2026, 1)).collect()}
+    assert got == {"a": "delete", "b": "update", "c": "insert"}
