@@ -234,16 +234,21 @@ def log_load_run(spark: SparkSession, feed: str,
 
 
 def register_layer_tables(spark: SparkSession, feed: str) -> DataFrame:
-    """Expose the layers and the run log by name (twice, to show it is idempotent); row counts by name."""
+    """Expose the layers and the run log by name (twice, to show it is idempotent); row counts by name.
+
+    The names live in a database of their own per warehouse, so a second
+    warehouse in the same session never resolves to the first one's folders.
+    """
     wh = new_warehouse(spark, "register")
     inputs = feed_inputs(spark, feed)
     build_all(wh, inputs, fact=False)
     late = (2026, 5)
     L.delete_period(wh, late, ("bronze",))
-    register_tables(wh)
-    register_tables(wh)
+    database = "farebox_" + wh.root.rstrip("/").rsplit("-", 1)[-1]
+    register_tables(wh, database)
+    register_tables(wh, database)
     L.ingest_bronze(wh, inputs.raw, late)
-    names = register_tables(wh)
+    names = register_tables(wh, database)
     counts = None
     for name, qualified in names.items():
         part = spark.table(qualified).agg(F.count(F.lit(1)).alias("row_count")).select(
