@@ -138,9 +138,14 @@ class Cleaned:
 
 def classify(bronze: DataFrame, zones: DataFrame, rules: list[Rule] | None = None,
              on_null: str = "quarantine") -> Cleaned:
-    """Dedupe, type, key, enrich and validate Bronze rows; see the module notes."""
+    """Dedupe, type, key, enrich and validate Bronze rows; see the module notes.
+
+    Columns beyond Bronze's pass through untouched; they must be functions of
+    the business columns (such as a row hash), since they join the dedupe key.
+    """
     rules = rules if rules is not None else standard_rules()
-    typed = with_trip_key(cast_columns(dedupe_business(bronze.select(*S.BRONZE_COLUMNS))))
+    extra = [c for c in bronze.columns if c not in S.BRONZE_COLUMNS]
+    typed = with_trip_key(cast_columns(dedupe_business(bronze.select(*S.BRONZE_COLUMNS, *extra))))
     enriched = derive_trip_features(enrich_zones(typed, zones))
     classified = enriched.withColumns({VERDICT: verdict(rules), REASONS: failure_reasons(rules)})
     return Cleaned(classified, rules, on_null)

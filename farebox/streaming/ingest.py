@@ -11,12 +11,14 @@ with its file path and the file's folder period. Partial uploads
 makes each micro-batch visible exactly once, so stopping and restarting the
 stream at any point neither repeats nor skips a file.
 
-``daily_metrics_stream`` keeps daily metrics exact while rows arrive: each
-micro-batch is appended to a Bronze table partitioned by period and batch (a
-replayed batch overwrites only its own folders), then every period the batch
-touched is cleaned again from all its Bronze rows, so repeats that arrive in
-different batches still count once, and the period's daily rows are
-replaced.
+``daily_metrics_stream`` keeps daily metrics exact while rows arrive, doing
+work in proportion to each micro-batch: the batch's rows are deduplicated,
+rows whose business hash an earlier batch already stored (in Silver or the
+quarantine of the same period) are dropped by a semi-join against the
+batch's few hashes, only the new rows are cleaned, and the batch writes its
+Silver rows, quarantined rows and per-day partial sums under its own batch
+id. A replayed batch overwrites exactly its own folders, and the daily
+metrics are the per-day totals of all partial sums.
 """
 
 from __future__ import annotations
@@ -25,12 +27,13 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox import schemas as S
 from farebox.operators import bronze as B
 from farebox.operators import clean as C
-from farebox.operators import metrics as M
 from farebox.operators import star
+from farebox.functions.joins import bounded_broadcast
 from farebox.plans.warehouse import Warehouse
 
 FORMAT_SCHEMAS = {
@@ -94,36 +97,88 @@ def read_bronze_sink(spark: SparkSession, bronze_path: str) -> DataFrame:
     return spark.read.schema(S.BRONZE_SCHEMA).parquet(bronze_path)
 
 
-def _refresh_periods(wh: Warehouse, zones: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    stamped = B.stamp_lineage(batch).withColumn("batch_id", F.lit(batch_id))
-    (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month", "batch_id").parquet(wh.path("bronze_batches")))
-    touched = [(r["year"], r["month"]) for r in
-               stamped.select("year", "month").distinct().collect()]
-    bronze = wh.spark.read.parquet(wh.path("bronze_batches")).drop("batch_id")
-    for period in touched:
-        rows = bronze.where((F.col("year") == period[0]) & (F.col("month") == period[1]))
-        fact = star.fact_trips(star.stage_trips(C.classify(rows, zones).silver))
-        daily = M.daily_trip_metrics(fact).withColumns({"year": F.lit(period[0]), "month": F.lit(period[1])})
-        wh.replace_period(daily, "daily_by_period", period)
+def business_hash(columns: list[str]) -> Column:
+    """SHA-256 of a row's business values; equal for rows that deduplication treats as equal.
+
+    Nulls get a marker that no value's text can take, and ``+ 0.0`` folds
+    -0.0 into 0.0 as grouping does (NaN keeps one text, 'NaN').
+    """
+    types = dict(S.BRONZE_FIELDS)
+    parts = []
+    for c in columns:
+        v = F.col(c) + F.lit(0.0) if isinstance(types.get(c), T.DoubleType) else F.col(c)
+        parts.append(F.coalesce(v.cast("string"), F.lit("\u0000")))
+    return F.sha2(F.concat_ws("\u0001", *parts), 256)
+
+
+
+
+def _process_batch(wh: Warehouse, zones: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    """Clean the rows of one micro-batch that no earlier batch has seen; write this batch's outputs.
+
+    Every output is written under its own ``batch_id`` partition with a
+    dynamic overwrite, so replaying a batch after a failure rewrites exactly
+    what the failed attempt wrote, and earlier batches are read with
+    ``batch_id < this one``.
+    """
+    business = [c for c in S.BRONZE_COLUMNS if c not in ("ingestion_timestamp", "source_file")]
+    stamped = B.stamp_lineage(batch)
+    unique = C.dedupe_business(stamped).withColumn("row_hash", business_hash(business))
+    unique = unique.persist()
+    try:
+        hashes = unique.select("year", "month", "row_hash").distinct()
+        seen = None
+        for table in ("silver_batches", "quarantine_batches"):
+            if wh.exists(table):
+                stored = (wh.spark.read.parquet(wh.path(table)).where(F.col("batch_id") < batch_id)
+                          .select("year", "month", "row_hash"))
+                hit = stored.join(bounded_broadcast(hashes), ["year", "month", "row_hash"], "left_semi")
+                seen = hit if seen is None else seen.unionByName(hit)
+        fresh = unique if seen is None else unique.join(bounded_broadcast(seen.distinct()),
+                                                        ["year", "month", "row_hash"], "left_anti")
+        classified = C.classify(fresh, zones).classified
+        valid = F.coalesce(F.col(C.VERDICT), F.lit(False))
+        silver = classified.where(valid)
+        outputs = {
+            "silver_batches": silver.select(*S.SILVER_COLUMNS, "row_hash"),
+            "quarantine_batches": classified.where(~valid).select(*S.QUARANTINE_COLUMNS, "row_hash"),
+            "daily_partials": _daily_partials(silver),
+        }
+        for table, rows in outputs.items():
+            (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", "batch_id")
+             .parquet(wh.path(table)))
+    finally:
+        unique.unpersist()
+
+
+def _daily_partials(silver: DataFrame) -> DataFrame:
+    """Per pickup date: row count and the sums and counts behind each mean."""
+    fact = star.fact_trips(star.stage_trips(silver.select(*S.SILVER_COLUMNS)))
+    return fact.groupBy("year", "month", "pickup_date").agg(
+        F.count(F.lit(1)).alias("trip_count"), F.sum("total_amount").alias("total_revenue"),
+        *[x for c in ("fare_amount", "trip_distance", "trip_duration_minutes")
+          for x in (F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"n_{c}"))])
 
 
 def daily_metrics_stream(spark: SparkSession, roots: dict[str, str], zones: DataFrame, wh: Warehouse,
                          checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Process every arrived file and bring the per-period daily metrics up to date."""
+    """Process every arrived file and bring the daily metrics up to date."""
     query = (raw_streams(spark, roots, max_files_per_trigger).writeStream
-             .foreachBatch(lambda batch, batch_id: _refresh_periods(wh, zones, batch, batch_id))
+             .foreachBatch(lambda batch, batch_id: _process_batch(wh, zones, batch, batch_id))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_daily_metrics(wh: Warehouse) -> DataFrame:
-    """Daily metrics over every period processed so far, by date."""
-    from pyspark.sql import types as T
-    schema = T.StructType([
-        T.StructField("pickup_date", T.DateType()), T.StructField("trip_count", T.LongType()),
-        T.StructField("total_revenue", T.DoubleType()), T.StructField("avg_fare", T.DoubleType()),
-        T.StructField("avg_trip_distance", T.DoubleType()),
-        T.StructField("avg_trip_duration_minutes", T.DoubleType()),
-        T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
-    return (wh.read("daily_by_period", schema=schema).drop("year", "month").orderBy("pickup_date"))
+    """Daily metrics over every batch processed so far, by date (one row per day)."""
+    partials = wh.spark.read.parquet(wh.path("daily_partials"))
+    per_day = partials.groupBy("pickup_date").agg(
+        F.sum("trip_count").cast("long").alias("trip_count"), F.sum("total_revenue").alias("total_revenue"),
+        *[x for c in ("fare_amount", "trip_distance", "trip_duration_minutes")
+          for x in (F.sum(f"sum_{c}").alias(f"sum_{c}"), F.sum(f"n_{c}").alias(f"n_{c}"))])
+    return per_day.select(
+        "pickup_date", "trip_count", "total_revenue",
+        *[F.try_divide(F.col(f"sum_{c}"), F.col(f"n_{c}").cast("double")).alias(out)
+          for c, out in (("fare_amount", "avg_fare"), ("trip_distance", "avg_trip_distance"),
+                         ("trip_duration_minutes", "avg_trip_duration_minutes"))]).orderBy("pickup_date")
