@@ -74,7 +74,7 @@ def revenue_by_payment_type(spark: SparkSession, feed: str) -> DataFrame:
     per_code = (layers.fact.groupBy("payment_type_id")
                 .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_revenue"),
                      F.sum("tip_amount").alias("total_tips")))
-    names = bounded_broadcast(layers.dim_payment_type.withColumnRenamed("payment_type_id", "__code"))
+    names = bounded_broadcast(layers.dim_payment_type.withColumnRenamed("payment_type_id", "__code"), remember=True)
     out = per_code.join(names, per_code["payment_type_id"] == names["__code"], "left")
     return out.select("payment_type_id", "payment_type_description", "trips", "total_revenue", "total_tips")
 
@@ -85,7 +85,7 @@ def weekend_holiday_metrics(spark: SparkSession, feed: str) -> DataFrame:
     per_day = (layers.fact.groupBy("pickup_date")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("rev"),
                     F.sum("fare_amount").alias("fare")))
-    days = bounded_broadcast(layers.dim_date.select("date_day", "is_weekend", "is_holiday"))
+    days = bounded_broadcast(layers.dim_date.select("date_day", "is_weekend", "is_holiday"), remember=True)
     joined = per_day.join(days, per_day["pickup_date"] == days["date_day"], "left")
     return (joined.groupBy("is_weekend", "is_holiday")
             .agg(F.sum("n").cast("long").alias("trips"), F.sum("rev").alias("total_revenue"),
@@ -103,7 +103,7 @@ def zone_pickup_ranking(spark: SparkSession, feed: str) -> DataFrame:
     per_zone = (layers.fact.groupBy("pickup_location_id")
                 .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_revenue"))
                 .withColumn("__all", F.sum("trips").over(Window.partitionBy())))
-    loc = bounded_broadcast(layers.dim_location.select("location_id", "zone", "borough"))
+    loc = bounded_broadcast(layers.dim_location.select("location_id", "zone", "borough"), remember=True)
     joined = per_zone.join(loc, per_zone["pickup_location_id"] == loc["location_id"], "inner")
     ranked = Window.orderBy(F.desc("trips"), F.asc("location_id"))
     return joined.select(
@@ -117,7 +117,7 @@ def airport_trip_summary(spark: SparkSession, feed: str) -> DataFrame:
     """Per period: trips touching an airport zone, fares, distances, airport fees, airport pickups."""
     layers = _layers(spark, feed)
     airports = bounded_broadcast(layers.dim_location.where(F.col("service_zone") == "Airport")
-                                 .select(F.col("location_id").alias("__airport")).distinct())
+                                 .select(F.col("location_id").alias("__airport")).distinct(), remember=True)
     pu = airports.withColumnRenamed("__airport", "__pu_airport")
     do = airports.withColumnRenamed("__airport", "__do_airport")
     fact = layers.fact
@@ -136,7 +136,7 @@ def daily_metrics_by_borough(spark: SparkSession, feed: str) -> DataFrame:
     per = (layers.fact.groupBy("pickup_date", "pickup_location_id")
            .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("rev"),
                 F.sum("fare_amount").alias("fare"), F.count("fare_amount").alias("fares")))
-    loc = bounded_broadcast(layers.dim_location.select("location_id", "borough"))
+    loc = bounded_broadcast(layers.dim_location.select("location_id", "borough"), remember=True)
     joined = per.join(loc, per["pickup_location_id"] == loc["location_id"], "inner")
     return (joined.groupBy("pickup_date", "borough")
             .agg(F.sum("n").cast("long").alias("trips"), F.sum("rev").alias("total_revenue"),
@@ -154,8 +154,8 @@ def borough_flow_matrix(spark: SparkSession, feed: str) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("rev"),
                 F.sum("trip_distance").alias("dist"), F.count("trip_distance").alias("dists")))
     loc = layers.dim_location.select("location_id", "borough")
-    pu = bounded_broadcast(loc.select(F.col("location_id").alias("__pu"), F.col("borough").alias("pickup_borough")))
-    do = bounded_broadcast(loc.select(F.col("location_id").alias("__do"), F.col("borough").alias("dropoff_borough")))
+    pu = bounded_broadcast(loc.select(F.col("location_id").alias("__pu"), F.col("borough").alias("pickup_borough")), remember=True)
+    do = bounded_broadcast(loc.select(F.col("location_id").alias("__do"), F.col("borough").alias("dropoff_borough")), remember=True)
     joined = (per.join(pu, per["pickup_location_id"] == pu["__pu"], "left")
               .join(do, per["dropoff_location_id"] == do["__do"], "left"))
     return (joined.groupBy("pickup_borough", "dropoff_borough")
@@ -168,7 +168,7 @@ def hourly_weekday_heatmap(spark: SparkSession, feed: str) -> DataFrame:
     layers = _layers(spark, feed)
     per = (layers.fact.groupBy("pickup_date", "pickup_hour")
            .agg(F.count(F.lit(1)).alias("n"), F.sum("fare_amount").alias("fare")))
-    days = bounded_broadcast(layers.dim_date.select("date_day", "day_of_week"))
+    days = bounded_broadcast(layers.dim_date.select("date_day", "day_of_week"), remember=True)
     joined = per.join(days, per["pickup_date"] == days["date_day"], "inner")
     return (joined.groupBy("day_of_week", "pickup_hour")
             .agg(F.sum("n").cast("long").alias("trips"),

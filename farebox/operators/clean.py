@@ -73,7 +73,7 @@ def zone_roles(zones: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     one = (zones.where(F.col("LocationID").isNotNull())
            .groupBy("LocationID").agg(F.min("Borough").alias("Borough"), F.min("Zone").alias("Zone")))
-    one = bounded_broadcast(one)
+    one = bounded_broadcast(one, remember=True)
     pickup = one.select(F.col("LocationID").alias(LOOKUP_PICKUP), F.col("Borough").alias("pickup_borough"),
                         F.col("Zone").alias("pickup_zone"))
     dropoff = one.select(F.col("LocationID").alias(LOOKUP_DROPOFF), F.col("Borough").alias("dropoff_borough"),

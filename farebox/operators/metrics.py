@@ -66,7 +66,7 @@ def trips_by_borough(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     dimension.
     """
     per_zone = fact.groupBy("pickup_location_id").agg(trips_measure().alias("trips"))
-    loc = bounded_broadcast(dim_location.select("location_id", "borough", "borough_sort_order"))
+    loc = bounded_broadcast(dim_location.select("location_id", "borough", "borough_sort_order"), remember=True)
     joined = per_zone.join(loc, per_zone["pickup_location_id"] == loc["location_id"], "inner")
     return (joined.groupBy("borough", "borough_sort_order")
             .agg(F.sum("trips").cast("long").alias("trips"))
@@ -111,7 +111,7 @@ def slicer_kpis(fact: DataFrame, dim_date: DataFrame, labels: list[str]) -> Data
     up to months and to the whole.
     """
     options = month_options(dim_date, labels)
-    opts = bounded_broadcast(options.select(F.col("year_month").alias("__ym"), "year_month_label"))
+    opts = bounded_broadcast(options.select(F.col("year_month").alias("__ym"), "year_month_label"), remember=True)
     tagged = fact.withColumn("__ym", F.year("pickup_date") * 100 + F.month("pickup_date"))
     by_id = (tagged.groupBy("__ym", "trip_id")
              .agg(F.sum("total_amount").alias("rev"), F.sum("fare_amount").alias("fare"),

@@ -125,7 +125,7 @@ def relationship_violations(fact: DataFrame, links: list[tuple[str, DataFrame, s
     marked = fact.select(*[F.col(fk) for fk, _, _ in links])
     for i, (fk, dim, pk) in enumerate(links):
         keys = bounded_broadcast(dim.select(F.col(pk).alias(f"__pk{i}")).where(F.col(f"__pk{i}").isNotNull())
-                                 .distinct())
+                                 .distinct(), remember=True)
         marked = marked.join(keys, marked[fk] == keys[f"__pk{i}"], "left")
     orphans = marked.select(F.explode(F.array(*[
         F.when(F.col(fk).isNotNull() & F.col(f"__pk{i}").isNull(),
@@ -154,7 +154,7 @@ def star_schema_tests(fact: DataFrame, dim_location: DataFrame, dim_date: DataFr
     marked = fact.select("trip_id", "fare_amount", *[fk for fk, _, _ in links])
     for i, (fk, dim, pk) in enumerate(links):
         keys = bounded_broadcast(dim.select(F.col(pk).alias(f"__pk{i}")).where(F.col(f"__pk{i}").isNotNull())
-                                 .distinct())
+                                 .distinct(), remember=True)
         marked = marked.join(keys, marked[fk] == keys[f"__pk{i}"], "left")
     row_tests = marked.agg(
         F.count_if(F.col("trip_id").isNull()).alias("not_null_fact_trips_trip_id"),

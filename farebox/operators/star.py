@@ -73,7 +73,7 @@ def dim_date(spine: DataFrame, holidays: DataFrame) -> DataFrame:
     """
     hol = (holidays.where(F.col("holiday_date").isNotNull())
            .groupBy("holiday_date").agg(F.min("holiday_name").alias("holiday_name")))
-    days = spine.join(bounded_broadcast(hol), spine["date_day"] == hol["holiday_date"], "left")
+    days = spine.join(bounded_broadcast(hol, remember=True), spine["date_day"] == hol["holiday_date"], "left")
     month_name = F.date_format("date_day", "MMMM")
     return days.select(
         "date_day",
@@ -100,7 +100,7 @@ def star_join(fact: DataFrame, dim_date_df: DataFrame | None = None, dim_locatio
     """
     out = fact
     if dim_date_df is not None:
-        d = bounded_broadcast(dim_date_df.withColumnRenamed("date_day", "__date_day"))
+        d = bounded_broadcast(dim_date_df.withColumnRenamed("date_day", "__date_day"), remember=True)
         out = out.join(d, out["pickup_date"] == d["__date_day"], "left").drop("__date_day")
     if dim_location_df is not None:
         key = f"{role}_location_id"
@@ -111,9 +111,9 @@ def star_join(fact: DataFrame, dim_date_df: DataFrame | None = None, dim_locatio
             F.col("service_zone").alias(f"{role}_service_zone"),
             F.col("borough_sort_order").alias(f"{role}_borough_sort_order"),
         )
-        loc = bounded_broadcast(loc)
+        loc = bounded_broadcast(loc, remember=True)
         out = out.join(loc, out[key] == loc["__location_id"], "left").drop("__location_id")
     if dim_payment_df is not None:
-        p = bounded_broadcast(dim_payment_df.withColumnRenamed("payment_type_id", "__payment_type_id"))
+        p = bounded_broadcast(dim_payment_df.withColumnRenamed("payment_type_id", "__payment_type_id"), remember=True)
         out = out.join(p, out["payment_type_id"] == p["__payment_type_id"], "left").drop("__payment_type_id")
     return out
