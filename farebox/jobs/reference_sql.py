@@ -432,6 +432,21 @@ SELECT model, null_rows FROM (
 ) WHERE null_rows > 0
 """
 
+SPEED_BY_HOUR = LAYERS + """
+SELECT pickup_hour, CAST(count(*) AS BIGINT) AS trips, sum(trip_distance) AS miles,
+       sum(trip_duration_minutes) / 60.0 AS hours,
+       sum(trip_distance) / nullif(sum(trip_duration_minutes) / 60.0, 0) AS avg_mph
+FROM fact WHERE trip_duration_minutes > 0 GROUP BY pickup_hour ORDER BY pickup_hour
+"""
+
+TIP_SHARE_BY_PAYMENT_TYPE = LAYERS + """
+SELECT f.year, f.month, f.payment_type_id, p.payment_type_description, CAST(count(*) AS BIGINT) AS trips,
+       sum(f.tip_amount) AS total_tips, sum(f.fare_amount) AS total_fares,
+       sum(f.tip_amount) / nullif(sum(f.fare_amount), 0) AS tip_share
+FROM fact f LEFT JOIN payment_types p ON f.payment_type_id = p.payment_type_id
+GROUP BY f.year, f.month, f.payment_type_id, p.payment_type_description
+"""
+
 # Query name -> reference statement.
 BY_QUERY = {
     "kpi_total_revenue": KPI_TOTAL_REVENUE,
@@ -466,6 +481,8 @@ BY_QUERY = {
     "check_fare_expression": CHECK_FARE_EXPRESSION,
     "check_not_null_keys": CHECK_NOT_NULL_KEYS,
     "rule_failure_counts": RULE_FAILURE_COUNTS,
+    "speed_by_hour": SPEED_BY_HOUR,
+    "tip_share_by_payment_type": TIP_SHARE_BY_PAYMENT_TYPE,
     "trip_key_collisions": TRIP_KEY_COLLISIONS,
     "dim_date_build": DIM_DATE,
     "dim_location_build": DIM_LOCATION,

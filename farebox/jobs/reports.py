@@ -218,3 +218,31 @@ def dim_payment_type_build(spark: SparkSession, feed: str) -> DataFrame:
 
 def staging_trips(spark: SparkSession, feed: str) -> DataFrame:
     return _layers(spark, feed).staging
+
+
+def speed_by_hour(spark: SparkSession, feed: str) -> DataFrame:
+    """Average trip speed (miles per hour of meter time) by pickup hour, a congestion view.
+
+    Speed is total distance over total duration of the hour's trips, so long
+    trips weigh in proportion to their time; trips without a positive
+    duration are left out of both sums.
+    """
+    fact = _layers(spark, feed).fact.where(F.col("trip_duration_minutes") > 0)
+    return (fact.groupBy("pickup_hour")
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum("trip_distance").alias("miles"),
+                 (F.sum("trip_duration_minutes") / F.lit(60.0)).alias("hours"))
+            .select("pickup_hour", "trips", "miles", "hours",
+                    F.try_divide(F.col("miles"), F.col("hours")).alias("avg_mph"))
+            .orderBy("pickup_hour"))
+
+
+def tip_share_by_payment_type(spark: SparkSession, feed: str) -> DataFrame:
+    """Per period and payment code: trips, tips, fares and tips as a share of fares."""
+    layers = _layers(spark, feed)
+    per = (layers.fact.groupBy("year", "month", "payment_type_id")
+           .agg(F.count(F.lit(1)).alias("trips"), F.sum("tip_amount").alias("total_tips"),
+                F.sum("fare_amount").alias("total_fares")))
+    names = bounded_broadcast(layers.dim_payment_type.withColumnRenamed("payment_type_id", "__code"), remember=True)
+    out = per.join(names, per["payment_type_id"] == names["__code"], "left")
+    return out.select("year", "month", "payment_type_id", "payment_type_description", "trips", "total_tips",
+                      "total_fares", F.try_divide(F.col("total_tips"), F.col("total_fares")).alias("tip_share"))
