@@ -29,8 +29,12 @@ def sample_trips_hash(spark: SparkSession, feed: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, feed: str) -> DataFrame:
-    """The sample's features as z-scores (population deviation, zero deviation read as 1)."""
-    sample = _sample(spark, feed)
+    """The sample's features as z-scores (population deviation, zero deviation read as 1).
+
+    The sample is checkpointed first, so the statistics and the scaled rows
+    come from the same rows even when several trips share the cut's trip_id.
+    """
+    sample = _sample(spark, feed).checkpoint()
     scaling = ml.fit_scaling(sample)
     return scaling.apply(sample).select("trip_id", *[f"z_{f}" for f in ml.FEATURES])
 

@@ -64,3 +64,25 @@ def test_result_is_a_fixed_point(spark):
     counts = [sum(1 for r in labelled if r["cluster"] == k) for k in range(4)]
     ordered = [m / n for m, n in zip(means, counts)]
     assert ordered == sorted(ordered)
+
+
+def test_standardized_sample_has_zero_mean_and_unit_deviation(spark):
+    from pyspark.sql import functions as F
+    from farebox.jobs import clusters
+    from tests.conftest import feed
+    df = clusters.standardize_features(spark, feed("sf0.001"))
+    z = df.columns[1:]
+    row = df.agg(*[F.avg(c) for c in z], *[F.stddev_pop(c) for c in z]).first()
+    assert all(abs(v) < 1e-9 for v in row[:3])
+    assert all(abs(v - 1.0) < 1e-9 for v in row[3:])
+
+
+def test_fact_labels_agree_with_sample_labels(spark):
+    from farebox.jobs import clusters
+    from tests.conftest import feed
+    labelled, model = clusters.cluster_sample(spark, feed("sf0.001"), store=False)
+    sample = {r["trip_id"]: r["cluster"] for r in labelled.collect()}
+    fact = model.assign(clusters._sample(spark, feed("sf0.001"), None)).collect()
+    assert all(sample[r["trip_id"]] == r["cluster"] for r in fact if r["trip_id"] in sample)
+    sizes = [sum(1 for v in sample.values() if v == k) for k in range(4)]
+    assert sum(sizes) == len(sample) and all(sizes)
