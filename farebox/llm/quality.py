@@ -69,7 +69,8 @@ def _grow(values: np.ndarray, target: np.ndarray, names: list[str], depth: int,
     found = []
     for is_above in (False, True):
         part = (values[:, k] > threshold) == is_above
-        deeper = rule | {(names[k], is_above, threshold)}
+        # a tighter bound on the same side replaces the looser one above it
+        deeper = frozenset(c for c in rule if c[:2] != (names[k], is_above)) | {(names[k], is_above, threshold)}
         found += [deeper, *_grow(values[part], target[part], names, depth - 1, deeper, random, least)]
     return found
 
@@ -78,8 +79,8 @@ def _holds(rule: Rule, values: np.ndarray, names: list[str]) -> np.ndarray:
     return np.all([(values[:, names.index(name)] > at) == is_above for name, is_above, at in rule], axis=0)
 
 
-def train(values: np.ndarray, labels: np.ndarray, names: list[str], base_rate: float, trees: int = 40,
-          depth: int = 3, penalty: float = 2e-3, steps: int = 600, seed: int = 11) -> RuleEnsemble:
+def train(values: np.ndarray, labels: np.ndarray, names: list[str], base_rate: float, trees: int = 12,
+          depth: int = 3, penalty: float = 4e-3, steps: int = 600, seed: int = 11) -> RuleEnsemble:
     """Fit the ensemble; without both labels it is the constant ``base_rate``."""
     prior = float(np.log((base_rate + 1e-6) / (1 - base_rate + 1e-6)))
     share = float(labels.mean()) if len(labels) else 0.0
