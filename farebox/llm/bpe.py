@@ -14,6 +14,7 @@ import base64
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -56,19 +57,27 @@ def text_ids(ranks: bytes, text: str | None) -> bytes:
     return encoding(ranks).encode_to_numpy(text or "").astype("<u4", copy=False).tobytes()
 
 
-class EncodedWords(dict):
-    """Words to their ids, each encoded when first asked for."""
+@lru_cache(maxsize=4)
+def token_lengths(ranks: bytes) -> np.ndarray:
+    lengths = np.zeros(max(token_ranks(ranks).values()) + 1, np.int64)
+    for token, rank in token_ranks(ranks).items():
+        lengths[rank] = len(token)
+    return lengths
 
-    def __init__(self, ranks: bytes, most: int = 2_000_000):
-        super().__init__()
-        self.ranks, self.most = ranks, most
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.most:  # bounded memory: start again, frequent words are soon back
-            self.clear()
-        rank = token_ranks(self.ranks).get(word)
-        found = self[word] = text_ids(self.ranks, word.decode()) if rank is None else rank.to_bytes(4, "little")
-        return found
+def encode_words(ranks: bytes, words: list[bytes]) -> dict[bytes, bytes]:
+    """Each pre-token's ids as little-endian unsigned 32-bit bytes.
+
+    Latin words with a leading space split the same way side by side, so they are
+    encoded in one call; the tokens' lengths tell where each word's ids end.
+    """
+    plain = [w for w in words if w[0] == 32 and max(w) < 0xC9 and w[1:].decode().isalpha()]
+    ids = encoding(ranks).encode_to_numpy(b"".join(plain).decode())
+    token_ends = np.cumsum(token_lengths(ranks)[ids])
+    ends = 4 * (np.searchsorted(token_ends, np.cumsum([len(w) for w in plain], dtype=np.int64)) + 1)
+    joined = ids.astype("<u4", copy=False).tobytes()
+    found = {w: joined[start:end] for w, start, end in zip(plain, [0, *ends.tolist()], ends.tolist(), strict=False)}
+    return found | {w: text_ids(ranks, w.decode()) for w in words if w not in found}
 
 
 class _Slots(dict):
@@ -108,7 +117,7 @@ def _unpack_bytes(data: bytes) -> list[bytes]:
     return [joined[start:end] for start, end in zip([0, *ends], ends, strict=False)]
 
 
-def _blocks(block_chars: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _blocks(block_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         keys, counts, slots, words, size = [], [], [], _Slots(), 0
@@ -127,7 +136,7 @@ def _blocks(block_chars: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 counts.append(len(found))
                 slots.append(np.fromiter(map(words.__getitem__, found), np.uint32, len(found)))
                 size += len(found)
-                if size * 5 >= block_chars:
+                if size >= block_tokens:
                     yield block()
                     number += 1
                     keys, counts, slots, words, size = [], [], [], _Slots(), 0
@@ -143,8 +152,7 @@ def _by_word(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             for row in batch.to_pylist():
                 words = np.array(_unpack_bytes(row["words"]), object)
                 # equal words get equal buckets in every process, unlike Python's own hash
-                bucket = np.fromiter((int.from_bytes(w[-3:], "little") * 2654435761 % 4294967291 + len(w) for w in words),
-                                     np.int64, len(words)) % buckets
+                bucket = np.fromiter(map(crc32, words), np.int64, len(words)) % buckets
                 order = np.argsort(bucket, kind="stable")
                 present, first = np.unique(bucket[order], return_index=True)
                 parts = np.split(order, first[1:]) if len(order) else []
@@ -156,25 +164,31 @@ def _by_word(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return deal
 
 
-def encode_corpus(documents: DataFrame, ranks: bytes, key: str = "doc_id", block_chars: int = 4_000_000) -> DataFrame:
+def encode_corpus(documents: DataFrame, ranks: bytes, key: str = "doc_id", block_tokens: int = 2_000_000) -> DataFrame:
     """Each document's ``key`` and its ``ids`` as little-endian unsigned 32-bit binary, without special tokens.
 
     Null and empty texts get empty ids; repeated and null keys keep their rows.
     """
     buckets = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = documents.select(F.col(key).cast("long").alias("key"), "text").mapInArrow(
-        _blocks(block_chars), "block long, keys array<long>, counts array<int>, places binary, words binary",
+        _blocks(block_tokens), "block long, keys array<long>, counts array<int>, places binary, words binary",
     ).repartition("block")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = EncodedWords(ranks)
+        bucket, known = None, {}
         for batch in batches:
-            found = [_pack_bytes([known[w] for w in _unpack_bytes(words.as_py())]) for words in batch.column(3)]
+            found = []
+            for now, packed in zip(batch.column(0).to_pylist(), batch.column(3), strict=True):
+                if now != bucket:  # rows come bucket by bucket, and no word is in two
+                    bucket, known = now, {}
+                words = _unpack_bytes(packed.as_py())
+                known |= encode_words(ranks, [w for w in words if w not in known])
+                found.append(_pack_bytes(list(map(known.__getitem__, words))))
             yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array(found, pa.binary())],
                                              ["block", "slots", "ids"])
 
     encoded = blocks.mapInArrow(_by_word(buckets), "bucket int, block long, slots binary, words binary") \
-        .repartition("bucket").mapInArrow(encode, "block long, slots binary, ids binary")
+        .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode, "block long, slots binary, ids binary")
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
         ids: dict[int, bytes] = {}
