@@ -29,8 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the rules learned from ``labels`` score at 0.5 or more."""
-    labelled = docs.select("doc_id", "text").join(read_table(spark, folder, "labels"), "doc_id")
-    scored = quality.score_quality(docs, quality.learn_quality(labelled), "found quality")
+    model = quality.learn_quality(docs, read_table(spark, folder, "labels"))
+    scored = quality.score_quality(docs, model, "found quality")
     return scored.where(F.col("found quality") >= 0.5).select(docs.columns)
 
 

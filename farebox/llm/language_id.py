@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.sampling import labelled_sample
+from farebox.llm.sampling import class_sample, class_sizes, collected
 
 WINDOW = 64
 PAD = 256
@@ -208,8 +208,8 @@ def language_of(net: ByteGru, text: Column) -> Column:
 
 def learn_languages(documents: DataFrame, per_language: int = 400) -> ByteGru:
     """Train on at most about ``per_language`` documents of each value of ``lang``."""
-    sample, _ = labelled_sample(documents.select("doc_id", "text", "lang").where("text is not null"),
-                                "lang", per_language)
+    rows = documents.select("doc_id", "text", "lang").where("text is not null")
+    sample = collected(class_sample(rows, "lang", per_language, class_sizes(rows, "lang")))
     return train(sample, "text", "lang")
 
 

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.sampling import labelled_sample
+from farebox.llm.sampling import collected, labelled_documents
 
 #: A rule is a set of (statistic, is_above, threshold) comparisons that must all hold.
 Rule = frozenset[tuple[str, bool, float]]
@@ -112,11 +112,11 @@ def train(values: np.ndarray, labels: np.ndarray, names: list[str], base_rate: f
     return RuleEnsemble(float(bias), {rule: float(w / s) for rule, w, s in zip(rules, weights, scale, strict=True) if w})
 
 
-def learn_quality(labelled: DataFrame, per_class: int = 4000, **settings) -> RuleEnsemble:
-    """Train on the statistics of at most about ``per_class`` documents of each value of ``quality`` (0 or 1)."""
+def learn_quality(documents: DataFrame, labels: DataFrame, per_class: int = 4000, **settings) -> RuleEnsemble:
+    """Train on at most about ``per_class`` documents of each value (0 or 1) of the column ``quality`` of ``labels``."""
     statistics = text_statistics(F.col("text"))
-    rows = labelled.where("quality in (0, 1)").select("doc_id", "quality", "text")
-    sample, sizes = labelled_sample(rows, "quality", per_class, columns=statistics)
+    rows, sizes = labelled_documents(documents, labels, "quality", per_class)
+    sample = collected(rows.select("doc_id", "quality", *[c.alias(name) for name, c in statistics.items()]))
     rate = sizes.get(1, 0) / max(1, sum(sizes.values()))
     values = sample[list(statistics)].to_numpy(np.float64)
     return train(values, sample["quality"].to_numpy(np.float64), list(statistics), rate, **settings)

@@ -22,10 +22,6 @@ def tokenizer_ranks(folder: str | None = None) -> bytes:
     return bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
-def _labelled(documents: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    return documents.select("doc_id", "text").join(read_table(spark, folder, "labels"), "doc_id")
-
-
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links, component and survivor of every embedding at a cosine of 0.9 or more."""
     return vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"), least=0.9)
@@ -69,7 +65,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document by a model that learns from three quarters of the labels."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text").withColumn(
         "held_out", fold(F.col("doc_id"), 4) == 2)
-    model = toxicity.learn_toxicity(_labelled(documents.where("not held_out"), spark, folder))
+    labels = read_table(spark, folder, "labels")
+    model = toxicity.learn_toxicity(documents, labels.where(fold(F.col("doc_id"), 4) != 2))
     return toxicity.score_toxicity(documents, model, "score").select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
@@ -94,6 +91,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document by rules that learn from two thirds of the labels."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text").withColumn(
         "held_out", fold(F.col("doc_id"), 3) == 1)
-    model = quality.learn_quality(_labelled(documents.where("not held_out"), spark, folder))
+    labels = read_table(spark, folder, "labels")
+    model = quality.learn_quality(documents, labels.where(fold(F.col("doc_id"), 3) != 1))
     return quality.score_quality(documents, model, "score").select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -16,21 +16,32 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def labelled_sample(rows: DataFrame, label: str, per_class: int, max_classes: int = 64,
-                    seed: int = 17, columns: dict[str, Column] | None = None) -> tuple[pd.DataFrame, dict]:
-    """About ``per_class`` random rows of each label value, with the number of rows each value has.
-
-    Only the ``max_classes`` most frequent values take part, so at most about
-    ``per_class * max_classes`` rows reach the driver, whatever the table's size.
-    Rows with a null label are left out; without any label the sample is empty.
-    With ``columns``, the sample holds the first column, the label and these.
-    """
-    known = rows.where(F.col(label).isNotNull())
-    top = known.groupBy(label).count().orderBy(F.desc("count"), label).limit(max_classes).collect()
-    sizes = {row[0]: row[1] for row in top}
+def class_sizes(rows: DataFrame, label: str, most_classes: int = 64) -> dict:
+    """Rows of each of the ``most_classes`` most frequent non-null values of a label."""
+    top = rows.where(F.col(label).isNotNull()).groupBy(label).count().orderBy(F.desc("count"), label)
+    return {row[0]: row[1] for row in top.limit(most_classes).collect()}
+
+
+def class_sample(rows: DataFrame, label: str, per_class: int, sizes: dict, seed: int = 17) -> DataFrame:
+    """About ``per_class`` random rows of each value in ``sizes``, and never over twice as many in all."""
     shares = {value: min(1.0, per_class / n) for value, n in sizes.items()}
-    drawn = known.sampleBy(label, shares, seed) if shares else known.limit(0)
-    if columns:
-        drawn = drawn.select(rows.columns[0], label, *[c.alias(name) for name, c in columns.items()])
-    drawn = drawn.limit(2 * per_class * max(1, len(shares))).toPandas()
-    return drawn.sort_values(list(drawn.columns[:1]), kind="stable", ignore_index=True), sizes
+    drawn = rows.sampleBy(label, shares, seed) if shares else rows.limit(0)
+    return drawn.limit(2 * per_class * max(1, len(shares)))
+
+
+def labelled_documents(documents: DataFrame, labels: DataFrame, label: str, per_class: int) -> tuple[DataFrame, dict]:
+    """A bounded sample of documents with a 0 or 1 in a column of ``labels``, and how many rows have each.
+
+    The labels are sampled before they meet the documents; what is broadcast holds
+    at most ``4 * per_class`` ids, so no text is shuffled.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).select("doc_id", label)
+    sizes = class_sizes(known, label)
+    chosen = class_sample(known, label, per_class, sizes)
+    found = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(4 * per_class)
+    return found, sizes
+
+
+def collected(sample: DataFrame) -> pd.DataFrame:
+    """A bounded sample in pandas, in an order that doesn't depend on the tasks' timing."""
+    return sample.toPandas().sort_values(sample.columns[0], kind="stable", ignore_index=True)

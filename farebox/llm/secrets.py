@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.sampling import labelled_sample
+from farebox.llm.sampling import class_sample, class_sizes, collected
 from farebox.session import shared_dir
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -168,7 +168,7 @@ def learn_secrets(documents: DataFrame, per_class: int = 3000) -> CharacterNet:
     shared_dir(documents.sparkSession)  # checkpoints go to the folder that all executors share
     rows = documents.select(F.explode(secret_candidates(F.col("text"))).alias("c")).select(
         "c.around", (F.col("c.kind") != "other").cast("int").alias("secret")).checkpoint()
-    sample, _ = labelled_sample(rows, "secret", per_class)
+    sample = collected(class_sample(rows, "secret", per_class, class_sizes(rows, "secret")))
     return train(list(sample["around"]), sample["secret"].to_numpy() == 1)
 
 

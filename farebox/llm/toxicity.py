@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.sampling import labelled_sample
+from farebox.llm.sampling import collected, labelled_documents
 
 HASH_BITS = 24
 #: ASCII letters in lower case; every other ASCII character but digits becomes a space.
@@ -106,10 +106,10 @@ def train(terms: list[np.ndarray], labels: np.ndarray, base_rate: float, factors
     return FactorizationMachine(known, bias, np.append(value[0], 0.0), np.pad(value[1:], ((0, 0), (0, 1))))
 
 
-def learn_toxicity(labelled: DataFrame, per_class: int = 3000, **settings) -> FactorizationMachine:
-    """Train on at most about ``per_class`` documents of each value of the column ``toxic`` (0 or 1)."""
-    rows = labelled.where("toxic in (0, 1)").select("doc_id", "toxic", "text")
-    sample, sizes = labelled_sample(rows, "toxic", per_class)
+def learn_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 3000, **settings) -> FactorizationMachine:
+    """Train on at most about ``per_class`` documents of each value (0 or 1) of the column ``toxic`` of ``labels``."""
+    rows, sizes = labelled_documents(documents, labels, "toxic", per_class)
+    sample = collected(rows)
     terms = [np.array(text_terms(t), np.int64) for t in sample["text"]]
     rate = sizes.get(1, 0) / max(1, sum(sizes.values()))
     return train(terms, sample["toxic"].to_numpy(np.float64), rate, **settings)
