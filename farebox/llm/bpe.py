@@ -96,72 +96,92 @@ def _restore(data: bytes) -> bytes:
     return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
 
 
-def _pack_numbers(values: np.ndarray) -> bytes:
+def pack_numbers(values: np.ndarray) -> bytes:
     """Unsigned numbers, one byte plane after the other: the high planes all but vanish when compressed."""
     return _shrink(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
 
 
-def _unpack_numbers(data: bytes) -> np.ndarray:
+def unpack_numbers(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(_restore(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def _pack_bytes(parts: list[bytes]) -> bytes:
-    lengths = _pack_numbers(np.fromiter(map(len, parts), np.int64, len(parts)))
+def pack_bytes(parts: list[bytes]) -> bytes:
+    lengths = pack_numbers(np.fromiter(map(len, parts), np.int64, len(parts)))
     return len(lengths).to_bytes(8, "little") + lengths + _shrink(b"".join(parts))
 
 
-def _unpack_bytes(data: bytes) -> list[bytes]:
+def unpack_bytes(data: bytes) -> list[bytes]:
     at = 8 + int.from_bytes(data[:8], "little")
-    ends = np.cumsum(_unpack_numbers(data[8:at]), dtype=np.int64).tolist()
+    ends = np.cumsum(unpack_numbers(data[8:at]), dtype=np.int64).tolist()
     joined = _restore(data[at:])
     return [joined[start:end] for start, end in zip([0, *ends], ends, strict=False)]
 
 
-def _blocks(block_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def word_blocks(rows: DataFrame, split: Callable[[str], list], block_tokens: int = 2_000_000) -> DataFrame:
+    """Documents (key long, learns boolean, text) gathered in blocks that list each distinct word once.
+
+    ``split`` gives a text's words as bytes or text. A block has the documents' keys, flags and
+    numbers of words, the packed words, and each text's words as packed places in that list.
+    """
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        keys, counts, slots, words, size = [], [], [], _Slots(), 0
+        keys, flags, counts, slots, words, size = [], [], [], [], _Slots(), 0
 
         def block() -> pa.RecordBatch:
             return pa.RecordBatch.from_pydict({
                 "block": pa.array([number], pa.int64()), "keys": pa.array([keys], pa.list_(pa.int64())),
-                "counts": pa.array([counts], pa.list_(pa.int32())),
-                "places": pa.array([_pack_numbers(np.concatenate([*slots, np.empty(0, np.uint32)]))], pa.binary()),
-                "words": pa.array([_pack_bytes([w.encode() for w in words])], pa.binary())})
+                "learns": pa.array([flags], pa.list_(pa.bool_())), "counts": pa.array([counts], pa.list_(pa.int32())),
+                "places": pa.array([pack_numbers(np.concatenate([*slots, np.empty(0, np.uint32)]))], pa.binary()),
+                "words": pa.array([pack_bytes([w.encode() if isinstance(w, str) else w for w in words])], pa.binary())})
 
         for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = pre_tokens(text.as_py() or "")
+            for key, learns, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
+                found = split(text.as_py() or "")
                 keys.append(key)
+                flags.append(learns)
                 counts.append(len(found))
                 slots.append(np.fromiter(map(words.__getitem__, found), np.uint32, len(found)))
                 size += len(found)
                 if size >= block_tokens:
                     yield block()
                     number += 1
-                    keys, counts, slots, words, size = [], [], [], _Slots(), 0
+                    keys, flags, counts, slots, words, size = [], [], [], [], _Slots(), 0
         if keys:
             yield block()
 
-    return pack
+    return rows.select("key", "learns", "text").mapInArrow(
+        pack, "block long, keys array<long>, learns array<boolean>, counts array<int>, places binary, words binary",
+    ).repartition("block")
+
+
+def words_by_bucket(blocks: DataFrame) -> DataFrame:
+    """The blocks' word lists dealt by word: every distinct word is in one bucket, whatever its block.
 
+    Rows are (bucket, block, slots, words, counts), the last being how often each
+    word occurs in the block's documents that are flagged as learning.
+    """
+    buckets = 2 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def _by_word(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                words = np.array(_unpack_bytes(row["words"]), object)
+                words = np.array(unpack_bytes(row["words"]), object)
                 # equal words get equal buckets in every process, unlike Python's own hash
                 bucket = np.fromiter(map(crc32, words), np.int64, len(words)) % buckets
+                learns = np.repeat(np.array(row["learns"], bool), row["counts"])
+                counts = np.bincount(unpack_numbers(row["places"])[learns], minlength=len(words))
                 order = np.argsort(bucket, kind="stable")
                 present, first = np.unique(bucket[order], return_index=True)
                 parts = np.split(order, first[1:]) if len(order) else []
                 yield pa.RecordBatch.from_pydict({
                     "bucket": pa.array(present, pa.int32()), "block": pa.array([row["block"]] * len(parts), pa.int64()),
-                    "slots": pa.array([_pack_numbers(p) for p in parts], pa.binary()),
-                    "words": pa.array([_pack_bytes(words[p].tolist()) for p in parts], pa.binary())})
+                    "slots": pa.array([pack_numbers(p) for p in parts], pa.binary()),
+                    "words": pa.array([pack_bytes(words[p].tolist()) for p in parts], pa.binary()),
+                    "counts": pa.array([pack_numbers(counts[p]) for p in parts], pa.binary())})
 
-    return deal
+    return blocks.mapInArrow(deal, "bucket int, block long, slots binary, words binary, counts binary") \
+        .repartition("bucket").sortWithinPartitions("bucket")
 
 
 def encode_corpus(documents: DataFrame, ranks: bytes, key: str = "doc_id", block_tokens: int = 2_000_000) -> DataFrame:
@@ -169,10 +189,8 @@ def encode_corpus(documents: DataFrame, ranks: bytes, key: str = "doc_id", block
 
     Null and empty texts get empty ids; repeated and null keys keep their rows.
     """
-    buckets = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = documents.select(F.col(key).cast("long").alias("key"), "text").mapInArrow(
-        _blocks(block_tokens), "block long, keys array<long>, counts array<int>, places binary, words binary",
-    ).repartition("block")
+    rows = documents.select(F.col(key).cast("long").alias("key"), F.lit(False).alias("learns"), "text")
+    blocks = word_blocks(rows, pre_tokens, block_tokens)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, known = None, {}
@@ -181,22 +199,21 @@ def encode_corpus(documents: DataFrame, ranks: bytes, key: str = "doc_id", block
             for now, packed in zip(batch.column(0).to_pylist(), batch.column(3), strict=True):
                 if now != bucket:  # rows come bucket by bucket, and no word is in two
                     bucket, known = now, {}
-                words = _unpack_bytes(packed.as_py())
+                words = unpack_bytes(packed.as_py())
                 known |= encode_words(ranks, [w for w in words if w not in known])
-                found.append(_pack_bytes(list(map(known.__getitem__, words))))
+                found.append(pack_bytes(list(map(known.__getitem__, words))))
             yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array(found, pa.binary())],
                                              ["block", "slots", "ids"])
 
-    encoded = blocks.mapInArrow(_by_word(buckets), "bucket int, block long, slots binary, words binary") \
-        .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode, "block long, slots binary, ids binary")
+    encoded = words_by_bucket(blocks).mapInArrow(encode, "block long, slots binary, ids binary")
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
         ids: dict[int, bytes] = {}
         for slots, found in zip(words.column("slots"), words.column("ids"), strict=True):
-            ids.update(zip(_unpack_numbers(slots.as_py()).tolist(), _unpack_bytes(found.as_py()), strict=True))
+            ids.update(zip(unpack_numbers(slots.as_py()).tolist(), unpack_bytes(found.as_py()), strict=True))
         keys, joined = [], []
         for row in texts.to_pylist():
-            places = _unpack_numbers(row["places"])
+            places = unpack_numbers(row["places"])
             ends = np.cumsum(row["counts"]).tolist()
             keys += row["keys"]
             joined += [b"".join(map(ids.__getitem__, places[start:end].tolist()))

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import bpe, language_id, packing, quality, secrets, simhash, toxicity, vectors
+from farebox.llm import bpe, language_id, packing, pitman_yor, quality, secrets, simhash, toxicity, vectors
 from farebox.llm.sampling import fold, read_table
 
 
@@ -71,6 +71,14 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document by a word model that learns from nine tenths of them."""
+    held_out = fold(F.col("doc_id"), 10) == 0
+    scored = pitman_yor.score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score", "spelled_score")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, places and digest of the secrets in every document."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
