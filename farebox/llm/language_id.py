@@ -133,7 +133,7 @@ def cut(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
 def train(sample: pd.DataFrame, text: str, label: str, hidden: int = 6, steps: int = 320,
           batch: int = 192, seed: int = 5) -> ByteGru:
     """Fit the network to random windows of the sample's texts, each language equally often."""
-    sample = sample[sample[text].map(lambda t: bool(t))]
+    sample = sample[sample[text].fillna("") != ""]
     languages = sorted(sample[label].unique())
     random = np.random.default_rng(seed)
 

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver did, unless their path already has it."""
+    root, environment = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
+    path = environment.get("PYTHONPATH", "")
+    if root not in path.split(os.pathsep):
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [root, path]))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of a data folder; the operators' Python code is made importable on the way."""
+    share_package(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
