@@ -18,7 +18,10 @@ SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
 
 def key_text(col: Column, data_type: T.DataType) -> Column:
     """The text form of one key value."""
-    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(data_type, T.TimestampNTZType):
+        # a cast reads no session zone, so the text is the same everywhere
+        return F.substring(col.cast("string"), 1, 19)
+    if isinstance(data_type, T.TimestampType):
         return F.date_format(col, "yyyy-MM-dd HH:mm:ss")
     return col.cast("string")
 

@@ -57,13 +57,11 @@ def fit_scaling(df: DataFrame, features: list[str] = FEATURES) -> Scaling:
     return Scaling(means, sds)
 
 
-def nearest_with_distance(z_cols: list[str], centroids: list[list[float]]) -> Column:
+def nearest_with_distance(z_cols: list[str], centroids: list[list[float]] | list[list[Column]]) -> Column:
     """Struct (d, c) of the nearest centroid ``c`` and its squared distance ``d``.
 
     ``least`` over (distance, index) structs compares distances first, so an
     exact tie goes to the lower index; the expression grows linearly with k.
-    Centroids enter as literals: each step compiles once, then runs at
-    generated-code speed over every row.
     """
     if len(centroids) == 1:
         return F.struct(_sq_dist(z_cols, centroids[0]).alias("d"), F.lit(0).alias("c"))
@@ -89,8 +87,9 @@ class Clustering:
         return scaled.withColumn(out, nearest(self.z_cols, self.centroids)).drop(*self.z_cols)
 
 
-def _sq_dist(z_cols: list[str], point: list[float]) -> Column:
-    return sum(((F.col(c) - F.lit(float(point[i]))) ** 2 for i, c in enumerate(z_cols)), F.lit(0.0))
+def _sq_dist(z_cols: list[str], point: list[float] | list[Column]) -> Column:
+    away = [F.col(c) - (p if isinstance(p, Column) else F.lit(float(p))) for c, p in zip(z_cols, point)]
+    return sum((a * a for a in away), F.lit(0.0))
 
 
 def lloyd_step(scaled: DataFrame, z_cols: list[str], sets: list[list[list[float]]]) \
@@ -103,12 +102,17 @@ def lloyd_step(scaled: DataFrame, z_cols: list[str], sets: list[list[list[float]
     cluster from each task. Returns the new centroid sets (an empty cluster
     keeps its centroid) and each set's cost before the update.
     """
-    entries = F.array(*[
-        F.struct(F.lit(r).alias("run"), nearest_with_distance(z_cols, cents).alias("near"))
+    # one constant array holds all centroids: unlike single literals, it is passed to the
+    # generated code as data, so the code is compiled for the first step only
+    runs = F.array(*[
+        F.struct(F.lit(r).alias("run"),
+                 *[F.lit(float(v)).alias(f"p{j}_{i}") for j, p in enumerate(cents) for i, v in enumerate(p)])
         for r, cents in enumerate(sets)])
-    per_row = scaled.select(*z_cols, F.explode(entries).alias("e"))
-    stats = (per_row.groupBy(F.col("e.run").alias("run"), F.col("e.near.c").alias("cluster"))
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("e.near.d").alias("cost"),
+    points = [[F.col(f"p{j}_{i}") for i in range(len(z_cols))] for j in range(len(sets[0]))]
+    per_row = scaled.select(*z_cols, F.inline(runs)).select(
+        *z_cols, "run", nearest_with_distance(z_cols, points).alias("near"))
+    stats = (per_row.groupBy("run", F.col("near.c").alias("cluster"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("near.d").alias("cost"),
                   *[F.sum(z).alias(f"s{i}") for i, z in enumerate(z_cols)])
              .collect())
     found = {(r["run"], r["cluster"]): r for r in stats}
@@ -152,8 +156,9 @@ def seed_plus_plus(scaled: DataFrame, z_cols: list[str], k: int, seeds: list[int
     return chosen
 
 
-def _converged(old: list[list[float]], new: list[list[float]], tol: float = 1e-12) -> bool:
-    return all(abs(a - b) <= tol * max(1.0, abs(a)) for p, q in zip(old, new) for a, b in zip(p, q))
+def _moved(old: list[list[float]], new: list[list[float]]) -> float:
+    """The largest change of any centroid coordinate, in standard deviations."""
+    return max(abs(a - b) for p, q in zip(old, new) for a, b in zip(p, q))
 
 
 def _by_distance(cents: list[list[float]]) -> list[list[float]]:
@@ -161,37 +166,18 @@ def _by_distance(cents: list[list[float]]) -> list[list[float]]:
     return [cents[j] for j in sorted(range(len(cents)), key=lambda j: (cents[j][0], j))]
 
 
-def _lloyd_fixed_point(scaled: DataFrame, z_cols: list[str], centroids: list[list[float]],
-                       max_steps: int = 300) -> tuple[list[list[float]], float]:
-    """Lloyd steps until the labelling is a fixed point; clusters numbered by ascending mean distance.
-
-    Stops when a step leaves every centroid where it was (every row at its
-    nearest centroid and every centroid the mean of its rows); the cost is
-    that of the final labelling.
-    """
-    centroids = _by_distance(centroids)
-    cost = float("nan")
-    for _ in range(max_steps):
-        (new,), (cost,) = lloyd_step(scaled, z_cols, [centroids])
-        new = _by_distance(new)
-        if new == centroids:
-            return centroids, cost
-        centroids = new
-    return centroids, cost
-
-
 def kmeans(df: DataFrame, k: int = 4, seeds: list[int] | None = None, features: list[str] = FEATURES,
-           scaling: Scaling | None = None, max_iter: int = 100, rel_tol: float = 1e-4,
-           prune_after: int = 3, prune_factor: float = 1.05, cut_lineage: bool = False) -> Clustering:
-    """Best of seeded k-means runs on standardized features, ending at a Lloyd fixed point.
+           scaling: Scaling | None = None, tolerance: float = 1e-7, max_steps: int = 1000,
+           cut_lineage: bool = False) -> Clustering:
+    """Best of seeded k-means runs on standardized features, clusters numbered by ascending mean distance.
 
     All seeded runs advance together: k-means++ seeding for every seed takes
     ``k`` passes, and each Lloyd step for every run is one more pass, so ten
-    restarts cost about as many jobs as one. A run stops once a step improves
-    its cost by less than ``rel_tol`` (relative), and from step
-    ``prune_after`` on, runs costing more than ``prune_factor`` times the
-    current best are dropped. The run with the lowest cost is then iterated
-    alone to an exact fixed point.
+    restarts cost about as many jobs as one. A run ends when a step moves none
+    of its centroids by more than ``tolerance`` standard deviations, which does
+    not depend on the order in which partial sums meet. Every run is taken to
+    its end, and the one with the lowest cost wins. A run that has not ended
+    after ``max_steps`` raises an error instead of returning a half-way result.
 
     ``cut_lineage`` checkpoints the features to the shared checkpoint folder
     first, so the many passes of a large run restart from there after an
@@ -206,23 +192,21 @@ def kmeans(df: DataFrame, k: int = 4, seeds: list[int] | None = None, features:
     try:
         sets = seed_plus_plus(scaled, z_cols, k, seeds)
         costs = [float("inf")] * len(sets)
-        active = set(range(len(sets)))
-        for step in range(max_iter):
-            if not active:
-                break
-            order = sorted(active)
-            moved, step_costs = lloyd_step(scaled, z_cols, [sets[r] for r in order])
-            for r, new, cost in zip(order, moved, step_costs):
-                settled = _converged(sets[r], new) or cost >= costs[r] * (1.0 - rel_tol)
+        active, steps = list(range(len(sets))), 0
+        while active:
+            if steps == max_steps:
+                raise RuntimeError(f"k-means runs {active} still move after {max_steps} steps")
+            steps += 1
+            moved, step_costs = lloyd_step(scaled, z_cols, [sets[r] for r in active])
+            going = []
+            for r, new, cost in zip(active, moved, step_costs):
                 costs[r] = cost
-                if settled:
-                    active.discard(r)
+                if _moved(sets[r], new) > tolerance:
+                    going.append(r)
                 sets[r] = new
-            if step + 1 >= prune_after:
-                leader = min(costs)
-                active = {r for r in active if costs[r] <= leader * prune_factor}
+            active = going
         best = min(range(len(sets)), key=lambda r: (costs[r], r))
-        centroids, cost = _lloyd_fixed_point(scaled, z_cols, sets[best])
+        centroids, cost = _by_distance(sets[best]), costs[best]
     finally:
         if not cut_lineage:
             scaled.unpersist()

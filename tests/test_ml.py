@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from farebox.operators import ml
@@ -86,3 +87,30 @@ def test_fact_labels_agree_with_sample_labels(spark):
     assert all(sample[r["trip_id"]] == r["cluster"] for r in fact if r["trip_id"] in sample)
     sizes = [sum(1 for v in sample.values() if v == k) for k in range(4)]
     assert sum(sizes) == len(sample) and all(sizes)
+
+
+def test_no_single_run_beats_the_best_of_ten(spark):
+    """The result costs at most what ten full runs with a plain implementation reach."""
+    random = np.random.default_rng(6)
+    rows = np.concatenate([random.normal(c, 1.0, (120, 3)) for c in ((0, 0, 0), (2, 2, 0), (4, 0, 3), (1, 5, 2), (6, 5, 5))])
+    df = spark.createDataFrame(rows.tolist(), "trip_distance double, fare_amount double, trip_duration_minutes double")
+    z = (rows - rows.mean(axis=0)) / rows.std(axis=0)
+
+    def full_run(seed):
+        own = np.random.default_rng(seed)
+        centres = z[own.choice(len(z), 4, replace=False)]
+        while True:
+            near = ((z[:, None] - centres) ** 2).sum(axis=2)
+            moved = np.array([z[near.argmin(axis=1) == j].mean(axis=0) for j in range(4)])
+            if np.allclose(moved, centres, atol=1e-10):
+                return near.min(axis=1).sum()
+            centres = moved
+
+    assert ml.kmeans(df).cost <= 1.01 * min(full_run(seed) for seed in range(10))
+
+
+def test_a_run_that_does_not_end_is_an_error(spark):
+    df = spark.createDataFrame([(float(i % 17), float(i % 5), float(i)) for i in range(200)],
+                               "trip_distance double, fare_amount double, trip_duration_minutes double")
+    with pytest.raises(RuntimeError):
+        ml.kmeans(df, max_steps=1)
