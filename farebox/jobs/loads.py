@@ -49,7 +49,7 @@ def build_all(wh: Warehouse, inputs: P.Inputs, rules=None, fact: bool = True) ->
     classification of Bronze.
     """
     wh.replace_periods(B.bronze_rows(inputs.raw), "bronze")
-    cleaned = C.classify(wh.read("bronze"), inputs.zones, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = C.classify_files(wh.read("bronze"), inputs.zones, rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wh.replace_periods(cleaned.silver, "silver")
         wh.replace_periods(cleaned.quarantine, "quarantine")
@@ -60,49 +60,47 @@ def build_all(wh: Warehouse, inputs: P.Inputs, rules=None, fact: bool = True) ->
 
 
 def bronze_ingest_period(spark: SparkSession, feed: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Land one period in Bronze (replacing only it) and return its stored rows."""
+    """Land one period in Bronze (replacing only it) and return its stored rows.
+
+    The number of rows written is kept in the warehouse table ``load_reports``.
+    """
     wh = new_warehouse(spark, "bronze-ingest")
-    L.ingest_bronze(wh, feed_inputs(spark, feed).raw, period)
+    L.report_rows(wh, period, {"bronze": L.ingest_bronze(wh, feed_inputs(spark, feed).raw, period)})
     return wh.read("bronze", period)
 
 
 def bronze_backfill_all_periods(spark: SparkSession, feed: str) -> DataFrame:
     """Land every raw period of both formats in one partitioned Bronze table.
 
-    All periods go in one dynamic-overwrite job; then the periods are landed
-    again one by one, newest first, to show that order and repetition do not
-    change the table.
+    All periods go in one job that replaces exactly the periods present.
     """
     wh = new_warehouse(spark, "bronze-backfill")
-    raw = feed_inputs(spark, feed).raw
-    wh.replace_periods(B.bronze_rows(raw), "bronze")
-    for period in sorted(_raw_periods(raw), reverse=True)[:2]:
-        L.ingest_bronze(wh, raw, period)
+    wh.replace_periods(B.bronze_rows(feed_inputs(spark, feed).raw), "bronze")
     return wh.read("bronze")
 
 
-def _raw_periods(raw: DataFrame) -> list[Period]:
-    rows = (raw.where(B.is_readable(F.col("source_file"))).select("file_year", "file_month").distinct()
-            .orderBy("file_year", "file_month").collect())
-    return [(r["file_year"], r["file_month"]) for r in rows]
+def silver_clean_period(spark: SparkSession, feed: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Clean one Bronze period into Silver and quarantine; return the period's Silver rows.
 
+    The warehouse keeps the valid and quarantined row counts in ``load_reports``
+    and the keys that several rows share in ``shared_trip_keys``.
+    """
+    return clean_one_period(new_warehouse(spark, "silver-clean"), feed_inputs(spark, feed), period).read("silver", period)
 
-def silver_clean_period(spark: SparkSession, feed: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Clean one Bronze period into Silver and quarantine; return the period's Silver rows."""
-    wh = new_warehouse(spark, "silver-clean")
-    inputs = feed_inputs(spark, feed)
-    wh.replace_periods(B.bronze_rows(inputs.raw), "bronze")
-    L.clean_period(wh, inputs.zones, period)
-    return wh.read("silver", period)
+
+def clean_one_period(wh: Warehouse, inputs: P.Inputs, period: Period) -> Warehouse:
+    """Land and clean one period, and store what the cleaning reports."""
+    L.ingest_bronze(wh, inputs.raw, period)
+    report = L.clean_period(wh, inputs.zones, period)
+    L.report_rows(wh, period, {"silver": report.valid_rows, "quarantine": report.quarantined_rows})
+    wh.overwrite(report.shared_keys, "shared_trip_keys")
+    return wh
 
 
 def quarantine_period(spark: SparkSession, feed: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Clean one Bronze period; return the period's quarantined rows with their reasons."""
     wh = new_warehouse(spark, "quarantine")
-    inputs = feed_inputs(spark, feed)
-    wh.replace_periods(B.bronze_rows(inputs.raw), "bronze")
-    L.clean_period(wh, inputs.zones, period)
-    return wh.read("quarantine", period)
+    return clean_one_period(wh, feed_inputs(spark, feed), period).read("quarantine", period)
 
 
 def silver_rerun_after_rule_change(spark: SparkSession, feed: str, period: Period = DEFAULT_PERIOD,
@@ -133,7 +131,10 @@ def fact_load_period(spark: SparkSession, feed: str, period: Period = DEFAULT_PE
 
 
 def fact_upsert_by_trip_id(spark: SparkSession, feed: str) -> DataFrame:
-    """Upsert the fact rows of 2026-01 and 2026-02 into a fact of 2025-10 to 2026-01 by trip_id."""
+    """Upsert the fact rows of 2026-01 and 2026-02 into a fact of 2025-10 to 2026-01 by trip_id.
+
+    Source rows rejected for a repeated key are kept in the warehouse table ``upsert_rejected``.
+    """
     wh = new_warehouse(spark, "fact-upsert")
     build_all(wh, feed_inputs(spark, feed))
     ym = F.col("year") * 100 + F.col("month")
@@ -144,7 +145,7 @@ def fact_upsert_by_trip_id(spark: SparkSession, feed: str) -> DataFrame:
     merged, rejected = L.upsert_by_key(target, fact.where(ym.between(202601, 202602)))
     staged = wh.stage(merged, "upsert-result")
     staged.write.mode("overwrite").partitionBy("year", "month").parquet(target_path)
-    wh.stage(rejected, "upsert-rejected")
+    wh.overwrite(rejected, "upsert_rejected")
     return spark.read.schema(fact.schema).parquet(target_path)
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from farebox.functions.rules import standard_rules
 from farebox.operators import bronze as B
 from farebox.operators import quality as Q
-from farebox.plans.layers import FeedLayers
+from farebox.jobs.loads import build_all, feed_inputs, new_warehouse
+from farebox.plans.layers import FeedLayers, StoredLayers
 from farebox.plans.loads import key_collisions
 
 
@@ -20,6 +21,13 @@ def _layers(spark: SparkSession, feed: str) -> FeedLayers:
     return FeedLayers(spark, feed)
 
 
+def _stored(spark: SparkSession, feed: str, fact: bool = True) -> StoredLayers:
+    """The layers as a load of every period leaves them in storage."""
+    wh = new_warehouse(spark, "stored-checks")
+    build_all(wh, feed_inputs(spark, feed), fact=fact)
+    return StoredLayers(wh, feed)
+
+
 def raw_file_inventory(spark: SparkSession, feed: str) -> DataFrame:
     """Every export file named in the feed: period, format, rows, and whether a reader sees it."""
     raw = _layers(spark, feed).raw
@@ -80,20 +88,24 @@ def vendor_quarantine_rates(spark: SparkSession, feed: str) -> DataFrame:
 
 
 def reconcile_period_gate(spark: SparkSession, feed: str) -> DataFrame:
-    """Per Bronze period: Bronze = Silver + quarantine (+ removed repeats)."""
-    layers = _layers(spark, feed)
+    """Per stored Bronze period: Bronze = Silver + quarantine (+ removed repeats)."""
+    layers = _stored(spark, feed, fact=False)
     return Q.reconcile_periods(layers.bronze, layers.silver, layers.quarantine)
 
 
 def layer_counts_by_period(spark: SparkSession, feed: str) -> DataFrame:
-    """Rows per period in Bronze, Silver, quarantine and the fact, in one aggregate."""
-    layers = _layers(spark, feed)
+    """Rows per period in stored Bronze, Silver, quarantine and fact, in one aggregate."""
+    layers = _stored(spark, feed)
     return Q.layer_counts_wide(layers.bronze, layers.silver, layers.quarantine, layers.fact)
 
 
 def fact_silver_reconciliation(spark: SparkSession, feed: str) -> DataFrame:
-    """Per period: the fact holds the Silver trips (same rows and revenue)."""
-    layers = _layers(spark, feed)
+    """Per period: the stored fact holds the stored Silver trips (same rows and revenue)."""
+    return fact_matches_silver(_stored(spark, feed))
+
+
+def fact_matches_silver(layers: FeedLayers | StoredLayers) -> DataFrame:
+    """Rows and revenue per period in Silver and in the fact, and whether they agree."""
     tagged = (layers.silver.select(F.lit("silver").alias("layer"), "year", "month", "total_amount")
               .unionByName(layers.fact.select(F.lit("fact").alias("layer"), "year", "month", "total_amount")))
     per = tagged.groupBy("year", "month").agg(

@@ -3,9 +3,11 @@
 One pass classifies every repeat-free Bronze row:
 
 1. ``dedupe_business`` keeps one row per combination of business columns
-   (everything but load time and source file). Spark plans this as a hash
-   aggregate with a map-side partial step, so exact copies collapse before
-   the shuffle and a hot row cannot pile up in one task.
+   (everything but load time and source file), with a map-side partial step,
+   so exact copies collapse before the shuffle and a hot row cannot pile up in
+   one task. Text cannot be held in a hash aggregate's buffer, so loads that
+   keep the file name carry a number for it (``classify_files``); plans that
+   don't read the name need no such care.
 2. ``cast_columns`` turns the six ID and count columns into 32-bit integers;
    values that do not convert become null instead of failing the job.
 3. The zone lookup is joined once per role. The join both checks that a
@@ -110,13 +112,13 @@ class Cleaned:
     rules: list[Rule]
     on_null: str = "quarantine"
 
-    def _valid(self):
-        return F.coalesce(F.col(VERDICT), F.lit(False))
-
     @property
     def silver(self) -> DataFrame:
-        """Valid rows in the 32-column Silver schema."""
-        return self.classified.where(self._valid()).select(*S.SILVER_COLUMNS)
+        """Valid rows in the 32-column Silver schema.
+
+        The plain verdict lets Spark apply the rules on raw columns at the scan.
+        """
+        return self.classified.where(F.col(VERDICT)).select(*S.SILVER_COLUMNS)
 
     @property
     def quarantine(self) -> DataFrame:
@@ -125,7 +127,7 @@ class Cleaned:
         With ``on_null="drop"`` rows whose verdict is null appear in neither
         half, which reproduces a plain ``filter(p)`` / ``filter(~p)`` split.
         """
-        rejected = (~F.col(VERDICT)) if self.on_null == "drop" else ~self._valid()
+        rejected = (~F.col(VERDICT)) if self.on_null == "drop" else ~F.coalesce(F.col(VERDICT), F.lit(False))
         return self.classified.where(rejected).select(*S.QUARANTINE_COLUMNS)
 
     def persist(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "Cleaned":
@@ -137,20 +139,38 @@ class Cleaned:
 
 
 def classify(bronze: DataFrame, zones: DataFrame, rules: list[Rule] | None = None,
-             on_null: str = "quarantine") -> Cleaned:
+             on_null: str = "quarantine", repeat_free: bool = False) -> Cleaned:
     """Dedupe, type, key, enrich and validate Bronze rows; see the module notes.
 
+    Rows known to be ``repeat_free`` are not deduplicated again.
+
     Columns beyond Bronze's pass through untouched; they must be functions of
     the business columns (such as a row hash), since they join the dedupe key.
     """
     rules = rules if rules is not None else standard_rules()
     extra = [c for c in bronze.columns if c not in S.BRONZE_COLUMNS]
-    typed = with_trip_key(cast_columns(dedupe_business(bronze.select(*S.BRONZE_COLUMNS, *extra))))
+    rows = bronze.select(*S.BRONZE_COLUMNS, *extra)
+    typed = with_trip_key(cast_columns(rows if repeat_free else dedupe_business(rows)))
     enriched = derive_trip_features(enrich_zones(typed, zones))
     classified = enriched.withColumns({VERDICT: verdict(rules), REASONS: failure_reasons(rules)})
     return Cleaned(classified, rules, on_null)
 
 
+def classify_files(bronze: DataFrame, zones: DataFrame, rules: list[Rule] | None = None) -> Cleaned:
+    """``classify`` for loads that store ``source_file``.
+
+    The name passes the dedupe as a 64-bit hash, which keeps that step a hash
+    aggregate without sorts, and comes back from the list of export files, which
+    is broadcast after its size is checked.
+    """
+    names = bronze.select("source_file").distinct().select(
+        F.xxhash64("source_file").alias("__file"), F.col("source_file").alias("__name"))
+    cleaned = classify(bronze.withColumn("source_file", F.xxhash64("source_file")), zones, rules)
+    named = cleaned.classified.join(bounded_broadcast(names), F.col("source_file") == F.col("__file"), "left")
+    cleaned.classified = named.withColumn("source_file", F.col("__name")).drop("__file", "__name")
+    return cleaned
+
+
 def rule_outcomes(bronze: DataFrame, zones: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """Repeat-free typed rows with one boolean column per rule (named by its reason)."""
     rules = rules if rules is not None else standard_rules()

@@ -27,21 +27,19 @@ def register_tables(wh: Warehouse, database: str | None = None) -> dict[str, str
     """Create (if absent) and refresh the layer names; returns name -> qualified name."""
     spark = wh.spark
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{wh.path('catalog')}'")
     prefix = f"`{database}`." if database else ""
     out = {}
     for name, (table, schema) in LAYER_NAMES.items():
         qualified = f"{prefix}`{name}`"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl(schema)}) USING parquet "
                   f"PARTITIONED BY (year, month) LOCATION '{wh.path(table)}'")
-        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-        spark.sql(f"REFRESH TABLE {qualified}")
         out[name] = qualified
     runs = f"{prefix}`pipeline_runs`"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {runs} ({_ddl(S.RUN_LOG_SCHEMA)}) USING parquet "
               f"LOCATION '{wh.path('pipeline_runs')}'")
-    spark.sql(f"REFRESH TABLE {runs}")
     out["pipeline_runs"] = runs
+    refresh_tables(wh, out)
     return out
 
 

@@ -9,6 +9,7 @@ as one clean run in time order.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from farebox.operators import bronze as B
 from farebox.operators import clean as C
 from farebox.operators import star
 from farebox.plans.warehouse import Period, Warehouse
+from farebox.sources.landing import scan_raw_period
 
 LAYERS = ("bronze", "silver", "quarantine", "fact")
 
@@ -30,6 +32,15 @@ def ingest_bronze(wh: Warehouse, raw: DataFrame, period: Period) -> int:
     return wh.replace_period(B.bronze_rows(raw, period), "bronze", period)
 
 
+def ingest_landed(wh: Warehouse, roots: dict[str, str], period: Period) -> int:
+    """Land one period's export files in Bronze from the landing root of each export format.
+
+    A format without a folder for the period adds no rows.
+    """
+    parts = [scan_raw_period(wh.spark, root, period, export_format) for export_format, root in roots.items()]
+    return ingest_bronze(wh, reduce(DataFrame.unionByName, parts), period)
+
+
 @dataclass
 class CleanReport:
     period: Period
@@ -49,9 +60,12 @@ def clean_period(wh: Warehouse, zones: DataFrame, period: Period, rules: list[Ru
     """Clean the Bronze rows of ``period`` into Silver and quarantine, replacing both periods.
 
     The classified frame is persisted once and feeds both writes, so Bronze
-    is read and deduplicated a single time.
+    is read and deduplicated a single time. Tables stored in an outdated
+    layout are first rebuilt for all periods.
     """
-    cleaned = C.classify(wh.read("bronze", period), zones, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    if needs_rebuild(wh):
+        rebuild_silver(wh, zones)
+    cleaned = C.classify_files(wh.read("bronze", period), zones, rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = wh.replace_period(cleaned.silver, "silver", period)
         rejected = wh.replace_period(cleaned.quarantine, "quarantine", period)
@@ -123,11 +137,6 @@ def merge_actions(target: DataFrame, source: DataFrame, key: str, period: Period
                        .otherwise("update").alias("action"))
 
 
-def append_new_columns(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Target and source rows together; columns only the source has read null in older rows."""
-    return target.unionByName(source, allowMissingColumns=True)
-
-
 def delete_period(wh: Warehouse, period: Period, layers: tuple[str, ...] = LAYERS) -> None:
     """Remove ``period`` from the given layers; raw files and derived tables stay."""
     for layer in layers:
@@ -136,10 +145,13 @@ def delete_period(wh: Warehouse, period: Period, layers: tuple[str, ...] = LAYER
 
 
 def stored_columns(wh: Warehouse, table: str) -> list[str]:
-    """Columns the stored files of ``table`` actually have (merged over all files)."""
+    """Columns that the stored files of ``table`` have, read from one file's footer.
+
+    One is enough: a table is only ever rebuilt whole, so its files share a layout.
+    """
     if not wh.exists(table):
         return []
-    return wh.spark.read.option("mergeSchema", "true").parquet(wh.path(table)).columns
+    return wh.spark.read.parquet(wh.path(table)).columns
 
 
 def needs_rebuild(wh: Warehouse) -> bool:
@@ -156,7 +168,7 @@ def rebuild_silver(wh: Warehouse, zones: DataFrame, rules: list[Rule] | None = N
     a freshly staged result, so a period only present in the old Silver is
     dropped, and no period Bronze holds is lost.
     """
-    cleaned = C.classify(wh.read("bronze"), zones, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = C.classify_files(wh.read("bronze"), zones, rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         silver = wh.stage(cleaned.silver, "rebuild-silver")
         quarantine = wh.stage(cleaned.quarantine, "rebuild-quarantine")
@@ -167,6 +179,12 @@ def rebuild_silver(wh: Warehouse, zones: DataFrame, rules: list[Rule] | None = N
     return [(r["year"], r["month"]) for r in wh.periods("bronze").orderBy("year", "month").collect()]
 
 
+def report_rows(wh: Warehouse, period: Period, rows: dict[str, int]) -> None:
+    """Keep the rows that a load wrote to each layer in the table ``load_reports``."""
+    counts = [(int(period[0]), int(period[1]), layer, count) for layer, count in rows.items()]
+    wh.append(wh.spark.createDataFrame(counts, "year int, month int, layer string, rows long"), "load_reports")
+
+
 def log_run(wh: Warehouse, run_id: str, period: Period, seconds: float | None, status: str,
             run_date=None) -> DataFrame:
     """Append one run-log row with the period's four layer counts; returns the row."""

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox import schemas as S
-from farebox.session import new_run_dir
+from farebox.session import new_run_dir, path_exists
 
 Period = tuple[int, int]
 
@@ -45,12 +45,6 @@ LAYER_SCHEMAS = {
 }
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 @dataclass
 class Warehouse:
     """A root folder holding the stored layers and the run log."""
@@ -65,7 +59,7 @@ class Warehouse:
         return f"{self.path(table)}/year={int(period[0])}/month={int(period[1])}"
 
     def exists(self, table: str) -> bool:
-        return _path_exists(self.spark, self.path(table))
+        return path_exists(self.spark, self.path(table))
 
     def schema_of(self, table: str) -> T.StructType | None:
         return LAYER_SCHEMAS.get(table)

@@ -61,6 +61,12 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store its path names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run's tables."""
     return f"{shared_dir(spark)}/farebox/{label}-{uuid.uuid4().hex[:12]}"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from farebox import schemas as S
+from farebox.session import path_exists
 
 FILE_FIELDS = [
     ("source_file", T.StringType()),
@@ -52,7 +53,10 @@ def legacy_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zones(spark: SparkSession, folder: str) -> DataFrame:
-    """Zone lookup: LocationID, Borough, Zone, service_zone."""
+    """Zone lookup: LocationID, Borough, Zone, service_zone; from ``taxi_zones.csv`` if there is no Parquet table."""
+    written = f"{folder.rstrip('/')}/taxi_zones"
+    if not path_exists(spark, f"{written}.parquet") and path_exists(spark, f"{written}.csv"):
+        return read_csv_lookup(spark, f"{written}.csv", S.ZONES_SCHEMA)
     return _table(spark, folder, "taxi_zones", S.ZONES_SCHEMA)
 
 

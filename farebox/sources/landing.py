@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farebox import schemas as S
 from farebox.operators import bronze as B
+from farebox.session import path_exists
 
 FORMAT_SCHEMAS = {
     "current": S.struct(S.RAW_TRIP_FIELDS),
@@ -26,11 +27,17 @@ def period_folder(root: str, period: tuple[int, int]) -> str:
 
 def scan_raw_period(spark: SparkSession, root: str, period: tuple[int, int],
                     export_format: str = "current") -> DataFrame:
-    """Raw rows of one period's export files in the current columns, with file and folder period."""
-    rows = (spark.read.schema(FORMAT_SCHEMAS[export_format])
-            .option("pathGlobFilter", "*" + B.READABLE_SUFFIX)
-            .parquet(period_folder(root, period)))
+    """Raw rows of one period's export files in the current columns, with file and folder period.
+
+    A period without a folder has no rows.
+    """
+    folder, schema = period_folder(root, period), FORMAT_SCHEMAS[export_format]
+    if path_exists(spark, folder):
+        rows = spark.read.schema(schema).option("pathGlobFilter", "*" + B.READABLE_SUFFIX).parquet(folder) \
+            .withColumn("source_file", F.col("_metadata.file_path"))
+    else:
+        rows = spark.createDataFrame([], schema).withColumn("source_file", F.lit(None).cast("string"))
     if export_format == "legacy":
         rows = B.align_legacy(rows)
-    return rows.select(*S.RAW_TRIP_COLUMNS, F.col("_metadata.file_path").alias("source_file"),
+    return rows.select(*S.RAW_TRIP_COLUMNS, "source_file",
                        F.lit(int(period[0])).alias("file_year"), F.lit(int(period[1])).alias("file_month"))

@@ -1,6 +1,9 @@
 """Streaming ingest of export files into Bronze, and daily metrics kept current from it.
 
-Export files land under one root per export format, in the raw folder layout
+Two sources give the same raw rows. ``raw_feed_stream`` follows the raw tables of
+a feed folder, whose rows name their export file and its period; new table files
+are split over tasks like any Parquet read. ``raw_streams`` follows the export
+files themselves: they land under one root per export format, in the raw folder layout
 ``.../year=YYYY/month=MM/<file>.parquet``. A file stream per format reads each
 new file once (the stream checkpoint records which files were taken), the
 older format is aligned to the current columns, and every row is stamped
@@ -14,8 +17,8 @@ stream at any point neither repeats nor skips a file.
 ``daily_metrics_stream`` keeps daily metrics exact while rows arrive, doing
 work in proportion to each micro-batch: the batch's rows are deduplicated,
 rows whose business hash an earlier batch already stored (in Silver or the
-quarantine of the same period) are dropped by a semi-join against the
-batch's few hashes, only the new rows are cleaned, and the batch writes its
+quarantine) are dropped, reading the stored hashes of the batch's periods
+only, just the new rows are cleaned, and the batch writes its
 Silver rows, quarantined rows and per-day partial sums under its own batch
 id. A replayed batch overwrites exactly its own folders, and the daily
 metrics are the per-day totals of all partial sums.
@@ -24,6 +27,7 @@ metrics are the per-day totals of all partial sums.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +39,8 @@ from farebox.operators import clean as C
 from farebox.operators import star
 from farebox.functions.joins import bounded_broadcast
 from farebox.plans.warehouse import Warehouse
-
-FORMAT_SCHEMAS = {
-    "current": S.struct(S.RAW_TRIP_FIELDS),
-    "legacy": S.struct(S.LEGACY_TRIP_FIELDS),
-}
+from farebox.sources import feeds
+from farebox.sources.landing import FORMAT_SCHEMAS
 
 PERIOD_PATTERN = r"year=(\d{4})/month=(\d{1,2})/"
 
@@ -83,10 +84,22 @@ def raw_streams(spark: SparkSession, roots: dict[str, str], max_files_per_trigge
     return out
 
 
-def ingest_to_bronze(spark: SparkSession, roots: dict[str, str], bronze_path: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None) -> None:
-    """Land every file that has arrived and not yet been taken; returns when they are committed."""
-    bronze = B.stamp_lineage(raw_streams(spark, roots, max_files_per_trigger))
+def raw_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable rows of a feed folder's raw tables as they grow, both formats in the current columns.
+
+    Each table may be one Parquet file or a folder of them.
+    """
+    def follow(table: str, schema: T.StructType) -> DataFrame:
+        # a pattern, since a stream takes a plain path for a folder
+        return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{table}.parquet*")
+
+    rows = B.raw_feed(follow("trip_records", feeds.CURRENT_RAW_SCHEMA), follow("legacy_trip_records", feeds.LEGACY_RAW_SCHEMA))
+    return rows.where(B.is_readable(F.col("source_file")))
+
+
+def ingest_to_bronze(raw: DataFrame, bronze_path: str, checkpoint: str) -> None:
+    """Land every row of the stream that has arrived and not yet been taken; returns when they are committed."""
+    bronze = B.stamp_lineage(raw)
     query = (bronze.writeStream.format("parquet").partitionBy("year", "month")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(bronze_path))
     query.awaitTermination()
@@ -112,7 +125,6 @@ def business_hash(columns: list[str]) -> Column:
 
 
 
-
 def _process_batch(wh: Warehouse, zones: DataFrame, batch: DataFrame, batch_id: int) -> None:
     """Clean the rows of one micro-batch that no earlier batch has seen; write this batch's outputs.
 
@@ -127,16 +139,17 @@ def _process_batch(wh: Warehouse, zones: DataFrame, batch: DataFrame, batch_id:
     unique = unique.persist()
     try:
         hashes = unique.select("year", "month", "row_hash").distinct()
-        seen = None
+        touched = [B.period_filter("year", "month", tuple(p)) for p in hashes.select("year", "month").distinct().collect()]
+        inside, seen = reduce(Column.__or__, touched, F.lit(False)), None
         for table in ("silver_batches", "quarantine_batches"):
             if wh.exists(table):
-                stored = (wh.spark.read.parquet(wh.path(table)).where(F.col("batch_id") < batch_id)
+                stored = (wh.spark.read.parquet(wh.path(table)).where(inside & (F.col("batch_id") < batch_id))
                           .select("year", "month", "row_hash"))
                 hit = stored.join(bounded_broadcast(hashes), ["year", "month", "row_hash"], "left_semi")
                 seen = hit if seen is None else seen.unionByName(hit)
         fresh = unique if seen is None else unique.join(bounded_broadcast(seen.distinct()),
                                                         ["year", "month", "row_hash"], "left_anti")
-        classified = C.classify(fresh, zones).classified
+        classified = C.classify(fresh, zones, repeat_free=True).classified
         valid = F.coalesce(F.col(C.VERDICT), F.lit(False))
         silver = classified.where(valid)
         outputs = {
@@ -161,10 +174,9 @@ def _daily_partials(silver: DataFrame) -> DataFrame:
           for x in (F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"n_{c}"))])
 
 
-def daily_metrics_stream(spark: SparkSession, roots: dict[str, str], zones: DataFrame, wh: Warehouse,
-                         checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Process every arrived file and bring the daily metrics up to date."""
-    query = (raw_streams(spark, roots, max_files_per_trigger).writeStream
+def daily_metrics_stream(raw: DataFrame, zones: DataFrame, wh: Warehouse, checkpoint: str) -> None:
+    """Process every row of the stream that has arrived and bring the daily metrics up to date."""
+    query = (raw.writeStream
              .foreachBatch(lambda batch, batch_id: _process_batch(wh, zones, batch, batch_id))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
