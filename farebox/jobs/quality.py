@@ -146,7 +146,8 @@ def check_fare_expression(spark: SparkSession, feed: str) -> DataFrame:
 
 def star_schema_data_tests(spark: SparkSession, feed: str) -> DataFrame:
     layers = _layers(spark, feed)
-    return Q.star_schema_tests(layers.fact, layers.dim_location, layers.dim_date, layers.dim_payment_type)
+    results = Q.fact_tests(layers.fact, layers.dim_location, layers.dim_payment_type)
+    return Q.star_schema_tests(results, layers.dim_location, layers.dim_date)
 
 
 def rule_failure_counts(spark: SparkSession, feed: str) -> DataFrame:

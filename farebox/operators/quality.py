@@ -21,17 +21,6 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
             .where(F.col("occurrences") > 1))
 
 
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose ``col`` is null."""
-    return df.where(F.col(col).isNull())
-
-
-def check_relationships(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-null ``fk`` has no ``pk`` in ``parent`` (nulls pass)."""
-    keys = bounded_broadcast(parent.select(F.col(pk).alias("__pk")).distinct())
-    return child.where(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("__pk"), "left_anti")
-
-
 def check_expression(df: DataFrame, expr: Column) -> DataFrame:
     """Rows where ``expr`` is false; a null result passes."""
     return df.where(~F.coalesce(expr, F.lit(True)))
@@ -139,47 +128,56 @@ def fare_violations(fact: DataFrame) -> DataFrame:
     return check_expression(fact, F.col("fare_amount") >= 0).select("trip_id", "year", "month", "fare_amount")
 
 
-def star_schema_tests(fact: DataFrame, dim_location: DataFrame, dim_date: DataFrame,
-                      dim_payment: DataFrame) -> DataFrame:
-    """The ten star-schema data tests: (test_name, failures, passed).
+def fact_tests(fact: DataFrame, dim_location: DataFrame, dim_payment: DataFrame) -> DataFrame:
+    """Failures of the fact's six data tests per period: (year, month, test_name, failures).
 
-    The fact is read twice: one pass joins the three dimension key sets
-    (broadcast after a size check) and counts null keys, orphaned foreign
-    keys and negative fares together; the uniqueness test groups trip_id
-    (partial counts per task, then one shuffle). The dimensions are small.
+    The results of single periods add up to those of the whole fact. That holds
+    for repeated keys too: a ``trip_id`` covers the pickup time, and valid trips lie
+    in their file's month, so copies of a key share a period. One pass joins the
+    dimension key sets and counts null keys, orphaned foreign keys and negative
+    fares; another groups the keys, with partial counts per task.
     """
     links = [("pickup_location_id", dim_location, "location_id"),
              ("dropoff_location_id", dim_location, "location_id"),
              ("payment_type_id", dim_payment, "payment_type_id")]
-    marked = fact.select("trip_id", "fare_amount", *[fk for fk, _, _ in links])
+    marked = fact.select("year", "month", "trip_id", "fare_amount", *[fk for fk, _, _ in links])
     for i, (fk, dim, pk) in enumerate(links):
         keys = bounded_broadcast(dim.select(F.col(pk).alias(f"__pk{i}")).where(F.col(f"__pk{i}").isNotNull())
                                  .distinct(), remember=True)
         marked = marked.join(keys, marked[fk] == keys[f"__pk{i}"], "left")
-    row_tests = marked.agg(
-        F.count_if(F.col("trip_id").isNull()).alias("not_null_fact_trips_trip_id"),
-        *[F.count_if(F.col(fk).isNotNull() & F.col(f"__pk{i}").isNull()).alias(f"relationships_fact_trips_{fk}")
-          for i, (fk, _, _) in enumerate(links)],
-        F.count_if(~F.coalesce(F.col("fare_amount") >= 0, F.lit(True)))
-        .alias("expression_fact_trips_fare_amount_nonnegative"))
-    models = {"dim_location": (dim_location, "location_id"), "dim_date": (dim_date, "date_day"),
-              "fact_trips": (fact, "trip_id")}
+    tests = {
+        "not_null_fact_trips_trip_id": F.col("trip_id").isNull(),
+        **{f"relationships_fact_trips_{fk}": F.col(fk).isNotNull() & F.col(f"__pk{i}").isNull()
+           for i, (fk, _, _) in enumerate(links)},
+        "expression_fact_trips_fare_amount_nonnegative": ~F.coalesce(F.col("fare_amount") >= 0, F.lit(True)),
+    }
+    per_row = marked.groupBy("year", "month").agg(*[F.count_if(fails).alias(name) for name, fails in tests.items()]) \
+        .unpivot(["year", "month"], list(tests), "test_name", "failures")
+    repeated = fact.where(F.col("trip_id").isNotNull()).groupBy("year", "month", "trip_id").agg(F.count("*").alias("rows")) \
+        .groupBy("year", "month").agg(F.lit("unique_fact_trips_trip_id").alias("test_name"),
+                                      F.count_if(F.col("rows") > 1).alias("failures"))
+    return per_row.unionByName(repeated)
+
+
+def star_schema_tests(fact_results: DataFrame, dim_location: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """The ten star-schema data tests, from ``fact_tests`` of all periods and the dimensions' own keys.
+
+    Returns (test_name, failures, passed) in a fixed order.
+    """
+    models = {"dim_location": (dim_location, "location_id"), "dim_date": (dim_date, "date_day")}
+    key_of = {model: key for model, (_, key) in models.items()} | {"fact_trips": "trip_id"}
     repeated = unique_key_violations(models).groupBy("model").agg(F.count(F.lit(1)).alias("failures"))
-    dims_null = null_key_violations({k: v for k, v in models.items() if k != "fact_trips"})
-    names = row_tests.columns
-    stacked = row_tests.selectExpr(
-        f"stack({len(names)}, " + ", ".join(f"'{n}', `{n}`" for n in names) + ") as (test_name, failures)")
-    key_of = {m: k for m, (_, k) in models.items()}
-    found = (stacked
-             .unionByName(repeated.select(F.concat(F.lit("unique_"), "model", F.lit("_"),
-                                                   _key_name(key_of)).alias("test_name"), "failures"))
-             .unionByName(dims_null.select(F.concat(F.lit("not_null_"), "model", F.lit("_"),
-                                                    _key_name(key_of)).alias("test_name"),
-                                           F.col("null_rows").alias("failures"))))
+    nulls = null_key_violations(models).withColumnRenamed("null_rows", "failures")
+
+    def named(kind: str, found: DataFrame) -> DataFrame:
+        return found.select(F.concat(F.lit(f"{kind}_"), "model", F.lit("_"), _key_name(key_of)).alias("test_name"), "failures")
+
+    found = fact_results.select("test_name", "failures").unionByName(named("unique", repeated)).unionByName(
+        named("not_null", nulls))
     order = ([f"unique_{m}_{k}" for m, k in key_of.items()] + [f"not_null_{m}_{k}" for m, k in key_of.items()]
-             + [f"relationships_fact_trips_{fk}" for fk, _, _ in links]
+             + [f"relationships_fact_trips_{fk}" for fk in ("pickup_location_id", "dropoff_location_id", "payment_type_id")]
              + ["expression_fact_trips_fare_amount_nonnegative"])
-    all_tests = fact.sparkSession.createDataFrame([(n, i) for i, n in enumerate(order)], "test_name string, pos int")
+    all_tests = fact_results.sparkSession.createDataFrame([(n, i) for i, n in enumerate(order)], "test_name string, pos int")
     out = all_tests.join(found.groupBy("test_name").agg(F.sum("failures").alias("failures")), "test_name", "left")
     failures = F.coalesce(F.col("failures"), F.lit(0)).cast("long")
     return out.orderBy("pos").select("test_name", failures.alias("failures"), (failures == 0).alias("passed"))

@@ -1,28 +1,33 @@
 """The monthly chain and the replay of scheduler run requests.
 
 ``run_period`` runs one period through every layer in a fixed order and
-reports each step. A failed step stops the chain and marks the later steps
-``skipped``. Because every write replaces whole periods, a rerun after a
+reports each step. A failed step, whatever the error, stops the chain and marks
+the later steps ``skipped``. Because every write replaces whole periods, a rerun after a
 failure or a kill needs no cleanup: it rewrites what the stopped attempt
 left behind.
 """
 
 from __future__ import annotations
 
+import logging
 import time
-import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.rules import Rule, standard_rules
 from farebox.operators import metrics as M
 from farebox.operators import quality as Q
 from farebox.operators import star
+from farebox.operators.bronze import is_readable, period_filter
 from farebox.plans import loads as L
 from farebox.plans.warehouse import Period, Warehouse
 
+log = logging.getLogger(__name__)
+
 STEPS = ("bronze", "silver", "gate", "fact", "marts", "data_tests", "run_log")
 
 
@@ -45,22 +50,42 @@ class Inputs:
     rules: list[Rule] = field(default_factory=standard_rules)
 
 
-def build_marts(wh: Warehouse, spark: SparkSession, inputs: Inputs) -> int:
-    """Rebuild the dimensions and the daily metrics from the stored fact; returns daily rows."""
+def results_by_period(wh: Warehouse, table: str, period: Period, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Bring a table of results per period in line with the stored fact, and return it.
+
+    ``build`` sees the fact's rows of the loaded ``period`` and of any period that
+    the table lacks, so a monthly run costs in proportion to its month. Results
+    of periods that left the fact go.
+    """
+    held = {tuple(r) for r in wh.periods("fact").collect()}
+    known = {tuple(r) for r in wh.periods(table).collect()} if wh.exists(table) else set()
+    for gone in known - held:
+        wh.clear_period(table, gone)
+    todo = [period_filter("year", "month", p) for p in sorted(held - known | held & {period})]
+    built = build(wh.read("fact").where(reduce(Column.__or__, todo, F.lit(False))))
+    if todo:
+        wh.replace_periods(built, table)
+    return wh.read(table, schema=built.schema)
+
+
+def build_marts(wh: Warehouse, spark: SparkSession, inputs: Inputs, period: Period) -> int:
+    """Rebuild the dimensions and bring the daily metrics up to date; returns the table's daily rows."""
     wh.overwrite(star.dim_location(inputs.zones), "dim_location")
     wh.overwrite(star.dim_payment_type(inputs.payment_types), "dim_payment_type")
     wh.overwrite(star.dim_date(star.date_spine(spark), inputs.holidays), "dim_date")
-    seen = Observation(f"daily-{uuid.uuid4().hex[:8]}")
-    daily = M.daily_trip_metrics(wh.read("fact")).observe(seen, F.count(F.lit(1)).alias("rows"))
-    wh.overwrite(daily, "daily_trip_metrics")
-    return int(seen.get["rows"])
+
+    def daily(fact: DataFrame) -> DataFrame:
+        # valid trips lie in their file's month, so a day belongs to one period
+        return M.daily_trip_metrics(fact).withColumns({"year": F.year("pickup_date"), "month": F.month("pickup_date")})
+
+    return results_by_period(wh, "daily_trip_metrics", period, daily).count()
 
 
-def data_tests(wh: Warehouse) -> DataFrame:
-    """The ten tests over the stored fact and dimensions."""
-    read = wh.spark.read.parquet
-    return Q.star_schema_tests(wh.read("fact"), read(wh.path("dim_location")), read(wh.path("dim_date")),
-                               read(wh.path("dim_payment_type")))
+def data_tests(wh: Warehouse, period: Period) -> DataFrame:
+    """The ten tests over the stored fact and dimensions; only ``period`` and untested periods are read."""
+    location, date, payment = (wh.spark.read.parquet(wh.path(t)) for t in ("dim_location", "dim_date", "dim_payment_type"))
+    results = results_by_period(wh, "fact_tests", period, lambda fact: Q.fact_tests(fact, location, payment))
+    return Q.star_schema_tests(results, location, date)
 
 
 def gate(wh: Warehouse, period: Period) -> DataFrame:
@@ -96,9 +121,9 @@ def run_period(wh: Warehouse, inputs: Inputs, period: Period, run_id: str,
             elif step == "fact":
                 rows = L.load_fact_period(wh, period)
             elif step == "marts":
-                rows = build_marts(wh, spark, inputs)
+                rows = build_marts(wh, spark, inputs, period)
             elif step == "data_tests":
-                failures = sum(r["failures"] for r in data_tests(wh).collect())
+                failures = sum(r["failures"] for r in data_tests(wh, period).collect())
                 if failures:
                     report.append((step, "failed", failures))
                     raise StepFailed(step)
@@ -109,9 +134,13 @@ def run_period(wh: Warehouse, inputs: Inputs, period: Period, run_id: str,
             report.append((step, "ok", rows))
             if stop_here(step):
                 raise Stopped(step)
-    except StepFailed as failed:
-        if not report or report[-1][0] != str(failed):
-            report.append((str(failed), "failed", None))
+    except Stopped:
+        raise
+    except Exception as failed:
+        if not report or report[-1][0] != step:
+            report.append((step, "failed", None))
+        if not isinstance(failed, StepFailed):
+            log.exception("step %s of period %s failed", step, period)
     done = {s for s, _, _ in report}
     report += [(s, "skipped", None) for s in steps if s not in done]
     return report
@@ -123,7 +152,6 @@ def step_report(spark: SparkSession, report: list[tuple[str, str, int | None]])
 
 def periods_to_load(wh: Warehouse, raw: DataFrame) -> list[Period]:
     """Periods with readable raw rows and no fact rows, in time order."""
-    from farebox.operators.bronze import is_readable
     have = wh.read("fact").select("year", "month").distinct()
     raw_periods = (raw.where(is_readable(F.col("source_file")))
                    .select(F.col("file_year").alias("year"), F.col("file_month").alias("month")).distinct())

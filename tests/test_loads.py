@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.jobs import loads, quality
-from farebox.plans.layers import FeedLayers
+from farebox.plans import loads as L
+from farebox.plans import pipeline as P
+from farebox.plans.layers import FeedLayers, StoredLayers
 from tests.conftest import feed
 from tests.compare import same_rows
 from tests.frames import same_multiset
@@ -99,12 +101,73 @@ def test_rerun_and_restart_leave_one_clean_load(spark, full_counts):
     assert restart == {layer: full_counts.get((layer, 2026, 5), 0) for layer in restart}
 
 
-def test_monthly_chain_reports_every_step(spark):
+def test_monthly_chain_reports_every_step(spark, layers, full_counts):
     steps = {r["step"]: (r["status"], r["rows"]) for r in loads.monthly_load_end_to_end(spark, feed(SCALE)).collect()}
-    assert list(steps) == ["bronze", "silver", "gate", "fact", "marts", "data_tests", "run_log"]
-    assert steps["bronze"][0] == steps["silver"][0] == steps["gate"][0] == steps["fact"][0] == "ok"
-    if steps["data_tests"][0] == "failed":
-        assert steps["run_log"][0] == "skipped"
+    repeats = layers.fact.groupBy("trip_id").count().where("count > 1").count()
+    other = sum(r["failures"] for r in quality.star_schema_data_tests(spark, feed(SCALE)).collect()
+                if r["test_name"] != "unique_fact_trips_trip_id")
+    failures = repeats + other
+    assert steps == {
+        "bronze": ("ok", full_counts[("bronze", 2026, 2)]), "silver": ("ok", full_counts[("silver", 2026, 2)]),
+        "gate": ("ok", None), "fact": ("ok", full_counts[("fact", 2026, 2)]),
+        "marts": ("ok", layers.fact.select("pickup_date").distinct().count()),
+        "data_tests": ("failed", failures) if failures else ("ok", 0), "run_log": ("skipped", None) if failures else ("ok", 1)}
+
+
+@pytest.fixture(scope="module")
+def loaded(spark):
+    wh = loads.new_warehouse(spark, "loaded")
+    loads.build_all(wh, loads.feed_inputs(spark, feed(SCALE)))
+    return wh
+
+
+def test_monthly_results_follow_the_fact_and_read_only_what_changed(spark, loaded):
+    seen = []
+
+    def rows(fact):
+        seen.append(fact.select("year", "month").distinct().count())
+        return fact.groupBy("year", "month").count()
+
+    total = loaded.read("fact").count()
+    for _ in range(2):
+        assert P.results_by_period(loaded, "row_counts", (2026, 2), rows).agg(F.sum("count")).first()[0] == total
+    assert seen == [loaded.periods("fact").count(), 1]
+
+
+def test_a_reload_replaces_stale_and_absent_fact_rows(spark, loaded, layers):
+    period = (2026, 1)
+    stale = _period(loaded.read("fact"), *period).withColumn("fare_amount", F.lit(-1.0))
+    loaded.replace_period(stale, "fact", period, reads_target=True)
+    assert not same_multiset(loaded.read("fact"), layers.fact, drop=())
+    L.load_fact_period(loaded, period)
+    assert same_multiset(loaded.read("fact"), layers.fact, drop=())
+    loaded.clear_period("fact", period)
+    L.load_fact_period(loaded, period)
+    assert same_multiset(loaded.read("fact"), layers.fact, drop=())
+
+
+def test_gate_and_reconciliation_notice_lost_rows(spark, loaded):
+    """Runs last on the shared warehouse, since it removes a period's Silver rows."""
+    assert all(r["passed"] for r in P.gate(loaded, (2025, 12)).collect())
+    loaded.clear_period("silver", (2025, 12))
+    assert not any(r["passed"] for r in P.gate(loaded, (2025, 12)).collect())
+    matched = {(r["year"], r["month"]): r["matched"] for r in
+               quality.fact_matches_silver(StoredLayers(loaded, feed(SCALE))).collect()}
+    assert [period for period, same in matched.items() if not same] == [(2025, 12)]
+
+
+def test_any_error_marks_its_step_failed_and_later_ones_skipped(spark):
+    inputs = loads.feed_inputs(spark, feed(SCALE))
+    inputs.zones = inputs.zones.drop("Borough")
+    steps = P.run_period(loads.new_warehouse(spark, "broken"), inputs, (2026, 1), "broken")
+    assert [status for _, status, _ in steps] == ["ok", "failed"] + ["skipped"] * 5
+
+
+def test_cleaning_reports_counts_and_shared_keys(spark, layers, full_counts):
+    wh = loads.clean_one_period(loads.new_warehouse(spark, "reports"), loads.feed_inputs(spark, feed(SCALE)), (2026, 1))
+    counts = {r["layer"]: r["rows"] for r in spark.read.parquet(wh.path("load_reports")).collect()}
+    assert counts == {layer: full_counts[(layer, 2026, 1)] for layer in ("silver", "quarantine")}
+    assert same_multiset(spark.read.parquet(wh.path("shared_trip_keys")), L.key_collisions(_period(layers.silver, 2026, 1)))
 
 
 def test_run_log_row_holds_the_four_counts(spark, full_counts):

@@ -7,6 +7,7 @@ import pytest
 
 from farebox.jobs import loads, reports
 from farebox.operators import bronze as B
+from farebox.operators import clean
 from farebox.plans.layers import FeedLayers
 from tests.conftest import feed
 
@@ -57,3 +58,10 @@ def test_report_scans_read_only_needed_columns(spark):
     from farebox.operators import metrics as M
     text = plan_text(M.trips_by_hour(wh.read("fact")))
     assert "ReadSchema: struct<trip_id:string,pickup_hour:int>" in text
+
+
+def test_stored_cleaning_dedupes_without_sorting(spark, layers):
+    text = plan_text(clean.classify_files(layers.bronze, layers.zones).silver)
+    assert "HashAggregate" in text and "SortAggregate" not in text
+    scan = [line for line in text.splitlines() if "PushedFilters" in line and "trip_distance" in line]
+    assert scan, "rules on raw columns should reach the scan"
