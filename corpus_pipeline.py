@@ -30,8 +30,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the rules learned from ``labels`` score at 0.5 or more."""
     model = quality.learn_quality(docs, read_table(spark, folder, "labels"))
-    scored = quality.score_quality(docs, model, "found quality")
-    return scored.where(F.col("found quality") >= 0.5).select(docs.columns)
+    scored = quality.score_quality(docs, model, "found quality").withColumn("row number", F.monotonically_increasing_id())
+    # Testing a row number keeps the filter above the projection. Inside the filter, Spark would
+    # compute the text's statistics once for every rule that reads them.
+    return scored.where((F.col("found quality") >= 0.5) & (F.col("row number") >= 0)).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
