@@ -4,7 +4,8 @@ Each layer is a Parquet table under one root, partitioned by ``year`` and
 ``month`` in Spark's own folder layout (``year=2026/month=1``). The unit of
 every write is a period:
 
-* ``replace_period`` overwrites exactly one partition folder. An empty frame
+* ``replace_period`` overwrites exactly one partition folder, and fails before
+  touching it if a row belongs to another period. An empty frame
   leaves the period empty, so a rerun that rejects nothing clears stale
   quarantine rows and a delete is a replace with no rows. Other periods are
   never touched.
@@ -98,24 +99,26 @@ class Warehouse:
     def replace_period(self, df: DataFrame, table: str, period: Period, reads_target: bool = False) -> int:
         """Make the rows of ``df`` in ``period`` the whole content of that period.
 
-        Returns the rows written, counted while writing. Rows of other
-        periods are not written and make the call fail after the write, so a
-        caller that mixes periods finds out. With ``reads_target`` the frame
-        is staged first because it depends on the table being replaced.
+        Returns the rows written, counted while writing. A row of another
+        period fails the write, and a write that fails or is killed leaves the
+        period as it was: Spark moves new files into place only once all are
+        written. With ``reads_target`` the frame is staged first because it
+        depends on the table being replaced.
         """
         year, month = int(period[0]), int(period[1])
-        inside = F.coalesce((F.col("year") == year) & (F.col("month") == month), F.lit(False))
+        inside = (F.col("year") == year) & (F.col("month") == month)
+        foreign = F.raise_error(F.lit(f"{table} takes only rows of period {year}-{month:02d} here"))
         seen = Observation(f"replace-{table}-{uuid.uuid4().hex[:8]}")
-        counted = df.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(inside).alias("inside"))
-        rows = counted.where(inside)
+        rows = df.withColumn("month", F.when(inside, F.col("month")).otherwise(foreign)) \
+            .observe(seen, F.count(F.lit(1)).alias("rows"))
         if reads_target:
             rows = self.stage(rows, f"stage-{table}")
-        rows.drop("year", "month").write.mode("overwrite").parquet(self.period_path(table, period))
-        metrics = seen.get
-        if metrics["rows"] != metrics["inside"]:
-            raise ValueError(f"{metrics['rows'] - metrics['inside']} rows outside period {year}-{month:02d} "
-                             f"were not written to {table}")
-        return int(metrics["inside"])
+        self.replace_periods(rows, table)
+        written = int(seen.get["rows"])
+        if not written:  # a write without rows names no period to replace
+            empty = self.spark.createDataFrame([], rows.drop("year", "month").schema)
+            empty.write.mode("overwrite").parquet(self.period_path(table, period))
+        return written
 
     def replace_periods(self, df: DataFrame, table: str) -> None:
         """Overwrite every period present in ``df``; periods absent from it are kept."""

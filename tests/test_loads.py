@@ -146,6 +146,29 @@ def test_a_reload_replaces_stale_and_absent_fact_rows(spark, loaded, layers):
     assert same_multiset(loaded.read("fact"), layers.fact, drop=())
 
 
+def test_a_row_of_another_period_leaves_the_stored_one_as_it_was(spark, loaded):
+    before = loaded.read("fact", (2025, 11)).count()
+    mixed = loaded.read("fact").where("year = 2025 and month in (10, 11)")
+    with pytest.raises(Exception, match="takes only rows of period 2025-11"):
+        loaded.replace_period(mixed, "fact", (2025, 11), reads_target=True)
+    with pytest.raises(Exception, match="takes only rows of period 2025-11"):
+        loaded.replace_period(loaded.stage(mixed), "fact", (2025, 11))
+    assert loaded.read("fact", (2025, 11)).count() == before > 0
+
+
+@pytest.mark.parametrize("step", ["bronze", "silver", "gate", "fact"])
+def test_a_load_stopped_after_any_step_is_made_good_by_the_next(spark, loaded, step):
+    period, inputs = (2025, 12), loads.feed_inputs(spark, feed(SCALE))
+    kept = [c for c in loaded.read("fact").columns if c != "ingestion_timestamp"]
+    before = loaded.stage(loaded.read("fact", period).select(kept))
+    loads.L.delete_period(loaded, period)
+    with pytest.raises(loads.P.Stopped):
+        loads.P.run_period(loaded, inputs, period, "stopped", stop_after=step, with_marts=False)
+    loads.P.run_period(loaded, inputs, period, "next", with_marts=False)
+    after = loaded.read("fact", period).select(kept)
+    assert before.count() > 0 and before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+
+
 def test_gate_and_reconciliation_notice_lost_rows(spark, loaded):
     """Runs last on the shared warehouse, since it removes a period's Silver rows."""
     assert all(r["passed"] for r in P.gate(loaded, (2025, 12)).collect())
