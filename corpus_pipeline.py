@@ -39,10 +39,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates.
 
-    Rows are told apart by their place in the stored table, not by ``doc_id``, so
-    repeated and null ids neither lose nor double a document.
+    Rows are told apart by a number, not by ``doc_id``, so repeated and null ids neither
+    lose nor double a document. The numbers depend on how Spark splits the files, which
+    can change from one read to the next, so they are stored with the documents first.
     """
-    numbered = docs.withColumn("row number", F.monotonically_increasing_id())
+    stored = f"{new_run_dir(spark, 'numbered')}/documents"
+    docs.withColumn("row number", F.monotonically_increasing_id()).write.parquet(stored)
+    numbered = spark.read.parquet(stored)
     groups = simhash.near_duplicates(numbered, words=3, distance=3, key="row number")
     return numbered.join(groups.where(F.col("row number") == F.col("component_id")), "row number", "left_semi") \
         .select(docs.columns)
