@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components, star_forest
-from farebox.llm.tiles import deal_tiles
 from farebox.session import shared_dir
 
 
@@ -49,58 +48,82 @@ def train_cells(sample: np.ndarray, cells: int, steps: int = 8, seed: int = 7) -
     return centres.astype(np.float32)
 
 
-def nearest_cells(centres: np.ndarray, vector: Column, visits: int) -> Column:
-    """The cells whose centres are nearest to a vector, in ascending order."""
+def cells_in_reach(centres: np.ndarray, vector: Column, least: float) -> Column:
+    """A vector's own cell, the one with the nearest centre, then all later cells that may own a similar vector.
+
+    Two unit vectors on different sides of the plane between two centres have a cosine
+    below ``least`` if one of them is farther than sqrt(1 - least ** 2) from that plane.
+    """
+    centres = unit_rows(centres.astype(np.float64))
+    reach = (1 - min(least, 1.0) ** 2) ** 0.5 if least > 0 else 1.0
 
     @F.arrow_udf("array<int>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        most = min(visits, len(centres))
         for batch in batches:
-            if not len(batch):
-                yield pa.array([], pa.list_(pa.int32()))
-                continue
-            near = unit_rows(_matrix(batch)) @ centres.T
-            cells = np.sort(np.argpartition(-near, most - 1, axis=1)[:, :most], axis=1).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * most, pa.int32()), pa.array(cells.ravel()))
+            counts, cells = [np.zeros(1, np.int64)], [np.empty(0, np.int64)]
+            for start in range(0, len(batch), 1024):
+                near = unit_rows(_matrix(batch[start:start + 1024])) @ centres.T
+                own = near.argmax(axis=1)[:, None]
+                apart = np.sqrt(np.maximum(0, 2 - 2 * centres[own[:, 0]] @ centres.T))
+                later = np.arange(len(centres)) > own
+                visited = later & (np.take_along_axis(near, own, 1) - near <= reach * apart + 1e-6)
+                np.put_along_axis(visited, own, True, 1)  # the first one, as all others come later
+                counts.append(visited.sum(axis=1))
+                cells.append(np.nonzero(visited)[1])
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()),
+                                           pa.array(np.concatenate(cells), pa.int32()))
 
     return find(vector)
 
 
-def similar_in_cell(group: pd.DataFrame, least: float) -> pd.DataFrame:
-    """For every vector of one tile: how many links count here, and the smallest vector it reaches.
+def deal_cells(rows: DataFrame, part_rows: int) -> DataFrame:
+    """Add part, low and high: each of a cell's own vectors meets every other one there in exactly one tile.
 
-    A pair that shares several cells counts in the first of them.
+    A cell's own vectors and its guests are split by a hash into parts of about
+    ``part_rows``. Two parts are a tile unless both are guests, who meet elsewhere.
     """
-    cell, across = group["cell"].iloc[0], group["low"].iloc[0] != group["high"].iloc[0]
-    group = group.sort_values("part", ignore_index=True) if across else group
-    units, cells = unit_rows(_matrix(group["vector"])), np.stack(group["cells"].to_numpy())
-    split = int((group["part"] == group["part"].iloc[0]).sum()) if across else 0
-    first, second = np.nonzero((units[:split] if across else units) @ units[split:].T >= least)
-    if across:
-        second = second + split
-    else:
-        first, second = first[first < second], second[first < second]
-    new = np.ones(len(first), bool)
-    for mine in cells.T:
-        for other in cells.T:
-            new &= ~((mine[first] == other[second]) & (mine[first] < cell))
-    copies, links = group["copies"].to_numpy(), np.zeros(len(group))
-    links += np.bincount(first[new], copies[second[new]], len(group))
-    links += np.bincount(second[new], copies[first[new]], len(group))
-    root = star_forest(first, second, len(group))
-    ids = group["id"].to_numpy()
-    told = (links > 0) | (root != np.arange(len(group)))
-    return pd.DataFrame({"id": ids[told], "links": links[told].astype(np.int64), "other": ids[root[told]]})
+    sizes = rows.groupBy("cell").agg(F.ceil(F.count_if("owned") / part_rows).cast("int").alias("own"),
+                                     F.ceil(F.count_if(~F.col("owned")) / part_rows).cast("int").alias("guests"))
+    spread = F.xxhash64("id")
+    return rows.join(F.broadcast(sizes.where("own > 0")), "cell") \
+        .withColumn("part", F.when(F.col("owned"), F.pmod(spread, "own"))
+                    .otherwise(F.col("own") + F.pmod(spread, F.greatest("guests", F.lit(1)))).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(
+            F.lit(0), F.col("own") + F.when(F.col("owned"), F.col("guests")).otherwise(0) - 1))) \
+        .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")) \
+        .select("id", "vector", "copies", "cell", "part", "low", "high")
+
+
+def similar_in_tile(tile: pa.Table, least: float) -> pa.Table:
+    """For every vector of one tile with a link: how many links count here, and the smallest vector it reaches."""
+    tile = tile.sort_by([("part", "ascending"), ("id", "ascending")]).combine_chunks()
+    units, copies = unit_rows(_matrix(tile["vector"].combine_chunks())), tile["copies"].to_numpy()
+    count, low = len(tile), tile["low"][0].as_py()
+    across = low != tile["high"][0].as_py()
+    split = int((tile["part"].to_numpy() == low).sum()) if across else count
+    links, root = np.zeros(count), np.arange(count)
+    step = max(1, (1 << 20) // count)  # bounds the memory however many vectors are similar
+    for start in range(0, split, step):
+        to = split if across else start
+        first, second = np.nonzero(units[start:min(start + step, split)] @ units[to:].T >= least)
+        first, second = first + start, second + to
+        if not across:
+            first, second = first[first < second], second[first < second]
+        if len(first):
+            links += np.bincount(first, copies[second], count) + np.bincount(second, copies[first], count)
+            root = star_forest(np.append(np.arange(count), first), np.append(root, second), count)
+    ids, told = tile["id"].to_numpy(), links > 0
+    return pa.table({"id": ids[told], "links": links[told].astype(np.int64), "other": ids[root[told]]})
 
 
 def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9, key: str = "vec_id", vector: str = "embedding",
-                           cell_rows: int = 128, visits: int = 4, most_cells: int = 4096,
-                           part_rows: int = 1024) -> DataFrame:
+                           cell_rows: int = 8192, most_cells: int = 4096, part_rows: int = 8192) -> DataFrame:
     """Each vector's number of links (cosine >= ``least``), its component's smallest key, and whether it is kept.
 
-    Spherical k-means, fitted to at most about 16 vectors a cell, gives cells;
-    each vector visits its ``visits`` nearest ones and is compared with
-    all others there, so two similar vectors are missed only if they share none.
+    Spherical k-means, fitted to at most about 16 vectors a cell, gives cells. Each
+    vector is compared with those of its own cell and of every other cell that is near
+    enough to hold a similar one, so no pair is missed. The better the vectors cluster,
+    the fewer cells that are; without any clusters all pairs are compared.
     Equal vectors are compared once and counted as often as they occur. Null,
     zero and non-finite vectors have no links and are kept; vectors of different
     lengths are never linked.
@@ -115,11 +138,10 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9, key: str =
         cells = max(1, min(most_cells, count // cell_rows))
         sample = same.sample(min(1.0, 16 * cells / count + 0.01), 5).limit(32 * cells + 100).select("vector").toPandas()
         centres = train_cells(_matrix(sample["vector"]), cells) if len(sample) else np.ones((1, size), np.float32)
-        dealt = same.withColumn("cells", nearest_cells(centres, F.col("vector"), visits)) \
-            .withColumn("cell", F.explode("cells"))
-        tiles = deal_tiles(dealt, ["cell"], "id", part_rows)
-        links = tiles.groupBy("cell", "low", "high").applyInPandas(
-            lambda group: similar_in_cell(group, least), "id long, links long, other long")
+        dealt = same.select("id", "vector", "copies", F.posexplode(cells_in_reach(centres, F.col("vector"), least))
+                            .alias("place", "cell")).withColumn("owned", F.col("place") == 0)
+        links = deal_cells(dealt, part_rows).groupBy("cell", "low", "high").applyInArrow(
+            lambda tile: similar_in_tile(tile, least), "id long, links long, other long")
         found = links if found is None else found.union(links)
     if found is None:
         return rows.select(F.col("key").alias(key), F.lit(0).cast("long").alias("n_links"),

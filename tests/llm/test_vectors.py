@@ -29,13 +29,25 @@ def test_similar_vectors_match_brute_force(points):
     root = star_forest(*np.nonzero(linked), len(values))
     found = {r.vec_id: r for r in vectors.near_duplicate_vectors(frame, cell_rows=64, part_rows=20).collect()}
     assert len(found) == total
-    share = np.mean([found[i].n_links == n and found[i].component_id == root[i] for i, n in enumerate(linked.sum(axis=1))])
-    assert share >= 0.97  # the cells may miss a pair, and never add one
-    assert all(found[i].n_links <= n for i, n in enumerate(linked.sum(axis=1)))
+    assert [(found[i].n_links, found[i].component_id) for i in range(len(values))] == list(zip(linked.sum(axis=1), root, strict=True))
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(len(values), total))
     assert vectors.near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_no_similar_pair_is_missed_between_many_cells(spark):
+    share_package(spark)
+    random = np.random.default_rng(3)
+    first = random.standard_normal((1500, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside = random.standard_normal(first.shape)
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    second = 0.901 * first + (1 - 0.901 ** 2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [(i, v) for i, v in enumerate(np.concatenate([first, second]).tolist())]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vectors.near_duplicate_vectors(frame, cell_rows=30, part_rows=500).toPandas()
+    assert (found["n_links"] == 1).all() and (found["component_id"] == found["vec_id"] % 1500).all()
+
+
 def test_nearest_neighbours_are_exact(points):
     frame, values, _ = points
     found = {}
