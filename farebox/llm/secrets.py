@@ -1,11 +1,13 @@
 """Finding secrets: fixed patterns plus a character convolutional network.
 
 Three patterns find assigned credentials, access keys and long hexadecimal
-strings; their findings always stand. Every other long token is a candidate that
-the network judges with the characters around it. The network is trained in
-numpy on the patterns' findings against a sample of the other candidates, and
-its threshold is the highest one that still keeps a required share of held-out
-findings.
+strings; their findings always stand. Every other long token, and every shorter one
+that mixes letters and digits, is a candidate that the network judges with the
+characters around it. It is to find secrets that no pattern knows, so it learns from
+values without their keyword: those of the patterns' findings and random ones of many
+forms, set in the places of ordinary tokens. Unmarked tokens that look random may be
+secrets and don't count as ordinary. The threshold keeps a required share of held-out
+hidden values.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from farebox.session import shared_dir
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-TOKEN = re.compile(r"[A-Za-z0-9+/_.=@-]{16,}")
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.=@-])(?:[A-Za-z0-9+/_.=@-]{16,}"
+                   r"|(?=[A-Za-z+/_.=@-]*[0-9])(?=[0-9+/_.=@-]*[A-Za-z])[A-Za-z0-9+/_.=@-]{8,15})")
+VALUE = re.compile(r"[A-Za-z0-9+/_.=@-]*")
 KINDS = ("assign", "access", "hex", "other")
 
 # the same patterns on bytes tell quickly whether a text needs a closer look
@@ -33,6 +37,10 @@ _KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 _TOKEN_BYTES = re.compile(TOKEN.pattern.encode())
 
 BEFORE, AFTER, WIDTH = 24, 40, 5
+LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+FORMS = (DIGITS + "abcdef", LOWER + DIGITS, UPPER + DIGITS, LOWER + UPPER + DIGITS, LOWER + UPPER + DIGITS + "+/",
+         LOWER + UPPER + DIGITS + "_-")
+_TURNS = re.compile(r"(?=[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z])")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 CANDIDATES = "array<struct<kind: string, start: int, end: int, around: string>>"
 
@@ -104,11 +112,42 @@ def encode(around: list[str]) -> np.ndarray:
     return np.minimum(codes, 127).reshape(len(around), BEFORE + AFTER).astype(np.int64)
 
 
+def looks_random(token: str) -> bool:
+    """Whether letters, capitals and digits take turns as often as in keys, and more often than in names."""
+    return len(_TURNS.findall(token)) >= max(3, len(token) / 6)
+
+
+def random_value(random: np.random.Generator) -> str:
+    """A random value in one of the forms that keys have, some with a short prefix or in three parts."""
+    form = FORMS[random.integers(len(FORMS))]
+
+    def part(least: int, most: int) -> str:
+        while True:
+            found = "".join(form[i] for i in random.integers(len(form), size=random.integers(least, most)))
+            if looks_random(found):
+                return found
+
+    kind = random.integers(4)
+    if kind == 0:
+        return "".join(LOWER[i] for i in random.integers(26, size=random.integers(2, 5))) + "_-"[random.integers(2)] + part(12, 40)
+    return ".".join(part(12, 30) for _ in range(3)) if kind == 1 else part(10, 44)
+
+
+def hidden_secrets(ordinary: list[str], values: list[str], random: np.random.Generator) -> list[str]:
+    """The surroundings of ordinary tokens with a secret in each one's place: a third from ``values``, if any."""
+    found = []
+    for around in ordinary:
+        value = values[random.integers(len(values))] if values and random.random() < 1 / 3 else random_value(random)
+        rest = around[VALUE.match(around, BEFORE).end():]
+        found.append((around[:BEFORE] + value + rest)[:BEFORE + AFTER])
+    return found
+
+
 def train(around: list[str], is_secret: np.ndarray, filters: int = 12, epochs: int = 10, recall: float = 0.98,
           seed: int = 23) -> CharacterNet:
     """Fit on four fifths of the candidates; calibrate and set the threshold on the rest.
 
-    With fewer than ten findings or ten others there is nothing to learn from,
+    With fewer than ten secrets or ten others there is nothing to learn from,
     and the network adds no spans.
     """
     random = np.random.default_rng(seed)
@@ -146,7 +185,7 @@ def train(around: list[str], is_secret: np.ndarray, filters: int = 12, epochs: i
         net.shift -= 0.5 * float(error.mean())
     scores = net.probabilities([around[i] for i in held])
     found = np.sort(scores[truth == 1])
-    net.threshold = max(0.5, float(found[int((1 - recall) * len(found))])) if len(found) else 0.5
+    net.threshold = min(0.5, float(found[int((1 - recall) * len(found))])) if len(found) else 0.5
     return net
 
 
@@ -164,12 +203,18 @@ def secret_candidates(text: Column) -> Column:
 
 
 def learn_secrets(documents: DataFrame, per_class: int = 3000) -> CharacterNet:
-    """Train on at most about ``per_class`` of the patterns' findings and as many other candidates."""
+    """Train on at most about ``per_class`` ordinary tokens and as many hidden secrets."""
     shared_dir(documents.sparkSession)  # checkpoints go to the folder that all executors share
     rows = documents.select(F.explode(secret_candidates(F.col("text"))).alias("c")).select(
         "c.around", (F.col("c.kind") != "other").cast("int").alias("secret")).checkpoint()
     sample = collected(class_sample(rows, "secret", per_class, class_sizes(rows, "secret")))
-    return train(list(sample["around"]), sample["secret"].to_numpy() == 1)
+    tokens = [VALUE.match(around, BEFORE).group() for around in sample["around"]]
+    marked = sample["secret"].to_numpy() == 1
+    ordinary = [around for around, token, secret in zip(sample["around"], tokens, marked, strict=True)
+                if not secret and not looks_random(token)]
+    values = [token for token, secret in zip(tokens, marked, strict=True) if secret and looks_random(token)]
+    hidden = hidden_secrets(ordinary, values, np.random.default_rng(29))
+    return train(ordinary + hidden, np.arange(2 * len(ordinary)) >= len(ordinary))
 
 
 def _judged(net: CharacterNet, texts: list[str | None]) -> list[list[tuple[str, int, int]]]:
