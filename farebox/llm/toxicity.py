@@ -4,7 +4,7 @@ Each distinct term of a text is a hashed feature with a weight and a short
 factor vector. The score adds the weights and, for every pair of terms, the
 product of their factors, so a pair such as an insult beside a group's name can
 count for more than its parts. The model keeps only the terms that recur in its
-bounded training sample; it travels to the tasks as a few hundred kilobytes.
+bounded training sample; it travels to the tasks as a few megabytes at most.
 """
 
 from __future__ import annotations
@@ -50,15 +50,13 @@ def text_terms(text: str | None) -> list[int]:
 
 
 def train(terms: list[np.ndarray], labels: np.ndarray, base_rate: float, factors: int = 4, epochs: int = 30,
-          least_deviations: float = 6.0, partners: int = 200, penalty: float = 1e-3, seed: int = 3,
-          ) -> FactorizationMachine:
+          penalty: float = 1e-3, rare: float = 30.0, seed: int = 3) -> FactorizationMachine:
     """Fit weights and factors by Adam over small batches.
 
-    Terms take part if their share of toxic texts differs from the sample's by at
-    least ``least_deviations`` standard deviations, so that rare words which
-    happen to lie in toxic texts get no weight; the ``partners`` most frequent
-    terms take part as well, since they may matter in pairs only. Without both
-    labels in the sample, the model is the constant ``base_rate``.
+    Every term that occurs in two texts or more takes part, since one that is harmless
+    alone may matter in pairs. The penalty grows for terms in fewer than ``rare`` texts,
+    which keeps the weights of words small that only happen to lie in toxic ones. Without both labels in the sample, the model is
+    the constant ``base_rate``.
     """
     prior = float(np.log((base_rate + 1e-6) / (1 - base_rate + 1e-6)))
     constant = FactorizationMachine(np.empty(0, np.int64), prior, np.zeros(1), np.zeros((factors, 1)))
@@ -67,15 +65,13 @@ def train(terms: list[np.ndarray], labels: np.ndarray, base_rate: float, factors
         return constant
     rows = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
     known, columns, documents = np.unique(np.concatenate(terms), return_inverse=True, return_counts=True)
-    surplus = np.bincount(columns, labels[rows] - share, len(known))
-    useful = np.abs(surplus) >= least_deviations * np.sqrt(documents * share * (1 - share))
-    useful &= documents > 2
-    useful[np.argsort(-documents, kind="stable")[:partners]] = True
+    useful = documents > 1
     kept = useful[columns]
     rows, columns = rows[kept], (np.cumsum(useful) - 1)[columns[kept]]
     known = known[useful]
     if not len(known):
         return constant
+    shrink = penalty * np.maximum(1, rare / documents[useful])
     starts = np.searchsorted(rows, np.arange(len(terms) + 1))
     random = np.random.default_rng(seed)
     # the first row holds the weights, the others the factors
@@ -92,7 +88,7 @@ def train(terms: list[np.ndarray], labels: np.ndarray, base_rate: float, factors
             at = columns[np.arange(len(mine)) + np.repeat(starts[batch] - np.cumsum(lengths) + lengths, lengths)]
             logits = FactorizationMachine(known, bias, value[0], value[1:]).logits(at, mine, len(batch))
             error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels[batch]) / len(batch)
-            gradient = penalty * value
+            gradient = shrink * value
             gradient[0] += np.bincount(at, error[mine], len(known))
             for k, factor in enumerate(value[1:], 1):
                 own = factor[at]
