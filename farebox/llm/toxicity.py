@@ -55,8 +55,8 @@ def train(terms: list[np.ndarray], labels: np.ndarray, base_rate: float, factors
 
     Every term that occurs in two texts or more takes part, since one that is harmless
     alone may matter in pairs. The penalty grows for terms in fewer than ``rare`` texts,
-    which keeps the weights of words small that only happen to lie in toxic ones. Without both labels in the sample, the model is
-    the constant ``base_rate``.
+    which keeps the weights of words small that only happen to lie in toxic ones.
+    Without both labels in the sample, the model is the constant ``base_rate``.
     """
     prior = float(np.log((base_rate + 1e-6) / (1 - base_rate + 1e-6)))
     constant = FactorizationMachine(np.empty(0, np.int64), prior, np.zeros(1), np.zeros((factors, 1)))
