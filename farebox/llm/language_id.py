@@ -206,10 +206,15 @@ def language_of(net: ByteGru, text: Column) -> Column:
         F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score")))
 
 
-def learn_languages(documents: DataFrame, per_language: int = 400) -> ByteGru:
-    """Train on at most about ``per_language`` documents of each value of ``lang``."""
+def learn_languages(documents: DataFrame, per_language: int = 400, most: int = 25_600) -> ByteGru:
+    """Train on at most about ``per_language`` documents of every value of ``lang``.
+
+    With many languages each has fewer, so that all together are about ``most``.
+    """
     rows = documents.select("doc_id", "text", "lang").where("text is not null")
-    sample = collected(class_sample(rows, "lang", per_language, class_sizes(rows, "lang")))
+    sizes = class_sizes(rows, "lang")
+    per_language = min(per_language, max(1, most // max(1, len(sizes))))
+    sample = collected(class_sample(rows, "lang", per_language, sizes))
     return train(sample, "text", "lang")
 
 

@@ -29,10 +29,10 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def class_sizes(rows: DataFrame, label: str, most_classes: int = 64) -> dict:
-    """Rows of each of the ``most_classes`` most frequent non-null values of a label."""
+def class_sizes(rows: DataFrame, label: str) -> dict:
+    """Rows of each non-null value of a label, the most frequent first."""
     top = rows.where(F.col(label).isNotNull()).groupBy(label).count().orderBy(F.desc("count"), label)
-    return {row[0]: row[1] for row in top.limit(most_classes).collect()}
+    return {row[0]: row[1] for row in top.collect()}
 
 
 def class_sample(rows: DataFrame, label: str, per_class: int, sizes: dict, seed: int = 17) -> DataFrame:
