@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import bpe, language_id, packing, pitman_yor, quality, secrets, simhash, toxicity, vectors
+from farebox.llm import bpe, language_id, lines, packing, pitman_yor, quality, secrets, simhash, toxicity, vectors
 from farebox.llm.sampling import fold, read_table
 
 
@@ -103,3 +103,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.learn_quality(documents, labels.where(fold(F.col("doc_id"), 3) != 1))
     return quality.score_quality(documents, model, "score").select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many of them others share, and the digest of the text without those."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return lines.drop_repeated_lines(documents, least_documents=3, least_length=20).select(
+        "doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.kept", 256).alias("kept_sha256"))
