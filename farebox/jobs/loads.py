@@ -8,7 +8,6 @@ wrote them.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,16 +44,14 @@ def build_all(wh: Warehouse, inputs: P.Inputs, rules=None, fact: bool = True) ->
     """Bronze, Silver, quarantine (and the fact) for every raw period, one write job per layer.
 
     Each write is a dynamic partition overwrite, so exactly the periods
-    present are replaced. Silver and quarantine come from one persisted
+    present are replaced. Silver and quarantine come from one stored
     classification of Bronze.
     """
     wh.replace_periods(B.bronze_rows(inputs.raw), "bronze")
-    cleaned = C.classify_files(wh.read("bronze"), inputs.zones, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    cleaned = C.classify_files(wh.read("bronze"), inputs.zones, rules)
+    with wh.staged(cleaned.classified, "classified") as cleaned.classified:
         wh.replace_periods(cleaned.silver, "silver")
         wh.replace_periods(cleaned.quarantine, "quarantine")
-    finally:
-        cleaned.unpersist()
     if fact:
         wh.replace_periods(star.fact_trips(star.stage_trips(wh.read("silver"))), "fact")
 
@@ -178,12 +175,12 @@ def _period_layer_rows(wh: Warehouse, period: Period) -> DataFrame:
 
 
 def period_rerun_idempotent(spark: SparkSession, feed: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Load a period end to end twice (each run logged); return the period's rows per layer."""
+    """Run a period's whole chain twice, data tests included; return the period's rows per layer."""
     wh = new_warehouse(spark, "rerun")
     inputs = feed_inputs(spark, feed)
     build_all(wh, inputs)
     for attempt in (1, 2):
-        P.run_period(wh, inputs, period, f"rerun-{attempt}", with_marts=False)
+        P.run_period(wh, inputs, period, f"rerun-{attempt}")
     return _period_layer_rows(wh, period)
 
 

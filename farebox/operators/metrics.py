@@ -25,6 +25,25 @@ def daily_trip_metrics(fact: DataFrame, date_col: str = "pickup_date", out_col:
             .orderBy(out_col))
 
 
+# Columns averaged per day, and the name of each mean.
+DAILY_MEANS = {"fare_amount": "avg_fare", "trip_distance": "avg_trip_distance", "trip_duration_minutes": "avg_trip_duration_minutes"}
+
+
+def daily_sums(fact: DataFrame) -> DataFrame:
+    """What the daily metrics are made of, per load period and pickup date: parts that can be added up."""
+    return fact.groupBy("year", "month", "pickup_date").agg(
+        F.count(F.lit(1)).alias("trip_count"), F.sum("total_amount").alias("total_revenue"),
+        *[x for c in DAILY_MEANS for x in (F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"n_{c}"))])
+
+
+def add_daily_sums(parts: DataFrame) -> DataFrame:
+    """The daily metrics, by date, from the parts of ``daily_sums``."""
+    per_day = parts.groupBy("pickup_date").agg(
+        F.sum("trip_count").cast("long").alias("trip_count"), F.sum("total_revenue").alias("total_revenue"),
+        *[F.try_divide(F.sum(f"sum_{c}"), F.sum(f"n_{c}").cast("double")).alias(mean) for c, mean in DAILY_MEANS.items()])
+    return per_day.orderBy("pickup_date")
+
+
 def daily_metrics_silver(silver: DataFrame) -> DataFrame:
     """The same daily measures straight from Silver, keyed by ``trip_date``."""
     return daily_trip_metrics(silver.withColumn("__trip_date", F.to_date("tpep_pickup_datetime")),

@@ -8,6 +8,8 @@ query per layer and period.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,6 +83,17 @@ def reconcile_periods(bronze: DataFrame, silver: DataFrame, quarantine: DataFram
     )
 
 
+def period_freshness(bronze: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per Bronze period: its latest ingestion, its latest fact load, and whether the fact is older or absent.
+
+    ``loads`` holds (year, month, loaded_at). Bronze is read for its load times only.
+    """
+    ingested = bronze.groupBy("year", "month").agg(F.max("ingestion_timestamp").alias("bronze_ingested_at"))
+    return ingested.join(loads, ["year", "month"], "left").select(
+        "year", "month", "bronze_ingested_at", F.col("loaded_at").alias("fact_loaded_at"),
+        F.coalesce(F.col("loaded_at") < F.col("bronze_ingested_at"), F.lit(True)).alias("stale"))
+
+
 def unique_key_violations(models: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """(model, key_value, occurrences) for repeated non-null keys of each model.
 
@@ -128,24 +141,44 @@ def fare_violations(fact: DataFrame) -> DataFrame:
     return check_expression(fact, F.col("fare_amount") >= 0).select("trip_id", "year", "month", "fare_amount")
 
 
+# Not a test: trips whose pickup lies outside their file's month.
+STRAY_TRIPS = "stray_trips"
+
+
+def repeated_keys(fact: DataFrame) -> DataFrame:
+    """How many non-null ``trip_id`` values occur more than once, whatever their periods, as a test result."""
+    return check_unique(fact, "trip_id").agg(F.lit("unique_fact_trips_trip_id").alias("test_name"), F.count(F.lit(1)).alias("failures"))
+
+
+def key_fingerprint(dimensions: dict[str, DataFrame]) -> str:
+    """A text that changes when the keys of a dimension do; one small job, whatever the sizes."""
+    keys = reduce(DataFrame.unionByName, [
+        dim.select(F.lit(key).alias("name"), F.col(key).cast("string").alias("key")) for key, dim in dimensions.items()])
+    return keys.distinct().agg(F.concat_ws("-", F.count(F.lit(1)), F.sum(F.xxhash64("name", "key").cast("decimal(38,0)")))).first()[0]
+
+
 def fact_tests(fact: DataFrame, dim_location: DataFrame, dim_payment: DataFrame) -> DataFrame:
     """Failures of the fact's six data tests per period: (year, month, test_name, failures).
 
     The results of single periods add up to those of the whole fact. That holds
-    for repeated keys too: a ``trip_id`` covers the pickup time, and valid trips lie
-    in their file's month, so copies of a key share a period. One pass joins the
-    dimension key sets and counts null keys, orphaned foreign keys and negative
-    fares; another groups the keys, with partial counts per task.
+    for repeated keys too, as long as every trip lies in its file's month: a
+    ``trip_id`` covers the pickup time, so copies of a key share a period. The row
+    ``STRAY_TRIPS`` counts trips of other months, which only a load without the
+    month rule lets in; where there are any, use ``repeated_keys`` of the whole
+    fact. One pass joins the dimension key sets and counts null keys, orphaned
+    foreign keys and negative fares; another groups the keys, with partial counts
+    per task.
     """
     links = [("pickup_location_id", dim_location, "location_id"),
              ("dropoff_location_id", dim_location, "location_id"),
              ("payment_type_id", dim_payment, "payment_type_id")]
-    marked = fact.select("year", "month", "trip_id", "fare_amount", *[fk for fk, _, _ in links])
+    marked = fact.select("year", "month", "trip_id", "fare_amount", "pickup_date", *[fk for fk, _, _ in links])
     for i, (fk, dim, pk) in enumerate(links):
         keys = bounded_broadcast(dim.select(F.col(pk).alias(f"__pk{i}")).where(F.col(f"__pk{i}").isNotNull())
                                  .distinct(), remember=True)
         marked = marked.join(keys, marked[fk] == keys[f"__pk{i}"], "left")
     tests = {
+        STRAY_TRIPS: (F.year("pickup_date") != F.col("year")) | (F.month("pickup_date") != F.col("month")),
         "not_null_fact_trips_trip_id": F.col("trip_id").isNull(),
         **{f"relationships_fact_trips_{fk}": F.col(fk).isNotNull() & F.col(f"__pk{i}").isNull()
            for i, (fk, _, _) in enumerate(links)},

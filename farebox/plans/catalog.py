@@ -23,6 +23,11 @@ def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _location(wh: Warehouse, qualified: str) -> str:
+    rows = wh.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'")
+    return rows.first()["data_type"]
+
+
 def register_tables(wh: Warehouse, database: str | None = None) -> dict[str, str]:
     """Create (if absent) and refresh the layer names; returns name -> qualified name."""
     spark = wh.spark
@@ -31,9 +36,12 @@ def register_tables(wh: Warehouse, database: str | None = None) -> dict[str, str
     prefix = f"`{database}`." if database else ""
     out = {}
     for name, (table, schema) in LAYER_NAMES.items():
-        qualified = f"{prefix}`{name}`"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl(schema)}) USING parquet "
-                  f"PARTITIONED BY (year, month) LOCATION '{wh.path(table)}'")
+        qualified, path = f"{prefix}`{name}`", wh.path(table)
+        create = f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl(schema)}) USING parquet PARTITIONED BY (year, month) LOCATION '{path}'"
+        spark.sql(create)
+        if _location(wh, qualified).rpartition("/")[2] != path.rpartition("/")[2]:  # the table was replaced as a whole
+            spark.sql(f"DROP TABLE {qualified}")
+            spark.sql(create)
         out[name] = qualified
     runs = f"{prefix}`pipeline_runs`"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {runs} ({_ddl(S.RUN_LOG_SCHEMA)}) USING parquet "

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,18 +58,16 @@ def key_collisions(silver: DataFrame) -> DataFrame:
 def clean_period(wh: Warehouse, zones: DataFrame, period: Period, rules: list[Rule] | None = None) -> CleanReport:
     """Clean the Bronze rows of ``period`` into Silver and quarantine, replacing both periods.
 
-    The classified frame is persisted once and feeds both writes, so Bronze
-    is read and deduplicated a single time. Tables stored in an outdated
-    layout are first rebuilt for all periods.
+    The classified rows are stored once and feed both writes, so Bronze is
+    read and deduplicated a single time. Tables stored in an outdated layout
+    are first rebuilt for all periods.
     """
     if needs_rebuild(wh):
-        rebuild_silver(wh, zones)
-    cleaned = C.classify_files(wh.read("bronze", period), zones, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+        rebuild_silver(wh, zones, rules)
+    cleaned = C.classify_files(wh.read("bronze", period), zones, rules)
+    with wh.staged(cleaned.classified, "classified") as cleaned.classified:
         valid = wh.replace_period(cleaned.silver, "silver", period)
         rejected = wh.replace_period(cleaned.quarantine, "quarantine", period)
-    finally:
-        cleaned.unpersist()
     return CleanReport(period, valid, rejected, key_collisions(wh.read("silver", period)))
 
 
@@ -149,7 +146,7 @@ def stored_columns(wh: Warehouse, table: str) -> list[str]:
 
     One is enough: a table is only ever rebuilt whole, so its files share a layout.
     """
-    if not wh.exists(table):
+    if not wh.period_folders(table):
         return []
     return wh.spark.read.parquet(wh.path(table)).columns
 
@@ -164,18 +161,15 @@ def needs_rebuild(wh: Warehouse) -> bool:
 def rebuild_silver(wh: Warehouse, zones: DataFrame, rules: list[Rule] | None = None) -> list[Period]:
     """Rewrite Silver and quarantine from every Bronze period in the current schema.
 
-    Periods are cleaned in one plan and written with a dynamic overwrite of
-    a freshly staged result, so a period only present in the old Silver is
-    dropped, and no period Bronze holds is lost.
+    Periods are cleaned in one plan. Each table is then replaced as a whole, so
+    a period only present in the old Silver is dropped and no period Bronze
+    holds is lost. A run killed at any point leaves each table as it was or
+    complete, and the next run finds the outdated one and rebuilds again.
     """
-    cleaned = C.classify_files(wh.read("bronze"), zones, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        silver = wh.stage(cleaned.silver, "rebuild-silver")
-        quarantine = wh.stage(cleaned.quarantine, "rebuild-quarantine")
-    finally:
-        cleaned.unpersist()
-    silver.write.mode("overwrite").partitionBy("year", "month").parquet(wh.path("silver"))
-    quarantine.write.mode("overwrite").partitionBy("year", "month").parquet(wh.path("quarantine"))
+    cleaned = C.classify_files(wh.read("bronze"), zones, rules)
+    with wh.staged(cleaned.classified, "classified") as cleaned.classified:
+        wh.replace_table(cleaned.silver, "silver")
+        wh.replace_table(cleaned.quarantine, "quarantine")
     return [(r["year"], r["month"]) for r in wh.periods("bronze").orderBy("year", "month").collect()]
 
 

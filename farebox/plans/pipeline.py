@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
@@ -50,41 +51,54 @@ class Inputs:
     rules: list[Rule] = field(default_factory=standard_rules)
 
 
-def results_by_period(wh: Warehouse, table: str, period: Period, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def results_by_period(wh: Warehouse, table: str, build: Callable[[DataFrame], DataFrame], depends: str = "") -> DataFrame:
     """Bring a table of results per period in line with the stored fact, and return it.
 
-    ``build`` sees the fact's rows of the loaded ``period`` and of any period that
-    the table lacks, so a monthly run costs in proportion to its month. Results
-    of periods that left the fact go.
+    Every result is kept with the version of the fact's period it was made from,
+    and with ``depends``, which names the state of anything else it rests on.
+    ``build`` sees the fact's rows of those periods whose result is missing or was
+    made from something else, whichever run changed it and however that run ended.
+    A monthly run so costs in proportion to its month. Results of periods that left
+    the fact go.
     """
-    held = {tuple(r) for r in wh.periods("fact").collect()}
-    known = {tuple(r) for r in wh.periods(table).collect()} if wh.exists(table) else set()
-    for gone in known - held:
-        wh.clear_period(table, gone)
-    todo = [period_filter("year", "month", p) for p in sorted(held - known | held & {period})]
-    built = build(wh.read("fact").where(reduce(Column.__or__, todo, F.lit(False))))
+    versions = wh.versions("fact")
+    # a period stored by other means has no version, so its result never counts as current
+    wanted = {p: f"{versions.get(p, uuid.uuid4().hex)}/{depends}" for p in wh.period_folders("fact")}
+
+    def kept() -> dict[Period, str]:
+        if not wh.exists(table):
+            return {}
+        return {(r["year"], r["month"]): r["made_from"] for r in wh.read(table).select("year", "month", "made_from").distinct().collect()}
+
+    before = kept()
+    todo = [p for p, source in wanted.items() if before.get(p) != source]
+    sources = F.create_map(*[F.lit(x) for (y, m), source in wanted.items() for x in (y * 100 + m, source)]) if wanted else F.lit(None)
+    built = build(wh.read("fact").where(reduce(Column.__or__, [period_filter("year", "month", p) for p in todo], F.lit(False))))
     if todo:
-        wh.replace_periods(built, table)
+        wh.replace_periods(built.withColumn("made_from", sources[F.col("year") * 100 + F.col("month")]), table)
+    now = kept()
+    for outdated in (p for p in now if now[p] != wanted.get(p)):
+        wh.clear_period(table, outdated)
     return wh.read(table, schema=built.schema)
 
 
-def build_marts(wh: Warehouse, spark: SparkSession, inputs: Inputs, period: Period) -> int:
+def build_marts(wh: Warehouse, spark: SparkSession, inputs: Inputs) -> int:
     """Rebuild the dimensions and bring the daily metrics up to date; returns the table's daily rows."""
     wh.overwrite(star.dim_location(inputs.zones), "dim_location")
     wh.overwrite(star.dim_payment_type(inputs.payment_types), "dim_payment_type")
     wh.overwrite(star.dim_date(star.date_spine(spark), inputs.holidays), "dim_date")
+    wh.overwrite(M.add_daily_sums(results_by_period(wh, "daily_sums", M.daily_sums)), "daily_trip_metrics")
+    return spark.read.parquet(wh.path("daily_trip_metrics")).count()
 
-    def daily(fact: DataFrame) -> DataFrame:
-        # valid trips lie in their file's month, so a day belongs to one period
-        return M.daily_trip_metrics(fact).withColumns({"year": F.year("pickup_date"), "month": F.month("pickup_date")})
 
-    return results_by_period(wh, "daily_trip_metrics", period, daily).count()
-
-
-def data_tests(wh: Warehouse, period: Period) -> DataFrame:
-    """The ten tests over the stored fact and dimensions; only ``period`` and untested periods are read."""
+def data_tests(wh: Warehouse) -> DataFrame:
+    """The ten tests over the stored fact and dimensions; only periods that changed since their last test are read."""
     location, date, payment = (wh.spark.read.parquet(wh.path(t)) for t in ("dim_location", "dim_date", "dim_payment_type"))
-    results = results_by_period(wh, "fact_tests", period, lambda fact: Q.fact_tests(fact, location, payment))
+    keys = Q.key_fingerprint({"location_id": location, "payment_type_id": payment})
+    results = results_by_period(wh, "fact_tests", lambda fact: Q.fact_tests(fact, location, payment), keys) \
+        .select("test_name", "failures")
+    if not results.where((F.col("test_name") == Q.STRAY_TRIPS) & (F.col("failures") > 0)).isEmpty():
+        results = results.where("test_name != 'unique_fact_trips_trip_id'").unionByName(Q.repeated_keys(wh.read("fact")))
     return Q.star_schema_tests(results, location, date)
 
 
@@ -98,7 +112,8 @@ def run_period(wh: Warehouse, inputs: Inputs, period: Period, run_id: str,
     """Run the monthly chain for one period; returns (step, status, rows) per step.
 
     ``stop_after`` names a step after which the run stops as if killed, to
-    exercise restarts; the steps after it are not run and not reported.
+    exercise restarts; the steps after it are not run and not reported. Without
+    marts there are no data tests either, so the run isn't logged as a success.
     """
     spark = wh.spark
     started = time.monotonic()
@@ -107,7 +122,7 @@ def run_period(wh: Warehouse, inputs: Inputs, period: Period, run_id: str,
     def stop_here(step: str) -> bool:
         return stop_after == step
 
-    steps = list(STEPS) if with_marts else ["bronze", "silver", "gate", "fact", "run_log"]
+    steps = list(STEPS) if with_marts else ["bronze", "silver", "gate", "fact"]
     try:
         for step in steps:
             if step == "bronze":
@@ -121,9 +136,10 @@ def run_period(wh: Warehouse, inputs: Inputs, period: Period, run_id: str,
             elif step == "fact":
                 rows = L.load_fact_period(wh, period)
             elif step == "marts":
-                rows = build_marts(wh, spark, inputs, period)
+                rows = build_marts(wh, spark, inputs)
             elif step == "data_tests":
-                failures = sum(r["failures"] for r in data_tests(wh, period).collect())
+                wh.overwrite(data_tests(wh), "data_test_results")
+                failures = spark.read.parquet(wh.path("data_test_results")).agg(F.sum("failures")).first()[0]
                 if failures:
                     report.append((step, "failed", failures))
                     raise StepFailed(step)
@@ -165,7 +181,7 @@ def replay_requests(wh: Warehouse, inputs: Inputs, requests: DataFrame,
 
     A load with a period runs the chain for it; a load without one runs it for
     every period with raw rows and no fact rows, oldest first; a delete
-    removes the period from the four layers. Attempts that ended ``failed`` or
+    removes the period from the four layers, or from the first if it was stopped. Attempts that ended ``failed`` or
     ``killed`` are replayed as runs stopped part way (after the step named in
     ``stop_steps`` for that state); their retries then run in full. The run
     list is a handful of control rows, so it is read on the driver.
@@ -176,7 +192,7 @@ def replay_requests(wh: Warehouse, inputs: Inputs, requests: DataFrame,
         state = attempt["attempt_state"]
         stop = stop_steps.get(state)
         if attempt["action"] == "delete":
-            L.delete_period(wh, (attempt["requested_year"], attempt["requested_month"]))
+            L.delete_period(wh, (attempt["requested_year"], attempt["requested_month"]), L.LAYERS if stop is None else L.LAYERS[:1])
             log.append({"run_id": attempt["run_id"], "period": (attempt["requested_year"],
                                                                  attempt["requested_month"]), "state": state})
             continue

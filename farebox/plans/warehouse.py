@@ -21,11 +21,21 @@ input.
 
 Reads use the layer's explicit schema. Columns missing from older files read
 as null, which is how a table takes a column that newer sources add.
+
+A table can also be replaced as a whole, beside its old rows: ``replace_table``
+writes a new folder and then a marker that makes it the table's current one.
+Until the marker exists, readers see the old rows and an unfinished folder counts
+for nothing.
+
+Writes of the fact's periods are recorded (``plans.ledger``), so results that
+were computed from them are known to be out of date.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,7 +43,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox import schemas as S
-from farebox.session import new_run_dir, path_exists
+from farebox.plans import ledger
+from farebox.session import child_names, create_file, new_run_dir, path_exists, remove_folder
+
+# Tables whose writes are recorded per period.
+RECORDED = ("fact",)
 
 Period = tuple[int, int]
 
@@ -54,7 +68,9 @@ class Warehouse:
     root: str
 
     def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+        """The folder that holds the table's current rows."""
+        markers = child_names(self.spark, f"{self.root.rstrip('/')}/_current/{table}")
+        return f"{self.root.rstrip('/')}/{max(markers).partition('=')[2] if markers else table}"
 
     def period_path(self, table: str, period: Period) -> str:
         return f"{self.path(table)}/year={int(period[0])}/month={int(period[1])}"
@@ -86,6 +102,15 @@ class Warehouse:
         """Distinct (year, month) with at least one row."""
         return self.read(table).select("year", "month").distinct()
 
+    def period_folders(self, table: str) -> list[Period]:
+        """Periods that have a folder, found without opening a file; some may hold no rows."""
+        return self._folders_in(self.path(table))
+
+    def _folders_in(self, path: str) -> list[Period]:
+        return sorted((int(y.partition("=")[2]), int(m.partition("=")[2]))
+                      for y in child_names(self.spark, path) if y.startswith("year=")
+                      for m in child_names(self.spark, f"{path}/{y}") if m.startswith("month="))
+
     def stage(self, df: DataFrame, label: str = "staged") -> DataFrame:
         """Write ``df`` to a fresh staging folder and read it back, cutting its lineage.
 
@@ -96,7 +121,34 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def replace_period(self, df: DataFrame, table: str, period: Period, reads_target: bool = False) -> int:
+    def _record(self, table: str, periods: list[Period], load_id: str, complete: bool, action: str = "load") -> None:
+        if table in RECORDED:
+            ledger.record(self.spark, self.root.rstrip("/"), table, periods, load_id, action, complete)
+
+    def versions(self, table: str) -> dict[Period, int]:
+        """A number for each recorded period that grows with every write."""
+        return ledger.versions(self.spark, self.root.rstrip("/"), table)
+
+    def latest_loads(self, table: str) -> DataFrame:
+        """(year, month, loaded_at) of each recorded period's latest load."""
+        return ledger.latest_loads(self.spark, self.root.rstrip("/"), table)
+
+    @contextmanager
+    def staged(self, df: DataFrame, label: str) -> Iterator[DataFrame]:
+        """``df`` stored in a staging folder that is removed when the block ends.
+
+        For a frame that several writes read: stored rows are computed once and
+        survive the loss of executors.
+        """
+        path = new_run_dir(self.spark, label)
+        df.write.parquet(path)
+        try:
+            yield self.spark.read.schema(df.schema).parquet(path)
+        finally:
+            remove_folder(self.spark, path)
+
+    def replace_period(self, df: DataFrame, table: str, period: Period, reads_target: bool = False,
+                       action: str = "load") -> int:
         """Make the rows of ``df`` in ``period`` the whole content of that period.
 
         Returns the rows written, counted while writing. A row of another
@@ -113,15 +165,26 @@ class Warehouse:
             .observe(seen, F.count(F.lit(1)).alias("rows"))
         if reads_target:
             rows = self.stage(rows, f"stage-{table}")
-        self.replace_periods(rows, table)
+        load_id = uuid.uuid4().hex
+        self._record(table, [(year, month)], load_id, False, action)
+        self._overwrite_periods(rows, table)
         written = int(seen.get["rows"])
         if not written:  # a write without rows names no period to replace
             empty = self.spark.createDataFrame([], rows.drop("year", "month").schema)
             empty.write.mode("overwrite").parquet(self.period_path(table, period))
+        self._record(table, [(year, month)], load_id, True, action)
         return written
 
     def replace_periods(self, df: DataFrame, table: str) -> None:
         """Overwrite every period present in ``df``; periods absent from it are kept."""
+        load_id, present = uuid.uuid4().hex, []
+        if table in RECORDED:
+            present = [(r["year"], r["month"]) for r in df.select("year", "month").distinct().collect()]
+        self._record(table, present, load_id, False)
+        self._overwrite_periods(df, table)
+        self._record(table, present, load_id, True)
+
+    def _overwrite_periods(self, df: DataFrame, table: str) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month").parquet(self.path(table)))
 
@@ -129,7 +192,24 @@ class Warehouse:
         """Leave ``table`` with no rows for ``period`` (a replace with an empty frame)."""
         schema = self.schema_of(table) or self.read(table).schema
         empty = self.spark.createDataFrame([], schema)
-        self.replace_period(empty, table, period)
+        self.replace_period(empty, table, period, action="delete")
+
+    def replace_table(self, df: DataFrame, table: str) -> None:
+        """Make ``df`` the whole content of a table with periods, at once and whatever its old layout.
+
+        The rows go to a new folder. The marker written last makes it current, so a
+        write that is killed changes nothing, and one that succeeds leaves no old row.
+        ``df`` may read the table.
+        """
+        root = self.root.rstrip("/")
+        markers = child_names(self.spark, f"{root}/_current/{table}")
+        number = int(max(markers).partition("=")[0]) + 1 if markers else 1
+        folder, load_id = f"{table}-{uuid.uuid4().hex[:12]}", uuid.uuid4().hex
+        df.write.partitionBy("year", "month").parquet(f"{root}/{folder}")
+        periods = sorted({*self.period_folders(table), *self._folders_in(f"{root}/{folder}")})
+        self._record(table, periods, load_id, False)
+        create_file(self.spark, f"{root}/_current/{table}/{number:06d}={folder}")
+        self._record(table, periods, load_id, True)
 
     def overwrite(self, df: DataFrame, table: str) -> None:
         """Fully rebuild an unpartitioned table (dimensions, daily metrics, cluster labels)."""

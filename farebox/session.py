@@ -61,10 +61,34 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, in whatever store its path names."""
+def _place(spark: SparkSession, path: str) -> tuple:
+    """A path and its file system, in whatever store the path names."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    place, store = _place(spark, path)
+    return store.exists(place)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    place, store = _place(spark, path)
+    return [child.getPath().getName() for child in store.listStatus(place)] if store.exists(place) else []
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it exists."""
+    place, store = _place(spark, path)
+    store.create(place, False).close()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling code made itself."""
+    place, store = _place(spark, path)
+    store.delete(place, True)
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

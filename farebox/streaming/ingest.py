@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 from farebox import schemas as S
 from farebox.operators import bronze as B
 from farebox.operators import clean as C
+from farebox.operators import metrics as M
 from farebox.operators import star
 from farebox.functions.joins import bounded_broadcast
 from farebox.plans.warehouse import Warehouse
@@ -155,7 +156,7 @@ def _process_batch(wh: Warehouse, zones: DataFrame, batch: DataFrame, batch_id:
         outputs = {
             "silver_batches": silver.select(*S.SILVER_COLUMNS, "row_hash"),
             "quarantine_batches": classified.where(~valid).select(*S.QUARANTINE_COLUMNS, "row_hash"),
-            "daily_partials": _daily_partials(silver),
+            "daily_partials": M.daily_sums(star.fact_trips(star.stage_trips(silver.select(*S.SILVER_COLUMNS)))),
         }
         for table, rows in outputs.items():
             (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -165,15 +166,6 @@ def _process_batch(wh: Warehouse, zones: DataFrame, batch: DataFrame, batch_id:
         unique.unpersist()
 
 
-def _daily_partials(silver: DataFrame) -> DataFrame:
-    """Per pickup date: row count and the sums and counts behind each mean."""
-    fact = star.fact_trips(star.stage_trips(silver.select(*S.SILVER_COLUMNS)))
-    return fact.groupBy("year", "month", "pickup_date").agg(
-        F.count(F.lit(1)).alias("trip_count"), F.sum("total_amount").alias("total_revenue"),
-        *[x for c in ("fare_amount", "trip_distance", "trip_duration_minutes")
-          for x in (F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"n_{c}"))])
-
-
 def daily_metrics_stream(raw: DataFrame, zones: DataFrame, wh: Warehouse, checkpoint: str) -> None:
     """Process every row of the stream that has arrived and bring the daily metrics up to date."""
     query = (raw.writeStream
@@ -184,13 +176,4 @@ def daily_metrics_stream(raw: DataFrame, zones: DataFrame, wh: Warehouse, checkp
 
 def read_daily_metrics(wh: Warehouse) -> DataFrame:
     """Daily metrics over every batch processed so far, by date (one row per day)."""
-    partials = wh.spark.read.parquet(wh.path("daily_partials"))
-    per_day = partials.groupBy("pickup_date").agg(
-        F.sum("trip_count").cast("long").alias("trip_count"), F.sum("total_revenue").alias("total_revenue"),
-        *[x for c in ("fare_amount", "trip_distance", "trip_duration_minutes")
-          for x in (F.sum(f"sum_{c}").alias(f"sum_{c}"), F.sum(f"n_{c}").alias(f"n_{c}"))])
-    return per_day.select(
-        "pickup_date", "trip_count", "total_revenue",
-        *[F.try_divide(F.col(f"sum_{c}"), F.col(f"n_{c}").cast("double")).alias(out)
-          for c, out in (("fare_amount", "avg_fare"), ("trip_distance", "avg_trip_distance"),
-                         ("trip_duration_minutes", "avg_trip_duration_minutes"))]).orderBy("pickup_date")
+    return M.add_daily_sums(wh.spark.read.parquet(wh.path("daily_partials")))

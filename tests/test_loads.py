@@ -4,8 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.jobs import loads, quality
+from farebox.operators import clean as C
+from farebox.operators import metrics as M
+from farebox.operators import quality as Q
 from farebox.plans import loads as L
 from farebox.plans import pipeline as P
+from farebox.plans import warehouse
 from farebox.plans.layers import FeedLayers, StoredLayers
 from tests.conftest import feed
 from tests.compare import same_rows
@@ -125,13 +129,107 @@ def test_monthly_results_follow_the_fact_and_read_only_what_changed(spark, loade
     seen = []
 
     def rows(fact):
-        seen.append(fact.select("year", "month").distinct().count())
+        seen.append(sorted(tuple(p) for p in fact.select("year", "month").distinct().collect()))
         return fact.groupBy("year", "month").count()
 
-    total = loaded.read("fact").count()
+    total, every = loaded.read("fact").count(), loaded.period_folders("fact")
+    for change in (None, None, (2026, 2)):
+        if change:
+            L.load_fact_period(loaded, change)
+        assert P.results_by_period(loaded, "row_counts", rows).agg(F.sum("count")).first()[0] == total
+    P.results_by_period(loaded, "row_counts", rows, "other keys")
+    assert seen == [every, [], [(2026, 2)], every]
+
+
+def test_tests_and_metrics_notice_what_other_runs_changed(spark, layers):
+    wh, inputs = loads.new_warehouse(spark, "changes"), loads.feed_inputs(spark, feed(SCALE))
+    loads.build_all(wh, inputs)
+
+    def agree():
+        """The results kept by period equal those of the whole tables; returns the failures by test."""
+        P.build_marts(wh, spark, inputs)
+        fact, location, date, payment = wh.read("fact"), *(spark.read.parquet(wh.path(f"dim_{d}")) for d in ("location", "date", "payment_type"))
+        anew = Q.fact_tests(fact, location, payment).where("test_name not like 'unique%'").select("test_name", "failures")
+        found = {r["test_name"]: r["failures"] for r in P.data_tests(wh).collect()}
+        assert found == {r["test_name"]: r["failures"] for r in Q.star_schema_tests(
+            anew.unionByName(Q.repeated_keys(fact)), location, date).collect()}
+        ok, why = same_rows(*[[tuple(r) for r in t.collect()] for t in (
+            spark.read.parquet(wh.path("daily_trip_metrics")), M.daily_trip_metrics(fact))])
+        assert ok, why
+        return found
+
+    negative, orphans = "expression_fact_trips_fare_amount_nonnegative", "relationships_fact_trips_payment_type_id"
+    before = agree()
+    wh.replace_period(wh.read("fact", (2025, 11)).withColumn("fare_amount", F.lit(-1.0)), "fact", (2025, 11), reads_target=True)
+    changed = wh.read("fact", (2025, 11)).count()
+    assert agree()[negative] == before[negative] + changed
+    inputs.payment_types = inputs.payment_types.where("payment_type_id != 2")
+    assert agree()[orphans] == before[orphans] + wh.read("fact").where("payment_type_id = 2").count() > before[orphans]
+    # a period whose trips belong to another one, as a load without the month rule gives: keys repeat across periods
+    moved = wh.read("fact", (2025, 12)).withColumns({"year": F.lit(2025), "month": F.lit(11)})
+    wh.replace_period(moved, "fact", (2025, 11), reads_target=True)
+    assert agree()["unique_fact_trips_trip_id"] > before["unique_fact_trips_trip_id"]
+    L.delete_period(wh, (2025, 11))
+    agree()
+
+
+def test_only_runs_with_passing_tests_are_logged(spark):
+    period, inputs = (2026, 1), loads.feed_inputs(spark, feed(SCALE))
+    once = C.dedupe_business(inputs.raw.where("payment_type != 9 and fare_amount >= 0"), ignore=("source_file", "payment_type", "export_format"))
+    for raw, logged in ((once, 1), (once.withColumn("payment_type", F.lit(9).cast("long")), 0)):
+        wh = loads.new_warehouse(spark, "log")
+        P.run_period(wh, P.Inputs(raw, inputs.zones, inputs.payment_types, inputs.holidays), period, "short", with_marts=False)
+        assert wh.read("pipeline_runs").count() == 0
+        P.run_period(wh, P.Inputs(raw, inputs.zones, inputs.payment_types, inputs.holidays), period, "whole")
+        assert wh.read("fact").count() > 0 and wh.read("pipeline_runs").count() == logged
+
+
+def test_fact_periods_older_than_their_bronze_are_stale(spark):
+    wh, inputs = loads.new_warehouse(spark, "freshness"), loads.feed_inputs(spark, feed(SCALE))
+    stale = lambda: {r["month"]: r["stale"] for r in Q.period_freshness(wh.read("bronze"), wh.latest_loads("fact")).collect()}
+    for month in (1, 2):
+        L.ingest_bronze(wh, inputs.raw, (2026, month))
+    assert stale() == {1: True, 2: True}
+    L.load_fact_period(wh, (2026, 1))  # from an empty Silver: a load all the same
+    assert stale() == {1: False, 2: True}
+    L.delete_period(wh, (2026, 1), ("fact",))
+    assert stale() == {1: True, 2: True}
+    L.clean_period(wh, inputs.zones, (2026, 2))
+    L.load_fact_period(wh, (2026, 2))
+    assert stale() == {1: True, 2: False}
+    L.ingest_bronze(wh, inputs.raw, (2026, 2))
+    assert stale() == {1: True, 2: True}
+
+
+@pytest.mark.parametrize("killed_at", ["silver-files", "silver", "quarantine-files", "quarantine"])
+def test_a_killed_migration_is_made_good_by_the_next_load(spark, layers, killed_at, monkeypatch):
+    wh, inputs = loads.new_warehouse(spark, "migration"), loads.feed_inputs(spark, feed(SCALE))
+    loads.build_all(wh, inputs, fact=False)
+    old = {}
+    for table, column in (("silver", "trip_key"), ("quarantine", "failure_reasons")):
+        rows = wh.stage(wh.read(table).drop(column), "old")
+        rows.write.mode("overwrite").partitionBy("year", "month").parquet(wh.path(table))
+        old[table] = rows.count()
+
+    def killed(session, path):
+        if f"/{killed_at.partition('-')[0]}/" in path:
+            if not killed_at.endswith("files"):
+                create(session, path)
+            raise KeyboardInterrupt
+        create(session, path)
+
+    create = warehouse.create_file
+    monkeypatch.setattr(warehouse, "create_file", killed)
+    with pytest.raises(KeyboardInterrupt):
+        L.clean_period(wh, inputs.zones, (2026, 1))
+    assert {table: wh.read(table).count() for table in old} == old
+    monkeypatch.undo()
+    L.clean_period(wh, inputs.zones, (2026, 1))
     for _ in range(2):
-        assert P.results_by_period(loaded, "row_counts", (2026, 2), rows).agg(F.sum("count")).first()[0] == total
-    assert seen == [loaded.periods("fact").count(), 1]
+        assert not L.needs_rebuild(wh)
+        assert same_multiset(wh.read("silver"), layers.silver, drop=("ingestion_timestamp", "source_file"))
+        assert same_multiset(wh.read("quarantine"), layers.quarantine, drop=("ingestion_timestamp", "source_file"))
+        L.clean_period(wh, inputs.zones, (2026, 3))
 
 
 def test_a_reload_replaces_stale_and_absent_fact_rows(spark, loaded, layers):
