@@ -39,3 +39,14 @@ def trip_key(df: DataFrame, columns: list[str], sep: str = "|") -> Column:
 def surrogate_key(df: DataFrame, columns: list[str], sep: str = "-") -> Column:
     """MD5 (lowercase hex) of the key columns joined by ``sep``; a null is written as a sentinel."""
     return F.md5(F.concat_ws(sep, *[F.coalesce(t, F.lit(SURROGATE_NULL)) for t in _texts(df, columns)]))
+
+
+def row_hash(df: DataFrame, columns: list[str]) -> Column:
+    """128 bits of hash over whole rows: equal for rows that grouping would treat as equal (null as null, NaN as NaN).
+
+    Hashing skips nulls, so which values are null is hashed as well. It is far shorter
+    than a trip, which keeps comparisons of whole tables cheap to shuffle.
+    """
+    values = [F.col(c) for c in columns]
+    nulls = [v.isNull() for v in values]
+    return F.struct(F.xxhash64(*values, *nulls).alias("first"), F.xxhash64(F.lit("second"), *nulls, *values).alias("second"))

@@ -8,9 +8,12 @@ wrote them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox import schemas as S
 from farebox.functions.rules import insert_after, max_distance, standard_rules
 from farebox.operators import bronze as B
 from farebox.operators import clean as C
@@ -22,6 +25,7 @@ from farebox.plans.catalog import register_tables
 from farebox.plans.warehouse import Period, Warehouse
 from farebox.session import new_run_dir
 from farebox.sources import feeds
+from farebox.sources.landing import scan_raw
 
 DEFAULT_PERIOD: Period = (2026, 1)
 
@@ -56,6 +60,23 @@ def build_all(wh: Warehouse, inputs: P.Inputs, rules=None, fact: bool = True) ->
         wh.replace_periods(star.fact_trips(star.stage_trips(wh.read("silver"))), "fact")
 
 
+def first_load(wh: Warehouse, roots: dict[str, str], zones_csv: str, later: list[Period] | None = None) -> None:
+    """Fill an empty warehouse from landed export files and the zone lookup as CSV.
+
+    ``roots`` names the landing root of each export format. All periods that have
+    landed go through every layer together. Periods in ``later`` are then loaded one
+    by one, as each month's load does; one without files stays empty.
+    """
+    zones = feeds.read_csv_lookup(wh.spark, zones_csv, S.ZONES_SCHEMA)
+    wh.overwrite(star.dim_location(zones), "dim_location")
+    raw = reduce(DataFrame.unionByName, [scan_raw(wh.spark, root, export_format) for export_format, root in roots.items()])
+    build_all(wh, P.Inputs(raw, zones))
+    for period in later or []:
+        L.ingest_landed(wh, roots, period)
+        L.clean_period(wh, zones, period)
+        L.load_fact_period(wh, period)
+
+
 def bronze_ingest_period(spark: SparkSession, feed: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Land one period in Bronze (replacing only it) and return its stored rows.
 

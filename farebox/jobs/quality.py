@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from farebox.functions.rules import standard_rules
 from farebox.operators import bronze as B
 from farebox.operators import quality as Q
+from farebox.operators.audit import column_profile, repeat_sources
 from farebox.jobs.loads import build_all, feed_inputs, new_warehouse
+from farebox.plans.checks import publish_fact
 from farebox.plans.layers import FeedLayers, StoredLayers
 from farebox.plans.loads import key_collisions
 
@@ -155,3 +157,20 @@ def rule_failure_counts(spark: SparkSession, feed: str) -> DataFrame:
     from farebox.operators.clean import rule_false_counts as counts
     layers = _layers(spark, feed)
     return counts(layers.bronze, layers.zones, standard_rules())
+
+
+def quarantine_repeat_sources(spark: SparkSession, feed: str) -> DataFrame:
+    """Pairs of export files of a period that hold the same rows, to find exports that were sent again."""
+    return repeat_sources(_layers(spark, feed).bronze)
+
+
+def bronze_column_profile(spark: SparkSession, feed: str) -> DataFrame:
+    """Nulls, NaNs and range of every export column per period, to see when an export changes."""
+    return column_profile(_layers(spark, feed).bronze)
+
+
+def publish_tested_fact(spark: SparkSession, feed: str) -> DataFrame:
+    """Publish the stored fact without the rows that fail its data tests; every row with the tests it fails."""
+    layers = _stored(spark, feed)
+    rows = publish_fact(layers.warehouse, layers.fact, layers.dim_location, layers.dim_date, layers.dim_payment_type)
+    return rows.select("trip_id", "year", "month", "payment_type_id", "fare_amount", "total_amount", "failed_tests")

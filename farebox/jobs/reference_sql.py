@@ -447,6 +447,66 @@ FROM fact f LEFT JOIN payment_types p ON f.payment_type_id = p.payment_type_id
 GROUP BY f.year, f.month, f.payment_type_id, p.payment_type_description
 """
 
+QUARANTINE_REPEAT_SOURCES = LAYERS + """,
+sets AS (SELECT * EXCLUDE (source_file), list(source_file) AS files FROM bronze GROUP BY ALL),
+numbered AS (SELECT row_number() OVER () AS id, year, month, files FROM sets),
+held AS (SELECT id, year, month, file, count(*) AS copies
+         FROM (SELECT id, year, month, unnest(files) AS file FROM numbered) GROUP BY ALL),
+sizes AS (SELECT year, month, file, count(*) AS file_rows FROM held GROUP BY ALL),
+pairs AS (SELECT a.year, a.month, a.file AS first_file, b.file AS second_file, count(*) AS repeated_rows
+          FROM held a JOIN held b ON a.id = b.id AND (a.file < b.file OR (a.file = b.file AND a.copies > 1)) GROUP BY ALL)
+SELECT p.*, a.file_rows AS first_file_rows, b.file_rows AS second_file_rows
+FROM pairs p JOIN sizes a ON (a.year, a.month, a.file) = (p.year, p.month, p.first_file)
+JOIN sizes b ON (b.year, b.month, b.file) = (p.year, p.month, p.second_file)
+"""
+
+_PROFILED = [("VendorID", 1), ("tpep_pickup_datetime", 0), ("tpep_dropoff_datetime", 0), ("passenger_count", 1), ("trip_distance", 2),
+             ("RatecodeID", 1), ("store_and_fwd_flag", 0), ("PULocationID", 1), ("DOLocationID", 1), ("payment_type", 1),
+             *[(c, 2) for c in ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+                                "total_amount", "congestion_surcharge", "Airport_fee", "cbd_congestion_fee")]]
+
+
+def _profile(column: str, kind: int) -> str:
+    """One column's profile; kind 0 is neither counted for NaN nor ranged, 1 is whole numbers, 2 doubles."""
+    nan = f"CAST({column} AS VARCHAR) = 'nan'" if kind == 2 else "false"
+    number = f"CASE WHEN NOT ({nan}) THEN {column} END" if kind else "NULL"
+    return (f"SELECT year, month, '{column}' AS column_name, count(*) AS bronze_rows, count(*) - count({column}) AS null_rows, "
+            f"count(*) FILTER ({nan}) AS nan_rows, CAST(min({number}) AS DOUBLE) AS min_value, "
+            f"CAST(max({number}) AS DOUBLE) AS max_value FROM bronze GROUP BY year, month")
+
+
+BRONZE_COLUMN_PROFILE = LAYERS + " UNION ALL ".join(_profile(*c) for c in _PROFILED)
+
+ZONE_TRAVEL_TIMES = LAYERS + """
+SELECT pickup_location_id, dropoff_location_id, pickup_hour, count(*) AS trips,
+       quantile_cont(trip_duration_minutes, 0.5) AS median_minutes, quantile_cont(trip_duration_minutes, 0.9) AS p90_minutes
+FROM fact GROUP BY ALL
+"""
+
+ZONE_HOUR_DEMAND = LAYERS + """,
+hours AS (SELECT unnest(generate_series(date_trunc('hour', min(pickup_datetime)), date_trunc('hour', max(pickup_datetime)),
+                                        INTERVAL 1 HOUR)) AS hour_start FROM fact),
+picked AS (SELECT pickup_location_id AS location_id, date_trunc('hour', pickup_datetime) AS hour_start, count(*) AS n
+           FROM fact GROUP BY ALL),
+grid AS (SELECT z.location_id, h.hour_start, coalesce(p.n, 0) AS trips
+         FROM (SELECT DISTINCT location_id FROM picked) z CROSS JOIN hours h LEFT JOIN picked p USING (location_id, hour_start))
+SELECT location_id, hour_start, trips,
+       (lag(trips, 168) OVER w + lag(trips, 336) OVER w + lag(trips, 504) OVER w + lag(trips, 672) OVER w) / 4 AS usual_trips
+FROM grid WINDOW w AS (PARTITION BY location_id ORDER BY hour_start)
+"""
+
+PUBLISH_TESTED_FACT = LAYERS + """
+SELECT trip_id, year, month, payment_type_id, fare_amount, total_amount, list_filter([
+         CASE WHEN count(*) OVER (PARTITION BY trip_id) > 1 THEN 'unique_fact_trips_trip_id' END,
+         CASE WHEN pickup_location_id NOT IN (SELECT location_id FROM dim_location)
+              THEN 'relationships_fact_trips_pickup_location_id' END,
+         CASE WHEN dropoff_location_id NOT IN (SELECT location_id FROM dim_location)
+              THEN 'relationships_fact_trips_dropoff_location_id' END,
+         CASE WHEN payment_type_id NOT IN (SELECT payment_type_id FROM payment_types)
+              THEN 'relationships_fact_trips_payment_type_id' END], lambda x: x IS NOT NULL) AS failed_tests
+FROM fact
+"""
+
 # Query name -> reference statement.
 BY_QUERY = {
     "kpi_total_revenue": KPI_TOTAL_REVENUE,
@@ -492,4 +552,9 @@ BY_QUERY = {
     "fact_trips_full_build": FACT_TRIPS,
     "fare_distance_trend": FARE_DISTANCE_TREND,
     "fare_distance_trend_points": FARE_DISTANCE_TREND_POINTS,
+    "quarantine_repeat_sources": QUARANTINE_REPEAT_SOURCES,
+    "bronze_column_profile": BRONZE_COLUMN_PROFILE,
+    "zone_travel_times": ZONE_TRAVEL_TIMES,
+    "zone_hour_demand": ZONE_HOUR_DEMAND,
+    "publish_tested_fact": PUBLISH_TESTED_FACT,
 }

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.joins import bounded_broadcast
+from farebox.operators import demand
 from farebox.operators import metrics as M
 from farebox.operators import star
 from farebox.plans.layers import FeedLayers
@@ -246,3 +247,13 @@ def tip_share_by_payment_type(spark: SparkSession, feed: str) -> DataFrame:
     out = per.join(names, per["payment_type_id"] == names["__code"], "left")
     return out.select("year", "month", "payment_type_id", "payment_type_description", "trips", "total_tips",
                       "total_fares", F.try_divide(F.col("total_tips"), F.col("total_fares")).alias("tip_share"))
+
+
+def zone_travel_times(spark: SparkSession, feed: str) -> DataFrame:
+    """How long rides between two zones take at each hour of the day: median and 90th percentile."""
+    return demand.travel_times(_layers(spark, feed).fact)
+
+
+def zone_hour_demand(spark: SparkSession, feed: str) -> DataFrame:
+    """Pickups in every zone and hour, beside the usual number for that weekday and hour."""
+    return demand.hourly_demand(_layers(spark, feed).fact)

@@ -93,6 +93,14 @@ def trips_by_borough(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
             .orderBy("borough_sort_order", "borough"))
 
 
+def monthly_zone_trips(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Trips and revenue per load period and pickup zone, with the zone's names."""
+    per = fact.groupBy("year", "month", F.col("pickup_location_id").alias("location_id")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_revenue"))
+    return per.join(bounded_broadcast(dim_location.select("location_id", "borough", "zone")), "location_id", "left").select(
+        "year", "month", "location_id", "borough", "zone", "trips", "total_revenue")
+
+
 def trips_by_hour(fact: DataFrame) -> DataFrame:
     """Trips per pickup hour, busiest first, ties by hour."""
     return (fact.where(F.col("pickup_hour").isNotNull())

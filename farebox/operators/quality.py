@@ -192,6 +192,26 @@ def fact_tests(fact: DataFrame, dim_location: DataFrame, dim_payment: DataFrame)
     return per_row.unionByName(repeated)
 
 
+def failed_tests(fact: DataFrame, repeated: DataFrame, dim_location: DataFrame, dim_payment: DataFrame) -> DataFrame:
+    """The fact with ``failed_tests``, the names of the data tests that each row fails, in the tests' order.
+
+    ``repeated`` holds every ``trip_id`` that occurs more than once. It is joined as a stored
+    table, so a key with very many rows is split over tasks or broadcast.
+    """
+    links = {"pickup_location_id": (dim_location, "location_id"), "dropoff_location_id": (dim_location, "location_id"),
+             "payment_type_id": (dim_payment, "payment_type_id")}
+    twice = repeated.select(F.col("trip_id").alias("__repeated"))
+    marked = fact.join(twice, fact["trip_id"] == twice["__repeated"], "left")
+    tests = {"unique_fact_trips_trip_id": F.col("__repeated").isNotNull(), "not_null_fact_trips_trip_id": F.col("trip_id").isNull()}
+    for fk, (dim, pk) in links.items():
+        keys = bounded_broadcast(dim.select(F.col(pk).alias(f"__{fk}")).where(F.col(f"__{fk}").isNotNull()).distinct(), remember=True)
+        marked = marked.join(keys, F.col(fk) == F.col(f"__{fk}"), "left")
+        tests[f"relationships_fact_trips_{fk}"] = F.col(fk).isNotNull() & F.col(f"__{fk}").isNull()
+    tests["expression_fact_trips_fare_amount_nonnegative"] = F.col("fare_amount") < 0
+    return marked.select(*fact.columns, F.array_compact(F.array(*[F.when(fails, F.lit(name)) for name, fails in tests.items()]))
+                         .alias("failed_tests"))
+
+
 def star_schema_tests(fact_results: DataFrame, dim_location: DataFrame, dim_date: DataFrame) -> DataFrame:
     """The ten star-schema data tests, from ``fact_tests`` of all periods and the dimensions' own keys.
 

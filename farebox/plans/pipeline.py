@@ -42,12 +42,12 @@ class Stopped(RuntimeError):
 
 @dataclass
 class Inputs:
-    """What a load reads: raw rows of both formats and the lookups."""
+    """What a load reads: raw rows of both formats and the lookups; only marts need the last two."""
 
     raw: DataFrame
     zones: DataFrame
-    payment_types: DataFrame
-    holidays: DataFrame
+    payment_types: DataFrame | None = None
+    holidays: DataFrame | None = None
     rules: list[Rule] = field(default_factory=standard_rules)
 
 

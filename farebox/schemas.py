@@ -165,6 +165,14 @@ ZONES_SCHEMA = T.StructType([
     T.StructField("service_zone", T.StringType()),
 ])
 
+DIM_LOCATION_SCHEMA = T.StructType([
+    T.StructField("location_id", T.IntegerType()),
+    T.StructField("borough", T.StringType()),
+    T.StructField("zone", T.StringType()),
+    T.StructField("service_zone", T.StringType()),
+    T.StructField("borough_sort_order", T.IntegerType()),
+])
+
 PAYMENT_TYPES_SCHEMA = T.StructType([
     T.StructField("payment_type_id", T.LongType()),
     T.StructField("payment_type_description", T.StringType()),

@@ -1,4 +1,4 @@
-"""Batch reader for export files as they land, one folder per period.
+"""Batch readers for export files as they land, one folder per period.
 
 Export files sit under ``<root>/year=YYYY/month=MM/``. Only files ending in
 ``.parquet`` are read (partial ``.parquet.part`` uploads are skipped by the
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox import schemas as S
 from farebox.operators import bronze as B
@@ -25,6 +26,18 @@ def period_folder(root: str, period: tuple[int, int]) -> str:
     return f"{root.rstrip('/')}/year={int(period[0]):04d}/month={int(period[1]):02d}"
 
 
+def scan_raw(spark: SparkSession, root: str, export_format: str = "current") -> DataFrame:
+    """Raw rows of every period under a landing root, in the columns of ``scan_raw_period``; none without the root."""
+    if not path_exists(spark, root):
+        return scan_raw_period(spark, root, (1, 1), export_format)
+    schema = S.struct([*((f.name, f.dataType) for f in FORMAT_SCHEMAS[export_format]), ("year", T.IntegerType()), ("month", T.IntegerType())])
+    rows = spark.read.schema(schema).option("pathGlobFilter", "*" + B.READABLE_SUFFIX).parquet(root) \
+        .withColumns({"source_file": F.col("_metadata.file_path"), "file_year": F.col("year"), "file_month": F.col("month")})
+    if export_format == "legacy":
+        rows = B.align_legacy(rows)
+    return rows.select(*S.RAW_TRIP_COLUMNS, "source_file", "file_year", "file_month")
+
+
 def scan_raw_period(spark: SparkSession, root: str, period: tuple[int, int],
                     export_format: str = "current") -> DataFrame:
     """Raw rows of one period's export files in the current columns, with file and folder period.
