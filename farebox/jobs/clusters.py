@@ -39,9 +39,15 @@ def standardize_features(spark: SparkSession, feed: str) -> DataFrame:
     return scaling.apply(sample).select("trip_id", *[f"z_{f}" for f in ml.FEATURES])
 
 
-def cluster_sample(spark: SparkSession, feed: str, store: bool = True) -> tuple[DataFrame, ml.Clustering]:
-    """Cluster the sample; store labels and centroids under a fresh run folder when ``store``."""
-    sample = _sample(spark, feed).checkpoint()
+def _features(spark: SparkSession, feed: str) -> DataFrame:
+    """Every fact trip's features, cleaned once and stored for all that follows."""
+    return _sample(spark, feed, None).checkpoint()
+
+
+def cluster_sample(spark: SparkSession, feed: str, store: bool = True,
+                   trips: DataFrame | None = None) -> tuple[DataFrame, ml.Clustering]:
+    """Cluster the sample (of ``trips``, if given); store labels and centroids under a fresh run folder when ``store``."""
+    sample = (_sample(spark, feed) if trips is None else ml.sample_lowest_ids(trips, SAMPLE_SIZE)).checkpoint()
     model = ml.kmeans(sample)
     labelled = model.assign(sample).select("trip_id", *ml.FEATURES, "cluster")
     if store:
@@ -62,8 +68,8 @@ def kmeans_trip_clusters(spark: SparkSession, feed: str) -> DataFrame:
 
 def kmeans_full_fact(spark: SparkSession, feed: str) -> DataFrame:
     """Every fact trip clustered on the whole fact's standardized features."""
-    fact = _sample(spark, feed, None)
-    model = ml.kmeans(fact, cut_lineage=True)
+    fact = _features(spark, feed)
+    model = ml.kmeans(fact)
     return model.assign(fact).select("trip_id", *ml.FEATURES, "cluster")
 
 
@@ -84,8 +90,8 @@ def cluster_scatter_points(spark: SparkSession, feed: str) -> DataFrame:
 
 def assign_clusters_to_fact(spark: SparkSession, feed: str) -> DataFrame:
     """Every fact trip labelled with the nearest sample centroid, scaled by the sample's statistics."""
-    _, model = cluster_sample(spark, feed, store=True)
-    fact = _sample(spark, feed, None)
+    fact = _features(spark, feed)
+    _, model = cluster_sample(spark, feed, trips=fact)
     return model.assign(fact).select("trip_id", *ml.FEATURES, "cluster")
 
 

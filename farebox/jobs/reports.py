@@ -33,7 +33,7 @@ def kpi_total_revenue(spark: SparkSession, feed: str) -> DataFrame:
 
 def kpi_total_trips(spark: SparkSession, feed: str) -> DataFrame:
     """Card: distinct non-null trip_id values."""
-    return M.kpi_total_trips(_layers(spark, feed).fact)
+    return M.kpi_total_trips(FeedLayers(spark, feed, keep_repeats=True).fact)
 
 
 def kpi_avg_fare(spark: SparkSession, feed: str) -> DataFrame:
@@ -43,7 +43,7 @@ def kpi_avg_fare(spark: SparkSession, feed: str) -> DataFrame:
 
 def approx_distinct_trips(spark: SparkSession, feed: str) -> DataFrame:
     """HyperLogLog estimate of distinct trips, one partial sketch per task."""
-    return M.approx_distinct_trips(_layers(spark, feed).fact)
+    return M.approx_distinct_trips(FeedLayers(spark, feed, keep_repeats=True).fact)
 
 
 def trips_by_borough(spark: SparkSession, feed: str) -> DataFrame:

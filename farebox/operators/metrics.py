@@ -133,9 +133,8 @@ def revenue_by_month(fact: DataFrame, dim_date: DataFrame, lo: int, hi: int) ->
 def slicer_kpis(fact: DataFrame, dim_date: DataFrame, labels: list[str]) -> DataFrame:
     """Revenue, distinct trips and average fare under each slicer choice and under none.
 
-    One pass: the fact is grouped by month, trip_id first (so distinct trips
-    per month and overall come from the same partial aggregate), then rolled
-    up to months and to the whole.
+    One pass: the fact is grouped by month and trip_id, then rolled up to months
+    and to the whole.
     """
     options = month_options(dim_date, labels)
     opts = bounded_broadcast(options.select(F.col("year_month").alias("__ym"), "year_month_label"), remember=True)
@@ -149,14 +148,9 @@ def slicer_kpis(fact: DataFrame, dim_date: DataFrame, labels: list[str]) -> Data
                       F.sum(F.when(F.col("trip_id").isNotNull(), F.col("n"))).alias("rows")))
     chosen = (opts.join(per_month, "__ym", "left")
               .select("year_month_label", "rev", "fare", "ids", "rows"))
-    # Distinct trips over all months: a trip_id may appear in several months.
-    everything = (by_id.groupBy("trip_id")
-                  .agg(F.sum("rev").alias("rev"), F.sum("fare").alias("fare"),
-                       F.sum("n").alias("n"))
-                  .agg(F.sum("rev").alias("rev"), F.sum("fare").alias("fare"),
-                       F.count("trip_id").alias("ids"),
-                       F.sum(F.when(F.col("trip_id").isNotNull(), F.col("n"))).alias("rows"))
-                  .select(F.lit(None).cast("string").alias("year_month_label"), "rev", "fare", "ids", "rows"))
+    # a trip_id covers the pickup time, so no trip counts in two months
+    everything = per_month.agg(*[F.sum(c).alias(c) for c in ("rev", "fare", "ids", "rows")]) \
+        .select(F.lit(None).cast("string").alias("year_month_label"), "rev", "fare", "ids", "rows")
     both = chosen.unionByName(everything)
     return both.select(
         "year_month_label",

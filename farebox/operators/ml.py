@@ -167,8 +167,7 @@ def _by_distance(cents: list[list[float]]) -> list[list[float]]:
 
 
 def kmeans(df: DataFrame, k: int = 4, seeds: list[int] | None = None, features: list[str] = FEATURES,
-           scaling: Scaling | None = None, tolerance: float = 1e-7, max_steps: int = 1000,
-           cut_lineage: bool = False) -> Clustering:
+           scaling: Scaling | None = None, tolerance: float = 1e-7, max_steps: int = 1000) -> Clustering:
     """Best of seeded k-means runs on standardized features, clusters numbered by ascending mean distance.
 
     All seeded runs advance together: k-means++ seeding for every seed takes
@@ -179,16 +178,15 @@ def kmeans(df: DataFrame, k: int = 4, seeds: list[int] | None = None, features:
     its end, and the one with the lowest cost wins. A run that has not ended
     after ``max_steps`` raises an error instead of returning a half-way result.
 
-    ``cut_lineage`` checkpoints the features to the shared checkpoint folder
-    first, so the many passes of a large run restart from there after an
-    executor loss instead of recomputing the whole input.
+    ``df`` is read by every pass, so give it as a stored or checkpointed table. What
+    fits in memory is kept there, and the rest, or what a lost executor held, is read again.
     """
     seeds = seeds if seeds is not None else list(range(42, 52))
     usable = df.where(F.greatest(*[F.col(f).isNull() | F.isnan(f) for f in features]) == F.lit(False))
     scaling = scaling or fit_scaling(usable, features)
     z_cols = [f"z_{f}" for f in features]
     scaled = scaling.apply(usable, features).select(*z_cols)
-    scaled = scaled.checkpoint() if cut_lineage else scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = scaled.persist(StorageLevel.MEMORY_ONLY)
     try:
         sets = seed_plus_plus(scaled, z_cols, k, seeds)
         costs = [float("inf")] * len(sets)
@@ -208,8 +206,7 @@ def kmeans(df: DataFrame, k: int = 4, seeds: list[int] | None = None, features:
         best = min(range(len(sets)), key=lambda r: (costs[r], r))
         centroids, cost = _by_distance(sets[best]), costs[best]
     finally:
-        if not cut_lineage:
-            scaled.unpersist()
+        scaled.unpersist()
     return Clustering(centroids, scaling, cost, z_cols)
 
 

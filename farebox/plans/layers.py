@@ -31,6 +31,7 @@ class FeedLayers:
     folder: str
     rules: list[Rule] = field(default_factory=standard_rules)
     on_null: str = "quarantine"
+    keep_repeats: bool = False  # for measures that repeated rows can't change; spares the shuffle that removes them
 
     @cached_property
     def zones(self) -> DataFrame:
@@ -47,7 +48,7 @@ class FeedLayers:
 
     @cached_property
     def cleaned(self) -> C.Cleaned:
-        return C.classify(self.bronze, self.zones, self.rules, self.on_null)
+        return C.classify(self.bronze, self.zones, self.rules, self.on_null, repeat_free=self.keep_repeats)
 
     @property
     def silver(self) -> DataFrame:

@@ -21,6 +21,7 @@ from farebox.operators import bronze as B
 from farebox.operators import clean as C
 from farebox.operators import star
 from farebox.plans.warehouse import Period, Warehouse
+from farebox.session import shared_dir
 from farebox.sources.landing import scan_raw_period
 
 LAYERS = ("bronze", "silver", "quarantine", "fact")
@@ -101,15 +102,16 @@ def upsert_by_key(target: DataFrame, source: DataFrame, key: str = "trip_id") ->
 
     Source rows whose key repeats in the source are rejected (second frame)
     and change nothing. Every other source row replaces all target rows with
-    its key or is inserted. Repeated keys are found with a grouped count, so
-    copies of a hot key are combined per task before the shuffle; the
+    its key or is inserted. Repeated keys are found with one grouped count, so
+    copies of a hot key are combined per task before the shuffle, and stored; the
     anti-joins that follow are shuffle joins that AQE splits when one key is
     skewed, or broadcasts when the repeated keys are few. The result is a
     full-table plan; write it with a staged replace because it reads the
     target.
     """
+    shared_dir(source.sparkSession)
     repeated = (source.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-                .where(F.col("__n") > 1).select(key))
+                .where(F.col("__n") > 1).select(key).checkpoint())
     repeated = bounded_broadcast(repeated)
     accepted = source.join(repeated, key, "left_anti")
     rejected = source.join(repeated, key, "left_semi")

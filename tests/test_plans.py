@@ -5,11 +5,13 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.jobs import loads, reports
 from farebox.operators import bronze as B
 from farebox.operators import clean
 from farebox.plans.layers import FeedLayers
+from farebox.plans.loads import upsert_by_key
 from tests.conftest import feed
 
 
@@ -66,3 +68,14 @@ def test_stored_cleaning_dedupes_without_sorting(spark, layers):
     sorted_by = re.findall(r"\) SortAggregate\nInput.*\nKeys \[\d+\]: \[(\w+)#", text)
     assert set(sorted_by) <= {"LocationID"}, "only the small zone lookup may be sorted"
     assert "GreaterThan(trip_distance,0.0)" in text, "rules on raw columns should reach the scan"
+
+
+def test_distinct_counts_skip_the_removal_of_repeats(spark):
+    for job in (reports.kpi_total_trips, reports.approx_distinct_trips):
+        assert "mta_tax" not in plan_text(job(spark, feed("sf0.001"))), job.__name__
+    assert "mta_tax" in plan_text(reports.kpi_total_revenue(spark, feed("sf0.001")))
+
+
+def test_an_upsert_counts_its_keys_once(spark, layers):
+    merged, rejected = upsert_by_key(layers.raw.withColumn("trip_id", F.col("source_file")), layers.raw.withColumn("trip_id", F.col("source_file")))
+    assert "Aggregate" not in plan_text(merged) + plan_text(rejected)
