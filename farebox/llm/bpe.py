@@ -184,10 +184,13 @@ def words_by_bucket(blocks: DataFrame) -> DataFrame:
         .repartition("bucket").sortWithinPartitions("bucket")
 
 
-def encode_corpus(documents: DataFrame, ranks: bytes, key: str = "doc_id", block_tokens: int = 2_000_000) -> DataFrame:
+def encode_corpus(documents: DataFrame, ranks: bytes, key: str = "doc_id", block_tokens: int = 2_000_000,
+                  decoded: bool = False) -> DataFrame:
     """Each document's ``key`` and its ``ids`` as little-endian unsigned 32-bit binary, without special tokens.
 
-    Null and empty texts get empty ids; repeated and null keys keep their rows.
+    Null and empty texts get empty ids; repeated and null keys keep their rows. Keys have to
+    be whole numbers. With ``decoded`` there is also a column of that name with the bytes that
+    the ids stand for, made by the same Python process, so a core never needs two.
     """
     rows = documents.select(F.col(key).cast("long").alias("key"), F.lit(False).alias("learns"), "text")
     blocks = word_blocks(rows, pre_tokens, block_tokens)
@@ -218,19 +221,31 @@ def encode_corpus(documents: DataFrame, ranks: bytes, key: str = "doc_id", block
             keys += row["keys"]
             joined += [b"".join(map(ids.__getitem__, places[start:end].tolist()))
                        for start, end in zip([0, *ends], ends, strict=False)]
-        return pa.table({key: pa.array(keys, pa.int64()), "ids": pa.array(joined, pa.binary())})
+        found = {key: pa.array(keys, pa.int64()), "ids": pa.array(joined, pa.binary())}
+        if decoded:
+            found["decoded"] = pa.array((token_bytes(ranks, x) for x in joined), pa.binary())
+        return pa.table(found)
 
-    return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, f"`{key}` long, ids binary")
+    return blocks.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
+        assemble, f"`{key}` long, ids binary" + ", decoded binary" * decoded)
+
+
+@lru_cache(maxsize=4)
+def token_table(ranks: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in token_ranks(ranks).items()}
+
+
+def token_bytes(ranks: bytes, ids: bytes) -> bytes:
+    """What a text's ids (little-endian unsigned 32-bit) stand for, by the token-byte table."""
+    return b"".join(map(token_table(ranks).__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def decode_ids(ranks: bytes, ids: Column) -> Column:
-    """The bytes that ids (little-endian unsigned 32-bit binary) stand for, by the token-byte table; null for null."""
+    """The bytes that ids (little-endian unsigned 32-bit binary) stand for; null for null."""
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = {rank: token for token, rank in token_ranks(ranks).items()}
         for batch in batches:
-            yield pa.array([None if x is None else b"".join(map(table.__getitem__, np.frombuffer(x, "<u4").tolist()))
-                            for x in batch.to_pylist()], pa.binary())
+            yield pa.array([None if x is None else token_bytes(ranks, x) for x in batch.to_pylist()], pa.binary())
 
     return decode(ids)

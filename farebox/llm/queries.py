@@ -40,10 +40,9 @@ def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of what they decode to."""
-    ranks = tokenizer_ranks()
-    return bpe.encode_corpus(read_table(spark, folder, "documents"), ranks).select(
+    return bpe.encode_corpus(read_table(spark, folder, "documents"), tokenizer_ranks(), decoded=True).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_ids(ranks, F.col("ids")), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
