@@ -35,16 +35,18 @@ def lines_to_drop(rows: DataFrame, least_documents: int, least_length: int) -> D
     The digest tells apart the texts of rows that share a ``doc``.
     """
     spark = rows.sparkSession
-    stored = f"{new_run_dir(spark, 'lines')}/keys"
+    run = new_run_dir(spark, "lines")
     lines = rows.select("doc", "digest", F.posexplode(text_lines(F.col("text"))).alias("position", "line")) \
         .withColumn("line", line_key(F.col("line"))).where(F.length("line") >= least_length)
     # two hashes of 64 bits, since one alone would confuse some of a large corpus's lines
     lines.select("doc", "digest", "position", F.xxhash64("line").alias("first"),
-                 F.xxhash64(F.lit("second"), "line").alias("second")).write.parquet(stored)
-    keys = spark.read.parquet(stored)
+                 F.xxhash64(F.lit("second"), "line").alias("second")).write.parquet(f"{run}/keys")
+    keys = spark.read.parquet(f"{run}/keys")
     shared = keys.groupBy("first", "second", "doc").agg(F.lit(1).alias("one")).groupBy("first", "second") \
         .agg(F.count("one").alias("documents"), F.max("doc").alias("keeper")).where(F.col("documents") >= least_documents)
-    return keys.join(shared, ["first", "second"]).where(~F.col("doc").eqNullSafe(F.col("keeper"))) \
+    # joined as a stored table, so a line of very many documents is split over tasks, or the table broadcast
+    shared.write.parquet(f"{run}/shared")
+    return keys.join(spark.read.parquet(f"{run}/shared"), ["first", "second"]).where(~F.col("doc").eqNullSafe(F.col("keeper"))) \
         .groupBy("doc", "digest").agg(F.sort_array(F.collect_set("position")).alias("positions"))
 
 
