@@ -1,39 +1,39 @@
 """Best-fit packing of tokenized documents into sequences of a fixed length.
 
-Pieces are dealt evenly into groups; each group is packed by best-fit
-decreasing, where a segment tree over the remaining capacities finds the
-tightest open sequence in logarithmic time.
+All pieces are packed together by best-fit decreasing, where a segment tree over the
+remaining capacities finds the tightest open sequences in logarithmic time. Only lengths
+matter for that, so the plan is made on how often each length occurs, for whole runs of
+equal pieces and equal sequences at once, and then dealt out to the rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.bpe import text_ids
-from farebox.session import shared_dir
+from farebox.session import new_run_dir
 
 
 class OpenSequences:
-    """Open sequences by remaining capacity, in a segment tree that counts them."""
+    """Open sequences by remaining capacity, as ranges (first, number), in a segment tree that counts the ranges."""
 
     def __init__(self, capacity: int):
         self.leaves = 1 << capacity.bit_length()
         self.counts = [0] * (2 * self.leaves)
-        self.members: list[list[int]] = [[] for _ in range(capacity + 1)]
+        self.ranges: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]
 
-    def add(self, remaining: int, sequence: int) -> None:
-        self.members[remaining].append(sequence)
-        self._change(remaining, 1)
+    def add(self, remaining: int, first: int, number: int) -> None:
+        if remaining and number:
+            self.ranges[remaining].append((first, number))
+            self._change(remaining, 1)
 
-    def take_tightest(self, length: int) -> tuple[int, int] | None:
-        """Remove and return (remaining capacity, sequence) of the fullest sequence that still has room."""
+    def take_tightest(self, length: int) -> tuple[int, int, int] | None:
+        """Remove and return (remaining capacity, first, number) of the fullest sequences that still have room."""
         node = self.leaves + length
         while not self.counts[node]:
             while node & 1:  # a right child: nothing more to its right below this parent
@@ -45,7 +45,7 @@ class OpenSequences:
             node = 2 * node if self.counts[2 * node] else 2 * node + 1
         remaining = node - self.leaves
         self._change(remaining, -1)
-        return remaining, self.members[remaining].pop()
+        return remaining, *self.ranges[remaining].pop()
 
     def _change(self, remaining: int, by: int) -> None:
         node = self.leaves + remaining
@@ -54,20 +54,32 @@ class OpenSequences:
             node >>= 1
 
 
-def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sequence number and offset of every piece; longer pieces are placed first, ties in given order."""
-    sequences, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-    opened, tree = 0, OpenSequences(capacity)
-    for piece in np.argsort(-lengths, kind="stable").tolist():
-        length = int(lengths[piece])
-        found = tree.take_tightest(length)
-        if found is None:
-            found, opened = (capacity, opened), opened + 1
-        remaining, sequence = found
-        sequences[piece], offsets[piece] = sequence, capacity - remaining
-        if remaining > length:
-            tree.add(remaining - length, sequence)
-    return sequences, offsets
+def best_fit(counts: dict[int, int], capacity: int) -> np.ndarray:
+    """Where the pieces of each length go, for ``counts`` of pieces by length; longer ones are placed first.
+
+    Rows are (length, piece, each, sequence, offset): from the numbered ``piece`` of that length
+    on, every sequence from ``sequence`` on takes ``each`` pieces, the first at ``offset``. The tightest
+    sequence stays the tightest until it is full, so it takes as many equal pieces as it can.
+    """
+    plan, opened, tree = [], 0, OpenSequences(capacity)
+    for length in sorted(counts, reverse=True):
+        piece, end = 0, counts[length]
+        while piece < end:
+            found = tree.take_tightest(length)
+            if found is None:
+                found = capacity, opened, -(-(end - piece) // (capacity // length))
+                opened += found[2]
+            remaining, first, number = found
+            each = remaining // length
+            full = min(number, (end - piece) // each)
+            rest = end - piece - full * each if full < number else 0
+            plan.append((length, piece, each, first, capacity - remaining))
+            piece += full * each + rest
+            tree.add(remaining - each * length, first, full)
+            if rest:
+                tree.add(remaining - rest * length, first + full, 1)
+            tree.add(remaining, first + full + (rest > 0), number - full - (rest > 0))
+    return np.array(plan, np.int64).reshape(-1, 5)
 
 
 def token_pieces(documents: DataFrame, ranks: bytes, capacity: int = 1024, end_id: int = 2,
@@ -103,22 +115,34 @@ def token_pieces(documents: DataFrame, ranks: bytes, capacity: int = 1024, end_i
     return documents.select(key, F.explode(cut(F.col("text"))).alias("cut")).select(key, "cut.*")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 1024, group_pieces: int = 4096) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add sequence_id and offset to rows with a ``length`` from 1 to ``capacity``.
 
-    Pieces of a sequence lie side by side from offset 0. Rows are dealt out in
-    turn, so equal documents spread over all groups; a group holds about
-    ``group_pieces`` rows, which bounds a task's memory and leaves at most a
-    few of a group's sequences unfilled.
+    Pieces of a sequence lie side by side from offset 0, and there are as many sequences as
+    best-fit decreasing over all pieces needs. Columns named ``sequence_id`` or ``offset`` are
+    replaced. No rows give no rows. The plan's size depends on ``capacity``, not on the rows.
     """
-    shared_dir(pieces.sparkSession)
-    # the rows must keep their numbers if a task runs again, so they are written first
-    kept = pieces.checkpoint()
-    groups = max(1, math.ceil(kept.count() / group_pieces))
-    dealt = kept.withColumn("sequence_id", F.monotonically_increasing_id() % groups).withColumn("offset", F.lit(0).cast("long"))
-
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        sequences, offsets = best_fit(group["length"].to_numpy(np.int64), capacity)
-        return group.assign(sequence_id=group["sequence_id"] * (1 << 32) + sequences, offset=offsets)
-
-    return dealt.groupBy("sequence_id").applyInPandas(pack, dealt.schema)
+    spark, stored = pieces.sparkSession, f"{new_run_dir(pieces.sparkSession, 'pieces')}/pieces"
+    others = [c for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    # sorted by length, so a task's pieces of one length have consecutive numbers, and stored, so they keep them
+    pieces.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), "length").sortWithinPartitions("length") \
+        .withColumn("at", F.monotonically_increasing_id()).withColumn("part", F.spark_partition_id()).write.parquet(stored)
+    numbered = spark.read.parquet(stored)
+    held = numbered.groupBy("length", "part").agg(F.min("at").alias("first"), F.count("*").alias("held")).checkpoint()
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = held.select("length", "part", (F.coalesce(F.sum("held").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    counts = {row["length"]: row["n"] for row in held.groupBy("length").agg(F.sum("held").alias("n")).collect()}
+    plan = best_fit(counts, capacity)
+    plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
+    keys = (plan[:, 0] << 48) + plan[:, 1]
+
+    @F.arrow_udf("struct<sequence_id: long, offset: long>")
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for lengths, numbers in batches:
+            length, number = lengths.to_numpy(zero_copy_only=False).astype(np.int64), numbers.to_numpy(zero_copy_only=False)
+            _, piece, each, first, offset = plan[np.searchsorted(keys, (length << 48) + number, side="right") - 1].T
+            yield pa.StructArray.from_arrays([pa.array(first + (number - piece) // each), pa.array(offset + (number - piece) % each * length)],
+                                             ["sequence_id", "offset"])
+
+    placed = numbered.join(starts, ["length", "part"]).withColumn("place", place(F.col("length"), F.col("at") + F.col("shift")))
+    return placed.select(*[F.col("row")[c].alias(c) for c in others], "place.*")
