@@ -48,12 +48,12 @@ def build_all(wh: Warehouse, inputs: P.Inputs, rules=None, fact: bool = True) ->
     """Bronze, Silver, quarantine (and the fact) for every raw period, one write job per layer.
 
     Each write is a dynamic partition overwrite, so exactly the periods
-    present are replaced. Silver and quarantine come from one stored
+    present are replaced. Silver and quarantine come from one
     classification of Bronze.
     """
     wh.replace_periods(B.bronze_rows(inputs.raw), "bronze")
     cleaned = C.classify_files(wh.read("bronze"), inputs.zones, rules)
-    with wh.staged(cleaned.classified, "classified") as cleaned.classified:
+    with cleaned.held():
         wh.replace_periods(cleaned.silver, "silver")
         wh.replace_periods(cleaned.quarantine, "quarantine")
     if fact:

@@ -17,11 +17,13 @@ One pass classifies every repeat-free Bronze row:
    splits the rows and the failing rules become ``failure_reasons``.
 
 Silver and quarantine are two filters of the same classified frame, so a
-caller that writes both should persist it once (``Cleaned.persist``).
+caller that writes both should do so within ``Cleaned.held``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -130,12 +132,18 @@ class Cleaned:
         rejected = (~F.col(VERDICT)) if self.on_null == "drop" else ~F.coalesce(F.col(VERDICT), F.lit(False))
         return self.classified.where(rejected).select(*S.QUARANTINE_COLUMNS)
 
-    def persist(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "Cleaned":
-        self.classified = self.classified.persist(level)
-        return self
+    @contextmanager
+    def held(self) -> Iterator[None]:
+        """Keep the classified rows in memory while both halves are written.
 
-    def unpersist(self) -> None:
-        self.classified.unpersist()
+        Rows that don't fit, or that a lost executor held, are made again from the
+        shuffle that removed the repeats.
+        """
+        self.classified = self.classified.persist(StorageLevel.MEMORY_ONLY)
+        try:
+            yield
+        finally:
+            self.classified.unpersist()
 
 
 def classify(bronze: DataFrame, zones: DataFrame, rules: list[Rule] | None = None,

@@ -59,14 +59,14 @@ def key_collisions(silver: DataFrame) -> DataFrame:
 def clean_period(wh: Warehouse, zones: DataFrame, period: Period, rules: list[Rule] | None = None) -> CleanReport:
     """Clean the Bronze rows of ``period`` into Silver and quarantine, replacing both periods.
 
-    The classified rows are stored once and feed both writes, so Bronze is
+    The classified rows are kept in memory and feed both writes, so Bronze is
     read and deduplicated a single time. Tables stored in an outdated layout
     are first rebuilt for all periods.
     """
     if needs_rebuild(wh):
         rebuild_silver(wh, zones, rules)
     cleaned = C.classify_files(wh.read("bronze", period), zones, rules)
-    with wh.staged(cleaned.classified, "classified") as cleaned.classified:
+    with cleaned.held():
         valid = wh.replace_period(cleaned.silver, "silver", period)
         rejected = wh.replace_period(cleaned.quarantine, "quarantine", period)
     return CleanReport(period, valid, rejected, key_collisions(wh.read("silver", period)))
