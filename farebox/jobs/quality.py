@@ -14,7 +14,7 @@ from farebox.operators import bronze as B
 from farebox.operators import quality as Q
 from farebox.operators.audit import column_profile, repeat_sources
 from farebox.jobs.loads import build_all, feed_inputs, new_warehouse
-from farebox.plans.checks import publish_fact
+from farebox.plans.checks import complete_months, publish_fact
 from farebox.plans.layers import FeedLayers, StoredLayers
 from farebox.plans.loads import key_collisions
 
@@ -174,3 +174,10 @@ def publish_tested_fact(spark: SparkSession, feed: str) -> DataFrame:
     layers = _stored(spark, feed)
     rows = publish_fact(layers.warehouse, layers.fact, layers.dim_location, layers.dim_date, layers.dim_payment_type)
     return rows.select("trip_id", "year", "month", "payment_type_id", "fare_amount", "total_amount", "failed_tests")
+
+
+def boundary_trips_recovered(spark: SparkSession, feed: str) -> DataFrame:
+    """Trips found in a neighbouring month's file and added to their own month, to complete month-end figures."""
+    layers = _stored(spark, feed)
+    return complete_months(layers.warehouse, layers.zones).select(
+        "trip_id", "file_year", "file_month", "year", "month", "pickup_date", "total_amount")

@@ -495,6 +495,36 @@ SELECT location_id, hour_start, trips,
 FROM grid WINDOW w AS (PARTITION BY location_id ORDER BY hour_start)
 """
 
+CABS_IN_USE_BY_HOUR = LAYERS + """,
+trips AS (SELECT DISTINCT trip_id, pickup_datetime AS a, dropoff_datetime AS b FROM fact),
+hours AS (SELECT unnest(generate_series(date_trunc('hour', min(a)), date_trunc('hour', max(a)), INTERVAL 1 HOUR)) AS hour_start FROM trips),
+moments AS (SELECT hour_start AS moment, hour_start FROM hours UNION SELECT a, date_trunc('hour', a) FROM trips),
+counted AS (SELECT m.hour_start, m.moment, count(t.a) AS cabs FROM moments m LEFT JOIN trips t ON t.a <= m.moment AND t.b > m.moment GROUP BY ALL),
+worked AS (SELECT h.hour_start, sum(epoch(least(t.b, h.hour_start + INTERVAL 1 HOUR)) - epoch(greatest(t.a, h.hour_start))) / 60 AS minutes
+           FROM hours h JOIN trips t ON t.a < h.hour_start + INTERVAL 1 HOUR AND t.b > h.hour_start GROUP BY ALL)
+SELECT hour_start, max(cabs) FILTER (moment = hour_start) AS cabs_at_start, max(cabs) AS peak_cabs,
+       coalesce(max(minutes), 0.0) AS busy_minutes
+FROM counted LEFT JOIN worked USING (hour_start) GROUP BY hour_start
+"""
+
+_EXPORT_COLUMNS = """VendorID tpep_pickup_datetime tpep_dropoff_datetime passenger_count trip_distance RatecodeID
+store_and_fwd_flag PULocationID DOLocationID payment_type fare_amount extra mta_tax tip_amount tolls_amount
+improvement_surcharge total_amount congestion_surcharge Airport_fee cbd_congestion_fee""".split()
+
+BOUNDARY_TRIPS_RECOVERED = LAYERS + f""",
+strays AS (SELECT {", ".join(_EXPORT_COLUMNS)}, min(year * 100 + month) AS file_period
+           FROM quarantine WHERE failure_reasons = ['pickup_month_mismatch'] GROUP BY ALL),
+renamed AS (SELECT *, VendorID AS vendor_id, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+                   PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id
+            FROM strays q
+            WHERE (year(tpep_pickup_datetime), month(tpep_pickup_datetime)) IN (SELECT (year, month) FROM bronze)
+              AND NOT EXISTS (SELECT 1 FROM silver s WHERE {" AND ".join(f"s.{c} IS NOT DISTINCT FROM q.{c}" for c in _EXPORT_COLUMNS)}))
+SELECT {_TRIP_ID} AS trip_id, CAST(file_period // 100 AS INTEGER) AS file_year, CAST(file_period % 100 AS INTEGER) AS file_month,
+       CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month,
+       CAST(pickup_datetime AS DATE) AS pickup_date, total_amount
+FROM renamed
+"""
+
 PUBLISH_TESTED_FACT = LAYERS + """
 SELECT trip_id, year, month, payment_type_id, fare_amount, total_amount, list_filter([
          CASE WHEN count(*) OVER (PARTITION BY trip_id) > 1 THEN 'unique_fact_trips_trip_id' END,
@@ -557,4 +587,6 @@ BY_QUERY = {
     "zone_travel_times": ZONE_TRAVEL_TIMES,
     "zone_hour_demand": ZONE_HOUR_DEMAND,
     "publish_tested_fact": PUBLISH_TESTED_FACT,
+    "cabs_in_use_by_hour": CABS_IN_USE_BY_HOUR,
+    "boundary_trips_recovered": BOUNDARY_TRIPS_RECOVERED,
 }

@@ -8,6 +8,8 @@ the result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from farebox.functions.joins import bounded_broadcast
 from farebox.operators import demand
 from farebox.operators import metrics as M
 from farebox.operators import star
+from farebox.operators.bronze import period_filter
 from farebox.plans.layers import FeedLayers
+from farebox.plans.warehouse import Period
 
 # The dashboard's month slicer choices and the revenue chart's month range.
 SLICER_MONTHS = ["January 2026", "February 2026", "March 2026", "April 2026", "May 2026"]
@@ -257,3 +261,21 @@ def zone_travel_times(spark: SparkSession, feed: str) -> DataFrame:
 def zone_hour_demand(spark: SparkSession, feed: str) -> DataFrame:
     """Pickups in every zone and hour, beside the usual number for that weekday and hour."""
     return demand.hourly_demand(_layers(spark, feed).fact)
+
+
+def cabs_in_use_by_hour(spark: SparkSession, feed: str) -> DataFrame:
+    """How many cabs carry passengers at once in each hour, to size the fleet."""
+    return demand.cabs_in_use(_layers(spark, feed).fact)
+
+
+def zone_demand_forecast(spark: SparkSession, feed: str, period: Period = (2026, 5)) -> DataFrame:
+    """Hourly pickups in every zone of a month, forecast from the months before, beside those that came."""
+    fact = _layers(spark, feed).fact
+    start = dt.datetime(*period, 1)
+    hours = int((dt.datetime(period[0] + period[1] // 12, period[1] % 12 + 1, 1) - start).total_seconds()) // 3600
+    forecast = demand.forecast_demand(fact.where(F.col("year") * 100 + F.col("month") < period[0] * 100 + period[1]), start, hours)
+    came = fact.where(period_filter("year", "month", period)).groupBy(
+        F.col("pickup_location_id").alias("location_id"), F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz").alias("hour_start")) \
+        .agg(F.count(F.lit(1)).alias("trips"))
+    return forecast.join(came, ["location_id", "hour_start"], "left").select(
+        "location_id", "hour_start", F.coalesce("trips", F.lit(0)).cast("long").alias("trips"), "forecast_trips")

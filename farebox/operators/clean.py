@@ -213,3 +213,25 @@ def rule_false_counts(bronze: DataFrame, zones: DataFrame, rules: list[Rule] | N
     wide = outcomes.agg(*[F.count_if(F.col(r.reason) == F.lit(False)).alias(f"r{i}") for i, r in enumerate(rules)])
     stack = ", ".join(f"'{r.reason}', r{i}" for i, r in enumerate(rules))
     return wide.selectExpr(f"stack({len(rules)}, {stack}) as (reason, rows)")
+
+
+def boundary_trips(quarantine: DataFrame, silver: DataFrame, periods: DataFrame) -> DataFrame:
+    """Trips that a file carries for another month: quarantined for nothing else, and absent from that month's Silver.
+
+    ``periods`` holds the (year, month) that exist; trips of other months are left alone. Rows equal in
+    all export columns are one trip (null equals null, NaN equals NaN). Returns those columns with the
+    trip's own ``year`` and ``month``, and ``file_year`` and ``file_month`` of the earliest file period.
+    """
+    of_other_month = (F.size("failure_reasons") == 1) & F.array_contains("failure_reasons", "pickup_month_mismatch")
+    strays = quarantine.where(of_other_month).select(
+        *S.RAW_TRIP_COLUMNS, F.struct(F.col("year").alias("file_year"), F.col("month").alias("file_month")).alias("file"),
+        F.year("tpep_pickup_datetime").alias("year"), F.month("tpep_pickup_datetime").alias("month"))
+    trips = strays.join(bounded_broadcast(periods.select("year", "month").distinct()), ["year", "month"], "left_semi") \
+        .groupBy(*S.RAW_TRIP_COLUMNS, "year", "month").agg(F.min("file").alias("file"))
+    # few trips lie in a neighbour's file: only Silver rows picked up at the same moments need comparing
+    moments = bounded_broadcast(trips.select("year", "month", "tpep_pickup_datetime").distinct())
+    columns = [*S.RAW_TRIP_COLUMNS, "year", "month"]
+    there = silver.select(*columns).join(moments, ["year", "month", "tpep_pickup_datetime"], "left_semi") \
+        .select(*[F.col(c).alias(f"there_{c}") for c in columns])
+    equal = [F.col(c).eqNullSafe(F.col(f"there_{c}")) for c in columns]
+    return trips.join(there, equal, "left_anti").select(*columns, "file.file_year", "file.file_month")

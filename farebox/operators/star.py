@@ -23,19 +23,19 @@ CALENDAR_START = dt.date(2020, 1, 1)
 CALENDAR_END_EXCLUSIVE = dt.date(2030, 12, 31)
 
 
-def stage_trips(silver: DataFrame) -> DataFrame:
-    """Silver under staging names; lineage and ``trip_key`` are not carried."""
-    return silver.select(*[F.col(src).alias(dst) for src, dst in S.STAGING_RENAMES])
+def stage_trips(silver: DataFrame, *others: str) -> DataFrame:
+    """Silver under staging names, with any ``others`` as they are; lineage and ``trip_key`` are not carried."""
+    return silver.select(*[F.col(src).alias(dst) for src, dst in S.STAGING_RENAMES], *others)
 
 
-def fact_trips(staging: DataFrame) -> DataFrame:
+def fact_trips(staging: DataFrame, *others: str) -> DataFrame:
     """Trip fact: surrogate ``trip_id``, ``pickup_date``, ``payment_type_id``; no zone names."""
     out = staging.withColumns({
         "trip_id": surrogate_key(staging, S.KEY_COLUMNS_FACT),
         "pickup_date": F.to_date("pickup_datetime"),
         "payment_type_id": F.col("payment_type"),
     })
-    return out.select(*S.FACT_COLUMNS)
+    return out.select(*S.FACT_COLUMNS, *others)
 
 
 def dim_location(zones: DataFrame) -> DataFrame:

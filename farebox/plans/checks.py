@@ -40,3 +40,19 @@ def publish_fact(wh: Warehouse, fact: DataFrame, dim_location: DataFrame, dim_da
         published, held_back = (wh.read(t, schema=s) for t, s in (("published_fact", fact.schema), ("held_back_trips", tested.schema)))
     wh.overwrite(Q.star_schema_tests(Q.fact_tests(published, dim_location, dim_payment), dim_location, dim_date), "published_fact_tests")
     return published.selectExpr("*", "cast(array() as array<string>) as failed_tests").unionByName(held_back)
+
+
+def complete_months(wh: Warehouse, zones: DataFrame) -> DataFrame:
+    """Add trips that a month's file carried for another month to the month they belong to.
+
+    ``recovered_trips`` keeps them as fact rows with the file period they came from, and
+    ``complete_fact`` holds them beside the fact's rows. Silver, quarantine and fact are only read,
+    so the order in which periods were loaded doesn't matter. Returns ``recovered_trips``.
+    """
+    found = C.boundary_trips(wh.read("quarantine"), wh.read("silver"), wh.read("bronze"))
+    staged = star.stage_trips(C.derive_trip_features(C.enrich_zones(found, zones)), "file_year", "file_month")
+    recovered = star.fact_trips(staged, "file_year", "file_month")
+    wh.replace_table(recovered, "recovered_trips")
+    stored, fact = wh.read("recovered_trips", schema=recovered.schema), wh.read("fact")
+    wh.replace_table(fact.unionByName(stored.select(*fact.columns)), "complete_fact")
+    return stored

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.jobs import fares as jobs
-from farebox.jobs import quality
+from farebox.jobs import quality, reports
 from farebox.operators import demand, fares
 from farebox.plans.layers import FeedLayers
 from tests.conftest import feed
@@ -44,6 +44,34 @@ def test_demand_covers_quiet_hours_and_looks_back_by_weeks(spark):
     assert demand.hourly_demand(fact.limit(0)).count() == 0
 
 
+def test_cabs_are_counted_at_every_moment(spark):
+    at = lambda text: dt.datetime.fromisoformat("2026-03-01 " + text)
+    rides = [("a", at("05:10"), at("05:40")), ("a", at("05:10"), at("05:40")), ("b", at("05:40"), at("07:00")),
+             ("c", at("06:59:59.500000"), at("09:30")), ("d", at("08:00"), at("08:00")), ("e", None, at("08:00")), ("f", at("08:20"), at("08:50"))]
+    fact = spark.createDataFrame(rides, "trip_id string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz")
+    found = [tuple(r) for r in demand.cabs_in_use(fact).orderBy("hour_start").collect()]
+    assert found == [(at("05:00"), 0, 1, 50.0), (at("06:00"), 1, 2, pytest.approx(60 + 0.5 / 60)), (at("07:00"), 1, 1, 60.0),
+                     (at("08:00"), 1, 2, 90.0)]
+    assert demand.cabs_in_use(fact.limit(0)).count() == 0
+
+
+def test_forecast_beats_last_weeks_mean_and_ignores_the_month_itself(spark):
+    rows = reports.zone_demand_forecast(spark, feed("sf0.01")).toPandas()
+    fact = FeedLayers(spark, feed("sf0.01")).fact
+    start = dt.datetime(2026, 5, 1)
+    past = fact.where("year * 100 + month < 202605").select("pickup_location_id", "pickup_datetime").toPandas()
+    assert len(rows) == past["pickup_location_id"].nunique() * 744 and (rows["forecast_trips"] >= 0).all()
+    past["ago"] = (start - past["pickup_datetime"]).dt.total_seconds() / 3600
+    last = past[past["ago"] <= 672]
+    usual = last.groupby(["pickup_location_id", (-last["ago"] // 1 % 168).astype(int)]).size() / 4
+    slot = ((rows["hour_start"] - start).dt.total_seconds() / 3600 % 168).astype(int)
+    plain = [usual.get(k, 0.0) for k in zip(rows["location_id"], slot, strict=True)]
+    assert ((rows["trips"] - rows["forecast_trips"]) ** 2).mean() <= 0.9 * ((rows["trips"] - plain) ** 2).mean()
+    known = fact.where("year * 100 + month < 202605")
+    same = [demand.forecast_demand(f, start, 24).agg(F.sum("forecast_trips")).first()[0] for f in (known, known.union(fact.where("month = 5")))]
+    assert same[0] == pytest.approx(same[1]) and demand.forecast_demand(fact.limit(0), start, 24).count() == 0
+
+
 def test_published_trips_pass_every_test(spark, monkeypatch):
     made = []
     build = quality.new_warehouse
