@@ -507,6 +507,24 @@ SELECT hour_start, max(cabs) FILTER (moment = hour_start) AS cabs_at_start, max(
 FROM counted LEFT JOIN worked USING (hour_start) GROUP BY hour_start
 """
 
+DASHBOARD_PAGE_REFRESH = LAYERS + """,
+months AS (SELECT DISTINCT year_month, year_month_label AS label FROM dim_date WHERE year_month BETWEEN 202601 AND 202605),
+choices AS (SELECT year_month, label FROM months UNION ALL SELECT NULL, NULL),
+chosen AS (SELECT c.label, f.* FROM choices c LEFT JOIN fact f
+           ON c.year_month IS NULL OR c.year_month = year(f.pickup_date) * 100 + month(f.pickup_date))
+SELECT label AS year_month_label, 'total_revenue' AS visual, CAST(NULL AS VARCHAR) AS category, sum(total_amount) AS value
+FROM chosen GROUP BY label
+UNION ALL SELECT label, 'total_trips', NULL, count(DISTINCT trip_id) FROM chosen GROUP BY label
+UNION ALL SELECT label, 'avg_fare', NULL, sum(fare_amount) / nullif(count(trip_id), 0) FROM chosen GROUP BY label
+UNION ALL SELECT label, 'trips_by_borough', borough, count(trip_id)
+          FROM chosen JOIN dim_location ON pickup_location_id = location_id GROUP BY label, borough
+UNION ALL SELECT label, 'trips_by_hour', CAST(pickup_hour AS VARCHAR), count(trip_id)
+          FROM chosen WHERE pickup_hour IS NOT NULL GROUP BY label, pickup_hour
+UNION ALL SELECT c.label, 'revenue_by_month', m.label, coalesce(sum(total_amount), 0)
+          FROM choices c JOIN months m ON c.label IS NULL OR c.label = m.label
+          LEFT JOIN fact f ON m.year_month = year(f.pickup_date) * 100 + month(f.pickup_date) GROUP BY c.label, m.label
+"""
+
 _EXPORT_COLUMNS = """VendorID tpep_pickup_datetime tpep_dropoff_datetime passenger_count trip_distance RatecodeID
 store_and_fwd_flag PULocationID DOLocationID payment_type fare_amount extra mta_tax tip_amount tolls_amount
 improvement_surcharge total_amount congestion_surcharge Airport_fee cbd_congestion_fee""".split()
@@ -587,6 +605,7 @@ BY_QUERY = {
     "zone_travel_times": ZONE_TRAVEL_TIMES,
     "zone_hour_demand": ZONE_HOUR_DEMAND,
     "publish_tested_fact": PUBLISH_TESTED_FACT,
+    "dashboard_page_refresh": DASHBOARD_PAGE_REFRESH,
     "cabs_in_use_by_hour": CABS_IN_USE_BY_HOUR,
     "boundary_trips_recovered": BOUNDARY_TRIPS_RECOVERED,
 }

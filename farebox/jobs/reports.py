@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.joins import bounded_broadcast
+from farebox.jobs.loads import build_all, feed_inputs, new_warehouse
 from farebox.operators import demand
 from farebox.operators import metrics as M
 from farebox.operators import star
 from farebox.operators.bronze import period_filter
 from farebox.plans.layers import FeedLayers
-from farebox.plans.warehouse import Period
+from farebox.plans.warehouse import Period, Warehouse
 
 # The dashboard's month slicer choices and the revenue chart's month range.
 SLICER_MONTHS = ["January 2026", "February 2026", "March 2026", "April 2026", "May 2026"]
@@ -279,3 +280,19 @@ def zone_demand_forecast(spark: SparkSession, feed: str, period: Period = (2026,
         .agg(F.count(F.lit(1)).alias("trips"))
     return forecast.join(came, ["location_id", "hour_start"], "left").select(
         "location_id", "hour_start", F.coalesce("trips", F.lit(0)).cast("long").alias("trips"), "forecast_trips")
+
+
+def dashboard_page_refresh(spark: SparkSession, feed: str) -> DataFrame:
+    """Cards and charts of the dashboard's first page for every month a user can pick, stored as one table."""
+    wh, layers = new_warehouse(spark, "dashboard"), _layers(spark, feed)
+    build_all(wh, feed_inputs(spark, feed))
+    wh.overwrite(layers.dim_location, "dim_location")
+    wh.overwrite(layers.dim_date, "dim_date")
+    return refresh_page(wh)
+
+
+def refresh_page(wh: Warehouse) -> DataFrame:
+    """Replace the table ``dashboard_page`` by one made from the stored fact and dimensions alone."""
+    locations, dates = (wh.spark.read.parquet(wh.path(t)) for t in ("dim_location", "dim_date"))
+    wh.overwrite(M.dashboard_page(wh.read("fact"), locations, dates, SLICER_MONTHS, *REVENUE_MONTHS), "dashboard_page")
+    return wh.spark.read.parquet(wh.path("dashboard_page"))

@@ -160,6 +160,36 @@ def slicer_kpis(fact: DataFrame, dim_date: DataFrame, labels: list[str]) -> Data
     )
 
 
+def dashboard_page(fact: DataFrame, dim_location: DataFrame, dim_date: DataFrame, labels: list[str], lo: int, hi: int) -> DataFrame:
+    """Every number of the dashboard's first page under each slicer choice and under none (a null label).
+
+    Rows are (year_month_label, visual, category, value): the three cards without category, trips per
+    borough and per hour, and revenue per month from ``lo`` to ``hi`` (yyyymm). For the two trip charts
+    the fact is counted once per month, zone and hour; only those counts are repeated per choice.
+    """
+    month = (F.year("pickup_date") * 100 + F.month("pickup_date")).alias("year_month")
+    counts = fact.groupBy(month, "pickup_location_id", "pickup_hour").agg(trips_measure().alias("trips"))
+    options = bounded_broadcast(month_options(dim_date, labels))
+    none = F.lit(None).cast("string")
+    chosen = counts.join(options, "year_month", "left").withColumn(
+        "year_month_label", F.explode(F.array_distinct(F.array(none, "year_month_label"))))
+    places = bounded_broadcast(dim_location.select(F.col("location_id").alias("pickup_location_id"), "borough"))
+
+    def chart(rows: DataFrame, visual: str, category: Column) -> DataFrame:
+        return rows.groupBy("year_month_label", F.lit(visual).alias("visual"), category.cast("string").alias("category")) \
+            .agg(F.sum("trips").cast("double").alias("value")).where("value > 0")
+
+    cards = slicer_kpis(fact, dim_date, labels).select("year_month_label", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("visual"), none.alias("category"), F.col(c).cast("double").alias("value"))
+        for c in ("total_revenue", "total_trips", "avg_fare")])).alias("card")).select("year_month_label", "card.*")
+    revenue = revenue_by_month(fact, dim_date, lo, hi).select(
+        F.explode(F.array(none, "year_month_label")).alias("choice"), F.lit("revenue_by_month").alias("visual"),
+        F.col("year_month_label").alias("category"), F.col("total_revenue").alias("value")) \
+        .where(F.col("choice").isNull() | F.col("choice").isin(labels)).withColumnRenamed("choice", "year_month_label")
+    return cards.unionByName(chart(chosen.join(places, "pickup_location_id"), "trips_by_borough", F.col("borough"))) \
+        .unionByName(chart(chosen.where("pickup_hour is not null"), "trips_by_hour", F.col("pickup_hour"))).unionByName(revenue)
+
+
 def measure_by(fact: DataFrame, by: list[str], measures: dict[str, Column],
                dims: dict[str, DataFrame] | None = None, filters: list[Column] | None = None) -> DataFrame:
     """Any measure by any attribute of the broadcast-joined star, under filters.
