@@ -27,14 +27,14 @@ def test_similar_vectors_match_brute_force(points):
     linked = units @ units.T >= 0.9
     np.fill_diagonal(linked, False)
     root = star_forest(*np.nonzero(linked), len(values))
-    found = {r.vec_id: r for r in vectors.near_duplicate_vectors(frame, cell_rows=64, part_rows=20).collect()}
+    found = {r.vec_id: r for r in vectors.near_duplicate_vectors(frame, recall=1, cell_rows=64, part_rows=20).collect()}
     assert len(found) == total
     assert [(found[i].n_links, found[i].component_id) for i in range(len(values))] == list(zip(linked.sum(axis=1), root, strict=True))
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(len(values), total))
     assert vectors.near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
-def test_no_similar_pair_is_missed_between_many_cells(spark):
+def test_similar_pairs_are_found_between_many_cells(spark):
     share_package(spark)
     random = np.random.default_rng(3)
     first = random.standard_normal((1500, 64))
@@ -44,14 +44,25 @@ def test_no_similar_pair_is_missed_between_many_cells(spark):
     second = 0.901 * first + (1 - 0.901 ** 2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
     rows = [(i, v) for i, v in enumerate(np.concatenate([first, second]).tolist())]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = vectors.near_duplicate_vectors(frame, cell_rows=30, part_rows=500).toPandas()
+    found = vectors.near_duplicate_vectors(frame, recall=1, cell_rows=30, part_rows=500).toPandas()
     assert (found["n_links"] == 1).all() and (found["component_id"] == found["vec_id"] % 1500).all()
+    found = vectors.near_duplicate_vectors(frame, cell_rows=30).toPandas()
+    assert (found["n_links"] == 1).mean() >= 0.99 and found["n_links"].max() == 1
+
+
+def test_most_cells_are_out_of_reach():
+    random = np.random.default_rng(4)
+    sample = random.standard_normal((4000, 64))
+    centres = vectors.train_cells(sample, 200)
+    exact, chosen = (vectors.cell_reach(centres, sample, 0.9, recall) for recall in (1, 0.99))
+    assert exact == pytest.approx(0.19 ** 0.5) and 0 < chosen < exact / 2
+    assert vectors.cell_reach(centres, sample[:1], 0.9, 0.99) == exact
 
 
 def test_nearest_neighbours_are_exact(points):
     frame, values, _ = points
     found = {}
-    for r in vectors.nearest_neighbours(frame, F.col("vec_id") % 20 == 0, most=7, least_blocks=3).orderBy("rank").collect():
+    for r in vectors.nearest_neighbours(frame, F.col("vec_id") % 20 == 0, most=7, query_rows=9, blocks=3).orderBy("rank").collect():
         found.setdefault(r.query_id, []).append(r.vec_id)
     for query in range(0, len(values), 20):
         scores = values @ values[query]
