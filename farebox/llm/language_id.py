@@ -130,10 +130,21 @@ def cut(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.where(at < end, data[np.minimum(at, len(data) - 1)], PAD)
 
 
+def excerpts(texts: pa.Array) -> pa.Array:
+    """Up to 64 windows of each text, evenly spread over its whole length, as one string of bytes."""
+    found = []
+    for text in texts:
+        data = (text.as_py() or "").encode()
+        count = -(-len(data) // WINDOW)
+        kept = range(count) if count <= 64 else [i * count // 64 for i in range(64)]
+        found.append(b"".join(data[i * WINDOW:(i + 1) * WINDOW] for i in kept))
+    return pa.array(found, pa.binary())
+
+
 def train(sample: pd.DataFrame, text: str, label: str, hidden: int = 6, steps: int = 320,
           batch: int = 192, seed: int = 5) -> ByteGru:
-    """Fit the network to random windows of the sample's texts, each language equally often."""
-    sample = sample[sample[text].fillna("") != ""]
+    """Fit the network to random windows of the sample's texts, given as bytes, each language equally often."""
+    sample = sample[sample[text].map(len) > 0]
     languages = sorted(sample[label].unique())
     random = np.random.default_rng(seed)
 
@@ -144,7 +155,7 @@ def train(sample: pd.DataFrame, text: str, label: str, hidden: int = 6, steps: i
                   draw(2, len(languages), hidden), np.zeros((len(languages), 1), np.float32))
     if len(languages) < 2:
         return net
-    encoded = [t.encode() for t in sample[text]]
+    encoded = [bytes(t) for t in sample[text]]
     ends = np.cumsum([len(t) for t in encoded])
     data = np.frombuffer(b"".join(encoded), np.uint8)
     first, owner = text_windows(data, np.concatenate([[0], ends[:-1]]), ends)
@@ -209,12 +220,14 @@ def language_of(net: ByteGru, text: Column) -> Column:
 def learn_languages(documents: DataFrame, per_language: int = 400, most: int = 25_600) -> ByteGru:
     """Train on at most about ``per_language`` documents of every value of ``lang``.
 
-    With many languages each has fewer, so that all together are about ``most``.
+    With many languages each has fewer, so that all together are about ``most``. Of each
+    document, at most 4 KB leave the executors.
     """
     rows = documents.select("doc_id", "text", "lang").where("text is not null")
     sizes = class_sizes(rows, "lang")
     per_language = min(per_language, max(1, most // max(1, len(sizes))))
-    sample = collected(class_sample(rows, "lang", per_language, sizes))
+    drawn = class_sample(rows, "lang", per_language, sizes)
+    sample = collected(drawn.select("doc_id", "lang", F.arrow_udf(excerpts, "binary")("text").alias("text")))
     return train(sample, "text", "lang")
 
 

@@ -99,10 +99,10 @@ class CharacterNet:
     def logits(self, symbols: np.ndarray) -> np.ndarray:
         return self.pooled(symbols)[0].reshape(len(symbols), -1) @ self.output + self.intercept[0]
 
-    def probabilities(self, around: list[str]) -> np.ndarray:
-        if not around:
-            return np.empty(0)
-        return 1 / (1 + np.exp(-np.clip(self.scale * self.logits(encode(around)) + self.shift, -30, 30)))
+    def probabilities(self, around: list[str], block: int = 1024) -> np.ndarray:
+        """Scores of candidates, computed block by block since one takes about 12 KB of memory."""
+        logits = [self.logits(encode(around[at:at + block])) for at in range(0, len(around), block)]
+        return 1 / (1 + np.exp(-np.clip(self.scale * np.concatenate([*logits, np.empty(0)]) + self.shift, -30, 30)))
 
 
 def encode(around: list[str]) -> np.ndarray:
@@ -202,10 +202,14 @@ def secret_candidates(text: Column) -> Column:
     return find(text)
 
 
-def learn_secrets(documents: DataFrame, per_class: int = 3000) -> CharacterNet:
-    """Train on at most about ``per_class`` ordinary tokens and as many hidden secrets."""
+def learn_secrets(documents: DataFrame, per_class: int = 3000, most_documents: int = 50_000) -> CharacterNet:
+    """Train on at most about ``per_class`` ordinary tokens and as many hidden secrets.
+
+    They are drawn from about ``most_documents`` random documents, or all if there are fewer.
+    """
     shared_dir(documents.sparkSession)  # checkpoints go to the folder that all executors share
-    rows = documents.select(F.explode(secret_candidates(F.col("text"))).alias("c")).select(
+    share = min(1.0, most_documents / max(1, documents.count()))
+    rows = documents.sample(share, 19).select(F.explode(secret_candidates(F.col("text"))).alias("c")).select(
         "c.around", (F.col("c.kind") != "other").cast("int").alias("secret")).checkpoint()
     sample = collected(class_sample(rows, "secret", per_class, class_sizes(rows, "secret")))
     tokens = [VALUE.match(around, BEFORE).group() for around in sample["around"]]

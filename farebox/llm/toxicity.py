@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -48,6 +49,10 @@ def text_terms(text: str | None) -> list[int]:
     return [crc32(term) >> (32 - HASH_BITS) for term in found]
 
 
+def hashed_terms(texts: pa.Array) -> pa.Array:
+    """The distinct hashed terms of each text."""
+    return pa.array([text_terms(t.as_py()) for t in texts], pa.list_(pa.int32()))
+
 
 def train(terms: list[np.ndarray], labels: np.ndarray, base_rate: float, factors: int = 4, epochs: int = 30,
           penalty: float = 1e-3, rare: float = 30.0, seed: int = 3) -> FactorizationMachine:
@@ -103,10 +108,13 @@ def train(terms: list[np.ndarray], labels: np.ndarray, base_rate: float, factors
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 3000, **settings) -> FactorizationMachine:
-    """Train on at most about ``per_class`` documents of each value (0 or 1) of the column ``toxic`` of ``labels``."""
+    """Train on at most about ``per_class`` documents of each value (0 or 1) of the column ``toxic`` of ``labels``.
+
+    Only the hashes of their distinct terms leave the executors, however long the texts are.
+    """
     rows, sizes = labelled_documents(documents, labels, "toxic", per_class)
-    sample = collected(rows)
-    terms = [np.array(text_terms(t), np.int64) for t in sample["text"]]
+    sample = collected(rows.select("doc_id", "toxic", F.arrow_udf(hashed_terms, "array<int>")("text").alias("terms")))
+    terms = [np.array(t, np.int64) for t in sample["terms"]]
     rate = sizes.get(1, 0) / max(1, sum(sizes.values()))
     return train(terms, sample["toxic"].to_numpy(np.float64), rate, **settings)
 
@@ -116,12 +124,13 @@ def toxicity_of(model: FactorizationMachine, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        place = np.full(1 << HASH_BITS, len(model.terms), np.int32)
-        place[model.terms] = np.arange(len(model.terms))
+        known = np.append(model.terms, 1 << HASH_BITS)  # the last one stands for every unknown term
         for texts in batches:
-            found = [place[text_terms(t.as_py())] if t.is_valid else place[:0] for t in texts]
+            found = [text_terms(t.as_py()) for t in texts]
             rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            logits = model.logits(np.concatenate([*found, place[:0]]), rows, len(found))
+            terms = np.fromiter(chain.from_iterable(found), np.int64, len(rows))
+            place = np.searchsorted(known, terms)
+            logits = model.logits(np.where(known[place] == terms, place, len(model.terms)), rows, len(found))
             yield pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))), pa.float64())
 
     return score.asNondeterministic()(text)
