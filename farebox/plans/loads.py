@@ -56,14 +56,16 @@ def key_collisions(silver: DataFrame) -> DataFrame:
             .where(F.col("rows") > 1))
 
 
-def clean_period(wh: Warehouse, zones: DataFrame, period: Period, rules: list[Rule] | None = None) -> CleanReport:
+def clean_period(wh: Warehouse, zones: DataFrame, period: Period, rules: list[Rule] | None = None,
+                 rebuild: bool = True) -> CleanReport:
     """Clean the Bronze rows of ``period`` into Silver and quarantine, replacing both periods.
 
     The classified rows are kept in memory and feed both writes, so Bronze is
     read and deduplicated a single time. Tables stored in an outdated layout
-    are first rebuilt for all periods.
+    are first rebuilt for all periods, unless ``rebuild`` is off because the caller
+    has seen to that.
     """
-    if needs_rebuild(wh):
+    if rebuild and needs_rebuild(wh):
         rebuild_silver(wh, zones, rules)
     cleaned = C.classify_files(wh.read("bronze", period), zones, rules)
     with cleaned.held():

@@ -82,9 +82,16 @@ class Warehouse:
         return LAYER_SCHEMAS.get(table)
 
     def read(self, table: str, period: Period | None = None, schema: T.StructType | None = None) -> DataFrame:
-        """The stored table (or one period of it), pruned to its partition when a period is given."""
+        """The stored table, or one period of it.
+
+        For a period of a table with a known schema only that period's folder is listed, so
+        loads that replace other periods meanwhile don't disturb the reader.
+        """
         schema = schema or self.schema_of(table)
-        if not self.exists(table):
+        path = self.path(table)
+        if period is not None and schema is not None:
+            path = self.period_path(table, period)
+        if not path_exists(self.spark, path):
             if schema is None:
                 raise FileNotFoundError(self.path(table))
             return self.spark.createDataFrame([], schema)
@@ -93,7 +100,7 @@ class Warehouse:
             reader = reader.schema(schema)
         else:
             reader = reader.option("mergeSchema", "true")
-        df = reader.parquet(self.path(table))
+        df = reader.parquet(path)
         if period is not None:
             df = df.where((F.col("year") == int(period[0])) & (F.col("month") == int(period[1])))
         return df

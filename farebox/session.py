@@ -79,6 +79,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [child.getPath().getName() for child in store.listStatus(place)] if store.exists(place) else []
 
 
+def file_times(spark: SparkSession, path: str) -> dict[str, int]:
+    """The files in a folder with the store's time of their last change in milliseconds; none if it doesn't exist."""
+    place, store = _place(spark, path)
+    found = store.listStatus(place) if store.exists(place) else []
+    return {child.getPath().getName(): child.getModificationTime() for child in found}
+
+
 def create_file(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
     place, store = _place(spark, path)
