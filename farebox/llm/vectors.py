@@ -144,7 +144,7 @@ def similar_in_tile(tile: pa.Table, least: float) -> pa.Table:
 
 
 def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9, key: str = "vec_id", vector: str = "embedding",
-                           recall: float = 0.99, cell_rows: int = 256, most_cells: int = 4096,
+                           recall: float = 0.99, cell_rows: int = 1024, most_cells: int = 4096,
                            part_rows: int = 8192) -> DataFrame:
     """Each vector's number of links (cosine >= ``least``), its component's smallest key, and whether it is kept.
 
