@@ -96,6 +96,19 @@ def test_nan_and_null_repeats_count_once(spark, zones):
     assert unique.count() == 1
 
 
+def test_only_repeated_rows_are_compared_as_a_whole(spark, zones):
+    rows = [BASE, dict(BASE, source_file="again.parquet"), dict(BASE, fare_amount=99.0, source_file="once.parquet")]
+    bronze = spark.createDataFrame([tuple(r[c] for c in S.BRONZE_COLUMNS) for r in rows], S.BRONZE_SCHEMA)
+    single, others = C.split_repeats(bronze)
+    assert [r["source_file"] for r in single.collect()] == ["once.parquet"]
+    assert {r["source_file"] for r in others.collect()} == {BASE["source_file"], "again.parquet"}
+    single, others = C.split_repeats(bronze, most=0)
+    assert (single.count(), others.count()) == (0, 3), "too many repeats to ship: every row is compared"
+    silver = C.classify_files(bronze, zones).silver.collect()
+    assert len(silver) == 2 and "once.parquet" in {r["source_file"] for r in silver}
+    assert all(r["source_file"] for r in silver)
+
+
 def test_duration_truncates_each_end_to_whole_seconds(spark, zones):
     row = dict(BASE, tpep_pickup_datetime=dt.datetime(2026, 1, 15, 10, 0, 0, 900000),
                tpep_dropoff_datetime=dt.datetime(2026, 1, 15, 10, 0, 1, 100000))

@@ -79,3 +79,12 @@ def test_distinct_counts_skip_the_removal_of_repeats(spark):
 def test_an_upsert_counts_its_keys_once(spark, layers):
     merged, rejected = upsert_by_key(layers.raw.withColumn("trip_id", F.col("source_file")), layers.raw.withColumn("trip_id", F.col("source_file")))
     assert "Aggregate" not in plan_text(merged) + plan_text(rejected)
+
+
+def test_periods_are_written_without_sorting_and_compressed_well(spark):
+    wh = loads.new_warehouse(spark, "plan-writes")
+    rows = spark.range(6).selectExpr("id", "2026 as year", "cast(id % 3 as int) + 1 as month")
+    wh.replace_periods(rows, "trips")
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
+    files = wh.read("trips", schema=rows.schema).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
