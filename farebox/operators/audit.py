@@ -1,19 +1,21 @@
 """Looking into stored rows: what differs from what should be there, what files share, what columns hold.
 
-Rows are compared by hashes of all their business values, so a comparison shuffles
-two numbers a row, and equal rows are combined by every task before that.
+Rows are compared by hashes of all their business values. Sums of these show which
+periods differ at all, so a comparison shuffles two numbers for each row of those only.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox import schemas as S
 from farebox.functions.keys import row_hash
+from farebox.operators.bronze import period_filter
 from farebox.operators.clean import LINEAGE
+from farebox.session import shared_dir
 
 
 def business_columns(df: DataFrame) -> list[str]:
@@ -25,23 +27,38 @@ def compare_layers(expected: dict[str, DataFrame], stored: dict[str, DataFrame],
     """Per layer and period: rows expected and stored, and copies that are missing or too many.
 
     Tables are compared as multisets over all columns but load time and source file.
-    Copies are counted per distinct row in one aggregate over both sides of every layer,
-    without a join. Each of ``periods`` gets a row for every layer, even without rows there.
+    Row counts and sums of row hashes are compared first. Where these differ, copies are
+    counted per distinct row in one aggregate over both sides, without a join. Each of
+    ``periods`` gets a row for every layer, even without rows there. All frames are read twice.
     """
     def tagged(layer: str, df: DataFrame, side: int) -> DataFrame:
         return df.select(F.lit(layer).alias("layer"), "year", "month", row_hash(df, business_columns(df)).alias("row"),
                          F.lit(1 - side).alias("expected"), F.lit(side).alias("stored"))
 
-    sides = [tagged(layer, df, side) for side, tables in enumerate((expected, stored)) for layer, df in tables.items()]
+    sides = [(layer, tagged(layer, df, side)) for side, tables in enumerate((expected, stored)) for layer, df in tables.items()]
     named = periods.select(F.explode(F.array(*map(F.lit, expected))).alias("layer"), "year", "month",
-                           F.lit(None).cast(sides[0].schema["row"].dataType).alias("row"), F.lit(0).alias("expected"), F.lit(0).alias("stored"))
-    copies = reduce(DataFrame.unionByName, sides, named).groupBy("layer", "year", "month", "row").agg(
+                           F.lit(None).cast(sides[0][1].schema["row"].dataType).alias("row"), F.lit(0).alias("expected"), F.lit(0).alias("stored"))
+    # halves of the hashes, so that sums of billions of them fit into a long
+    halves = [half for h in ("row.first", "row.second") for half in (F.shiftrightunsigned(h, 32), F.col(h).bitwiseAND(0xFFFFFFFF))]
+    apart = [F.coalesce(F.sum(half * (F.col("expected") - F.col("stored"))), F.lit(0)) != 0 for half in halves]
+    shared_dir(periods.sparkSession)
+    totals = reduce(DataFrame.unionByName, [rows for _, rows in sides], named).groupBy("layer", "year", "month").agg(
+        F.sum("expected").alias("expected_rows"), F.sum("stored").alias("stored_rows"),
+        reduce(Column.__or__, apart, F.sum("expected") != F.sum("stored")).alias("differs")).checkpoint()
+    differing = [(r["layer"], (r["year"], r["month"])) for r in totals.where("differs").collect()]
+    same = totals.where("not differs").select("layer", "year", "month", "expected_rows", "stored_rows", F.lit(0).cast("long").alias("missing_rows"),
+                                              F.lit(0).cast("long").alias("surplus_rows"), F.lit(True).alias("passed"))
+    if not differing:
+        return same
+    copies = reduce(DataFrame.unionByName, [
+        rows.where(reduce(Column.__or__, [period_filter("year", "month", p) for name, p in differing if name == layer]))
+        for layer, rows in sides if layer in dict(differing)]).groupBy("layer", "year", "month", "row").agg(
         F.sum("expected").alias("expected"), F.sum("stored").alias("stored"))
     missing, surplus = (F.greatest(F.lit(0), F.col(a) - F.col(b)) for a, b in (("expected", "stored"), ("stored", "expected")))
-    return copies.groupBy("layer", "year", "month").agg(
+    return same.unionByName(copies.groupBy("layer", "year", "month").agg(
         F.sum("expected").alias("expected_rows"), F.sum("stored").alias("stored_rows"),
         F.sum(missing).alias("missing_rows"), F.sum(surplus).alias("surplus_rows"),
-        (F.sum(missing + surplus) == 0).alias("passed"))
+        (F.sum(missing + surplus) == 0).alias("passed")))
 
 
 def repeat_sources(bronze: DataFrame) -> DataFrame:

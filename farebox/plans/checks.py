@@ -18,11 +18,10 @@ def audit_layers(wh: Warehouse, zones: DataFrame, rules: list[Rule] | None = Non
     The result is kept in the table ``layer_audit``; the layers are only read.
     """
     bronze = wh.read("bronze")
-    cleaned = C.classify(bronze, zones, rules)
-    with wh.staged(cleaned.classified, "audit") as cleaned.classified:
-        expected = {"silver": cleaned.silver, "quarantine": cleaned.quarantine, "fact": star.fact_trips(star.stage_trips(cleaned.silver))}
-        found = compare_layers(expected, {layer: wh.read(layer) for layer in expected}, bronze.select("year", "month").distinct())
-        wh.overwrite(found, "layer_audit")
+    cleaned = C.classify_files(bronze, zones, rules)
+    expected = {"silver": cleaned.silver, "quarantine": cleaned.quarantine, "fact": star.fact_trips(star.stage_trips(cleaned.silver))}
+    found = compare_layers(expected, {layer: wh.read(layer) for layer in expected}, bronze.select("year", "month").distinct())
+    wh.overwrite(found, "layer_audit")
     return wh.read("layer_audit")
 
 

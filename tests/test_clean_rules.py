@@ -150,6 +150,15 @@ def test_landing_reader_skips_partial_uploads(spark, tmp_path):
     assert all(r["fare_amount"] is None for r in got)
 
 
+def test_layers_with_equal_counts_are_told_apart(spark):
+    from farebox.operators.audit import compare_layers
+    columns = "fare double, year int, month int"
+    expected = spark.createDataFrame([(1.0, 2026, 1), (1.0, 2026, 1), (2.0, 2026, 2), (None, 2026, 2)], columns)
+    stored = spark.createDataFrame([(3.0, 2026, 1), (3.0, 2026, 1), (None, 2026, 2), (2.0, 2026, 2)], columns)
+    found = compare_layers({"fact": expected}, {"fact": stored}, expected.select("year", "month").distinct())
+    assert {tuple(r) for r in found.collect()} == {("fact", 2026, 1, 2, 2, 2, 2, False), ("fact", 2026, 2, 2, 2, 0, 0, True)}
+
+
 def test_merge_actions_label_every_key(spark):
     from farebox.plans.loads import merge_actions
     target = spark.createDataFrame([("a", 2026, 1), ("b", 2026, 1), ("z", 2026, 2)], "k string, year int, month int")
