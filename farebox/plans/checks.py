@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from farebox.functions.joins import bounded_broadcast
 from farebox.functions.rules import Rule
 from farebox.operators import clean as C
 from farebox.operators import quality as Q
@@ -32,8 +33,9 @@ def publish_fact(wh: Warehouse, fact: DataFrame, dim_location: DataFrame, dim_da
     the ten data tests' results on what is published as ``published_fact_tests``. Returns
     the rows of both tables; ``failed_tests`` is empty for published ones.
     """
-    with wh.staged(Q.check_unique(fact, "trip_id").select("trip_id"), "repeated") as repeated, \
-            wh.staged(Q.failed_tests(fact, repeated, dim_location, dim_payment), "tested") as tested:
+    _, others = C.split_repeats(fact.select("trip_id"))
+    with wh.staged(Q.check_unique(others, "trip_id").select("trip_id"), "repeated") as repeated:
+        tested = Q.failed_tests(fact, bounded_broadcast(repeated), dim_location, dim_payment)
         wh.replace_table(tested.where("size(failed_tests) = 0").select(*fact.columns), "published_fact")
         wh.replace_table(tested.where("size(failed_tests) > 0"), "held_back_trips")
         published, held_back = (wh.read(t, schema=s) for t, s in (("published_fact", fact.schema), ("held_back_trips", tested.schema)))
