@@ -1,7 +1,7 @@
 """Sampling, standardization, k-means clustering and the fare-distance trend.
 
-Clustering runs on Spark as global aggregates over cached standardized
-features: k-means++ seeding and Lloyd steps for all seeded restarts advance
+Clustering runs on Spark as passes over cached standardized features, with
+NumPy in the tasks of each Lloyd step: k-means++ seeding and Lloyd steps for all seeded restarts advance
 together, one pass per step, and the cheapest run is iterated to a fixed
 point (every row at its nearest centroid, every centroid the mean of its
 rows). Rows never move between executors; only per-cluster sums, scalars and
@@ -10,8 +10,12 @@ the centroids reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,32 +100,39 @@ def lloyd_step(scaled: DataFrame, z_cols: list[str], sets: list[list[list[float]
         -> tuple[list[list[list[float]]], list[float]]:
     """One Lloyd step for several centroid sets at once.
 
-    Each row yields one (set, cluster, coordinates, squared distance) entry
-    per set; a grouped aggregate on (set, cluster) sums them. Partial sums
-    are built per task, so the shuffle carries at most one row per set and
-    cluster from each task. Returns the new centroid sets (an empty cluster
-    keeps its centroid) and each set's cost before the update.
+    Every task assigns its rows to the nearest centroid of each set, a batch of rows at
+    a time, and returns one row of sums per set and cluster, so that is all that is
+    shuffled. An exact tie goes to the lower index. Returns the new centroid sets (an
+    empty cluster keeps its centroid) and each set's cost before the update.
     """
-    # one constant array holds all centroids: unlike single literals, it is passed to the
-    # generated code as data, so the code is compiled for the first step only
-    runs = F.array(*[
-        F.struct(F.lit(r).alias("run"),
-                 *[F.lit(float(v)).alias(f"p{j}_{i}") for j, p in enumerate(cents) for i, v in enumerate(p)])
-        for r, cents in enumerate(sets)])
-    points = [[F.col(f"p{j}_{i}") for i in range(len(z_cols))] for j in range(len(sets[0]))]
-    per_row = scaled.select(*z_cols, F.inline(runs)).select(
-        *z_cols, "run", nearest_with_distance(z_cols, points).alias("near"))
-    stats = (per_row.groupBy("run", F.col("near.c").alias("cluster"))
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("near.d").alias("cost"),
-                  *[F.sum(z).alias(f"s{i}") for i, z in enumerate(z_cols)])
-             .collect())
+    k, names = len(sets[0]), ["cost", "n", *[f"s{i}" for i in range(len(z_cols))]]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        costs, total = np.zeros(len(sets)), np.zeros((len(sets) * k, len(names) - 1))
+        for batch in batches:
+            values = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(len(z_cols))]
+            members = np.empty((len(sets) * k, batch.num_rows))
+            for run, points in enumerate(sets):
+                away = [sum((v - p) ** 2 for v, p in zip(values, point)) for point in points]
+                least = reduce(np.minimum, away)
+                free = np.ones(batch.num_rows, dtype=bool)
+                for cluster, distance in enumerate(away):
+                    members[run * k + cluster] = mine = (distance == least) & free
+                    free &= ~mine
+                costs[run] += least.sum()
+            total += members @ np.column_stack([np.ones(batch.num_rows), *values])
+        runs, clusters = np.indices((len(sets), k), dtype="int32")
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (runs.ravel(), clusters.ravel(), costs.repeat(k) / k, *total.T)], ["run", "cluster", *names])
+
+    parts = scaled.select(*z_cols).mapInArrow(sums, "run int, cluster int, " + ", ".join(f"{name} double" for name in names))
+    stats = parts.groupBy("run", "cluster").agg(*[F.sum(name).alias(name) for name in names]).collect()
     found = {(r["run"], r["cluster"]): r for r in stats}
     new_sets, costs = [], []
     for r, cents in enumerate(sets):
         new, cost = [], 0.0
         for c, point in enumerate(cents):
             got = found.get((r, c))
-            new.append([got[f"s{i}"] / got["n"] for i in range(len(z_cols))] if got else list(point))
+            new.append([got[f"s{i}"] / got["n"] for i in range(len(z_cols))] if got and got["n"] else list(point))
             cost += got["cost"] if got else 0.0
         new_sets.append(new)
         costs.append(cost)

@@ -114,3 +114,11 @@ def test_a_run_that_does_not_end_is_an_error(spark):
                                "trip_distance double, fare_amount double, trip_duration_minutes double")
     with pytest.raises(RuntimeError):
         ml.kmeans(df, max_steps=1)
+
+
+def test_a_step_sums_every_set_and_gives_ties_to_the_lower_cluster(spark):
+    points = spark.createDataFrame([(0.0, 0.0), (2.0, 0.0), (1.0, 0.0), (9.0, 3.0)], "x double, y double").repartition(3)
+    sets = [[[0.0, 0.0], [2.0, 0.0]], [[1.0, 0.0], [-50.0, 0.0]]]
+    moved, costs = ml.lloyd_step(points, ["x", "y"], sets)
+    assert moved == [[[0.5, 0.0], [5.5, 1.5]], [[3.0, 0.75], [-50.0, 0.0]]], "an empty cluster stays where it was"
+    assert costs == [1.0 + 58.0, 1.0 + 1.0 + 73.0]
