@@ -70,6 +70,20 @@ def test_stored_cleaning_dedupes_without_sorting(spark, layers):
     assert "GreaterThan(trip_distance,0.0)" in text, "rules on raw columns should reach the scan"
 
 
+def test_each_half_of_the_cleaning_hashes_its_own_rows_and_reads_stored_repeats(layers):
+    cleaned = clean.classify_files(layers.bronze, layers.zones)
+    for half in (cleaned.silver, cleaned.quarantine):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            half.select("trip_key").explain("extended")
+        plan = buf.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+        above, below = plan.split("Join", 1)
+        assert "sha2(" in above and "sha2(" not in below, "keys are hashed after the rows are split"
+        assert "LeftSemi" not in plan, "repeated rows are looked for once, not for each half"
+    unique = clean.dedupe_business(layers.bronze.withColumn("source_file", F.xxhash64("source_file")))
+    assert "SortAggregate" not in plan_text(unique)
+
+
 def test_distinct_counts_skip_the_removal_of_repeats(spark):
     for job in (reports.kpi_total_trips, reports.approx_distinct_trips):
         assert "mta_tax" not in plan_text(job(spark, feed("sf0.001"))), job.__name__
