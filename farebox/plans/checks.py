@@ -39,7 +39,7 @@ def publish_fact(wh: Warehouse, fact: DataFrame, dim_location: DataFrame, dim_da
         wh.replace_table(tested.where("size(failed_tests) = 0").select(*fact.columns), "published_fact")
         wh.replace_table(tested.where("size(failed_tests) > 0"), "held_back_trips")
         published, held_back = (wh.read(t, schema=s) for t, s in (("published_fact", fact.schema), ("held_back_trips", tested.schema)))
-    wh.overwrite(Q.star_schema_tests(Q.fact_tests(published, dim_location, dim_payment), dim_location, dim_date), "published_fact_tests")
+    wh.overwrite(Q.star_schema_tests(Q.fact_tests(published, dim_location, dim_payment, stored=True), dim_location, dim_date), "published_fact_tests")
     return published.selectExpr("*", "cast(array() as array<string>) as failed_tests").unionByName(held_back)
 
 

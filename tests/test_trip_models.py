@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farebox.jobs import fares as jobs
 from farebox.jobs import quality, reports
 from farebox.operators import demand, fares
+from farebox.operators import quality as Q
 from farebox.plans.layers import FeedLayers
 from tests.conftest import feed
 
@@ -84,3 +85,14 @@ def test_published_trips_pass_every_test(spark, monkeypatch):
     assert sorted(published.columns) == sorted(wh.read("fact").columns)
     assert published.count() + held_back.count() == rows.count() == wh.read("fact").count()
     assert held_back.where("size(failed_tests) = 0").count() == 0 < held_back.count()
+
+
+def test_repeated_keys_of_a_stored_fact_are_counted_per_period(spark):
+    trips = [(2026, 1, "a"), (2026, 1, "a"), (2026, 1, "b"), (2026, 2, "a"), (2026, 2, None), (2026, 2, None), (2026, 3, "c"), (2026, 3, "c"), (2026, 3, "c")]
+    fact = spark.createDataFrame(trips, "year int, month int, trip_id string").selectExpr(
+        "*", "make_date(year, month, 1) as pickup_date", "5D as fare_amount", "1 as pickup_location_id", "1 as dropoff_location_id", "1 as payment_type_id")
+    places, codes = spark.sql("select 1 as location_id"), spark.sql("select 1 as payment_type_id")
+    whole, short = (Q.fact_tests(fact, places, codes, stored=stored) for stored in (False, True))
+    assert sorted(whole.collect()) == sorted(short.collect())
+    found = {r["month"]: r["failures"] for r in short.collect() if r["test_name"] == "unique_fact_trips_trip_id"}
+    assert found == {1: 1, 2: 0, 3: 1}
