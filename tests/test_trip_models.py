@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farebox.jobs import fares as jobs
 from farebox.jobs import quality, reports
 from farebox.operators import demand, fares
+from farebox.operators import metrics as M
 from farebox.operators import quality as Q
 from farebox.plans.layers import FeedLayers
 from tests.conftest import feed
@@ -96,3 +97,14 @@ def test_repeated_keys_of_a_stored_fact_are_counted_per_period(spark):
     assert sorted(whole.collect()) == sorted(short.collect())
     found = {r["month"]: r["failures"] for r in short.collect() if r["test_name"] == "unique_fact_trips_trip_id"}
     assert found == {1: 1, 2: 0, 3: 1}
+
+
+def test_cards_of_a_stored_fact_count_repeated_trips_once(spark):
+    trips = [(1, "a", 10.0), (1, "a", 10.0), (1, "b", 4.0), (1, None, 1.0), (2, "c", None), (2, "d", 2.0), (2, "d", 3.0), (2, "d", 3.0), (3, None, 7.0)]
+    fact = spark.createDataFrame(trips, "month int, trip_id string, fare_amount double").selectExpr(
+        "*", "make_date(2026, month, 5) as pickup_date", "fare_amount * 2 as total_amount")
+    dates = spark.createDataFrame([(202600 + m, f"month {m}") for m in range(1, 5)], "year_month int, year_month_label string")
+    labels = [f"month {m}" for m in range(1, 5)]
+    plain, short = ({r["year_month_label"]: tuple(r)[1:] for r in M.slicer_kpis(fact, dates, labels, stored=stored).collect()} for stored in (False, True))
+    assert plain == short
+    assert {label: r[1] for label, r in short.items()} == {"month 1": 2, "month 2": 2, "month 3": 0, "month 4": 0, None: 4}
