@@ -102,3 +102,12 @@ def test_periods_are_written_without_sorting_and_compressed_well(spark):
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
     files = wh.read("trips", schema=rows.schema).inputFiles()
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_one_stored_period_is_read_by_several_tasks(spark):
+    wh = loads.new_warehouse(spark, "row-groups")
+    rows = spark.range(0, 3_000_000, 1, 1).select(F.rand(1).alias("fare"), F.lit(2026).alias("year"), F.lit(1).alias("month"))
+    assert wh.replace_period(rows, "fares", (2026, 1)) == 3_000_000
+    stored = spark.read.parquet(wh.path("fares"))
+    assert len(stored.inputFiles()) == 1
+    assert stored.select("fare", F.spark_partition_id().alias("task")).groupBy("task").agg(F.max("fare")).count() > 1
